@@ -25,16 +25,23 @@ per member.
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortkit.operators.sets import BITS, WORD
 
+# Task code of this module is shipped to Python workers by value, so executors
+# need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 COOKIE_NO_RUNS = 12346
 COOKIE_RUNS = 12347
 ARRAY_LIMIT = 4096

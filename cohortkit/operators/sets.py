@@ -128,3 +128,14 @@ def bitmap_explode(sets: DataFrame, id_col: str = "id_code") -> DataFrame:
     keep = [c for c in sets.columns if c not in (WORD, BITS)]
     bit = F.explode(F.expr("filter(sequence(0, 63), i -> (shiftright(bits, i) & 1) = 1)")).alias("_bit")
     return sets.select(*keep, WORD, bit).select(*keep, (F.col(WORD) * 64 + F.col("_bit")).alias(id_col))
+
+
+def bitmap_andnot_all(sets: DataFrame, other: DataFrame) -> DataFrame:
+    """Every set of ``sets`` minus the one keyless set ``other`` (``word``, ``bits``), joined on the word."""
+    keys = [c for c in sets.columns if c not in (WORD, BITS)]
+    o = other.select(WORD, F.col(BITS).alias("_other"))
+    return (
+        sets.join(o, WORD, "left")
+        .select(*keys, WORD, F.col(BITS).bitwiseAND(F.bitwise_not(F.coalesce(F.col("_other"), F.lit(0).cast("long")))).alias(BITS))
+        .where(F.col(BITS) != 0)
+    )
