@@ -16,14 +16,15 @@ from cohortkit.operators.sets import BITS, WORD, bitmap_cardinality, bitmap_coll
 from cohortkit.plans.label_index import PROFILE_LABELS, PROFILE_TABLE, snapshot_index_sets
 from cohortkit.sources.tables import shift_date, snapshot_scan
 
-# Example campaign rule over profile labels: high-level, single-account members
-# of one country who filled an invite code or score at least 50.
-DEFAULT_RULE = (
-    F.col("user_level").isin("V3", "V4", "V5")
-    & (F.col("user_country") == "Valdoria")
-    & (F.col("is_co_account") == 0)
-    & ((F.col("is_fill_invite_code") == 1) | (F.col("v_score") >= F.lit(50).cast("decimal(10,2)")))
-)
+def default_rule() -> Column:
+    """Example campaign rule over profile labels: high-level, single-account members
+    of one country who filled an invite code or score at least 50."""
+    return (
+        F.col("user_level").isin("V3", "V4", "V5")
+        & (F.col("user_country") == "Valdoria")
+        & (F.col("is_co_account") == 0)
+        & ((F.col("is_fill_invite_code") == 1) | (F.col("v_score") >= F.lit(50).cast("decimal(10,2)")))
+    )
 
 
 def rule_audience_sets(spark: SparkSession, tables: str | None, dt: str, rule: Column) -> DataFrame:
@@ -34,12 +35,12 @@ def rule_audience_sets(spark: SparkSession, tables: str | None, dt: str, rule: C
 
 def rule_audience_members(spark: SparkSession, tables: str, dt: str = DEFAULT_BATCH_DATE, rule: Column | None = None) -> DataFrame:
     """Members matching an audience rule built from profile label values."""
-    return bitmap_explode(rule_audience_sets(spark, tables, dt, DEFAULT_RULE if rule is None else rule), "id_code")
+    return bitmap_explode(rule_audience_sets(spark, tables, dt, default_rule() if rule is None else rule), "id_code")
 
 
 def rule_audience_size(spark: SparkSession, tables: str, dt: str = DEFAULT_BATCH_DATE, rule: Column | None = None) -> DataFrame:
     """One row: size, least and greatest member of the rule audience."""
-    sets = rule_audience_sets(spark, tables, dt, DEFAULT_RULE if rule is None else rule)
+    sets = rule_audience_sets(spark, tables, dt, default_rule() if rule is None else rule)
     return sets.agg(
         F.coalesce(F.sum(F.bit_count(BITS)), F.lit(0)).cast("long").alias("members"),
         F.min(F.col(WORD) * 64 + F.expr("array_min(filter(sequence(0, 63), i -> (shiftright(bits, i) & 1) = 1))")).cast("long").alias("min_id"),
