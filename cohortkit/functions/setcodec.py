@@ -85,10 +85,15 @@ _LOWS = (
     " i -> CAST(p.w * 64 + i AS BIGINT))))"
 )
 _ARRAY_HEX = f"array_join(transform({_LOWS}, v -> {_le16('v')}), '')"
+_ZERO_WORD = "'0000000000000000'"
+# Bitset container: every stored word in order, each preceded by zero words for
+# the gap since the previous one, then zero words up to slot 1023.
 _BITSET_HEX = (
-    "array_join(transform(sequence(0L, 1023L), j -> "
-    + _le64("coalesce(try_element_at(map_from_entries(_parts), j), 0L)")
-    + "), '')"
+    "concat(array_join(transform(_parts, (p, k) -> concat("
+    f"repeat({_ZERO_WORD}, CAST(p.w - IF(k = 0, -1L, element_at(_parts, k).w) - 1 AS INT)), "
+    + _le64("p.b")
+    + ")), ''), "
+    f"repeat({_ZERO_WORD}, CAST(1023 - element_at(_parts, -1).w AS INT)))"
 )
 
 
