@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.config import DEFAULT_BATCH_DATE
 from cohortkit.functions.columns import MEMBER_ID_OFFSET, digits, event_date, explode_delimited
+from cohortkit.operators.joins import broadcast_if_small
 from cohortkit.operators.windows import rank_within
 from cohortkit.sources.sinks import partition_overwrite
 from cohortkit.sources.tables import read_table, shift_date
@@ -183,17 +184,41 @@ def member_preference_lists(spark: SparkSession, tables: str, dt: str = DEFAULT_
 def tier_rows(prefs: DataFrame, catalog: DataFrame, behavior: DataFrame, levels: DataFrame) -> DataFrame:
     """``(dt, id_code, spu_id, priority, score, is_hot)`` for every candidate of tiers P0-P6.
 
-    ``levels`` is ``(dt, id_code, level)`` with one level per member.
+    ``levels`` is ``(dt, id_code, level)`` with one level per member. The
+    small preference rows are hash-partitioned by ``(dt, id_code)`` once;
+    every later join, aggregation and the rank window cluster on keys that
+    start with those two, so the member-by-item rows the preferences fan out
+    to are filtered to the member's level items and aggregated where they are
+    produced, never shuffled.
     """
+    # An explicit count keeps adaptive execution from folding the small
+    # preference and behaviour rows into one task before they fan out.
+    parts = int(prefs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    prefs = prefs.repartition(parts, "dt", "id_code")
     members = prefs.select("dt", "id_code").distinct()
-    scored = preference_scores(prefs, catalog)
-    evidence = scored.select(
-        "dt", "id_code", "spu_id",
-        (F.col("pref_type") == "category").alias("c"), (F.col("pref_type") == "brand").alias("b"),
-        F.lit(False).alias("k"), F.lit(False).alias("r"), F.lit(False).alias("y"), "score",
+    member_levels = members.join(levels, ["dt", "id_code"])
+    level_items = catalog.where(F.col("set_kind") == "level").select("dt", F.col("set_key").alias("level"), "spu_id")
+    # Catalogue-sized: the category and brand items each member level may buy.
+    eligible = broadcast_if_small(
+        catalog.where(F.col("set_kind").isin("category", "brand")).join(level_items, ["dt", "spu_id"])
+    )
+    pref_items = (
+        preference_keys(prefs).where(F.col("set_key").isNotNull())
+        .join(member_levels, ["dt", "id_code"])
+        .join(eligible, ["dt", "set_kind", "set_key", "level"])
+    )
+    no = F.lit(False)
+    seen = (
+        behavior.repartition(parts, "dt", "id_code")
+        .join(member_levels, ["dt", "id_code"])
+        .join(level_items, ["dt", "level", "spu_id"], "left_semi")
+    )
+    evidence = pref_items.select(
+        "dt", "id_code", "spu_id", (F.col("pref_type") == "category").alias("c"), (F.col("pref_type") == "brand").alias("b"),
+        no.alias("k"), no.alias("r"), no.alias("y"), F.coalesce(F.col("score"), F.lit(0).cast("long")).alias("score"),
     ).unionByName(
-        behavior.join(members, ["dt", "id_code"], "left_semi").select(
-            "dt", "id_code", "spu_id", F.lit(False).alias("c"), F.lit(False).alias("b"),
+        seen.select(
+            "dt", "id_code", "spu_id", no.alias("c"), no.alias("b"),
             F.col("cart").alias("k"), F.col("recent").alias("r"), F.col("older").alias("y"), F.lit(0).cast("long").alias("score"),
         )
     )
@@ -203,9 +228,7 @@ def tier_rows(prefs: DataFrame, catalog: DataFrame, behavior: DataFrame, levels:
     item_flags = catalog.where(F.col("set_kind").isin("hot", "normal")).groupBy("dt", "spu_id").agg(
         F.bool_or(F.col("set_kind") == "hot").alias("h"), F.bool_or(F.col("set_kind") == "normal").alias("n")
     )
-    level_items = catalog.where(F.col("set_kind") == "level").select("dt", F.col("set_key").alias("level"), "spu_id")
-    with_items = flags.where(~F.col("r")).join(item_flags, ["dt", "spu_id"], "left").fillna(False, ["h", "n"])
-    allowed = with_items.join(levels, ["dt", "id_code"]).join(level_items, ["dt", "level", "spu_id"], "left_semi")
+    allowed = flags.where(~F.col("r")).join(item_flags, ["dt", "spu_id"], "left").fillna(False, ["h", "n"])
     c, b, k, h, n, y = (F.col(x) for x in ("c", "b", "k", "h", "n", "y"))
     tiers = F.array(
         F.when(b & c & k, F.lit("P0")),
@@ -218,7 +241,7 @@ def tier_rows(prefs: DataFrame, catalog: DataFrame, behavior: DataFrame, levels:
     )
     return allowed.select(
         "dt", "id_code", "spu_id", F.explode(F.filter(tiers, lambda t: t.isNotNull())).alias("priority"),
-        "score", F.col("h").alias("is_hot"),
+        F.col("score").cast("long").alias("score"), F.col("h").alias("is_hot"),
     )
 
 
