@@ -86,3 +86,29 @@ def strategy_partition(dt: str, strategy: str) -> str:
     if strategy == "hour":
         return dt
     raise ValueError(f"unknown update strategy {strategy!r}")
+
+
+def batch_date_columns(df, as_of: str, hour: str, time_col: str = "created_at"):
+    """Adds the batch date columns of a row: its event date, age in days at ``as_of``, the one-year period
+    start, the batch hour's cut-off and the formatted run hour."""
+    return df.select(
+        "*",
+        event_date(time_col).alias("event_date"),
+        age_days(event_date(time_col), as_of).alias("age_days"),
+        F.date_sub(F.lit(as_of).cast("date"), 364).alias("period_start"),
+        F.lit(hour_cutoff(as_of, hour)).cast("timestamp_ntz").alias("hour_cutoff"),
+        F.lit(f"{as_of}-{int(hour):02d}").alias("run_hour"),
+    )
+
+
+def key_score_strings(key: str | Column, score: str | Column) -> Column:
+    """``"key:score"`` text of a preference, the form other systems exchange preference lists in."""
+    return F.concat_ws(":", _c(key).cast("string"), _c(score).cast("string"))
+
+
+def parse_key_score(text: str | Column) -> Column:
+    """``struct(key, score)`` back from ``"key:score"`` text; the key may itself hold colons."""
+    t = _c(text)
+    key = F.regexp_extract(t, r"^(.*):([^:]*)$", 1)
+    score = F.regexp_extract(t, r"^(.*):([^:]*)$", 2)
+    return F.struct(key.alias("key"), score.try_cast("long").alias("score"))

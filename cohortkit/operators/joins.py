@@ -17,3 +17,10 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     can still split skewed keys.
     """
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
+def dimension_left_join(df: DataFrame, dim: DataFrame, keys: list[str], dt: str | None = None) -> DataFrame:
+    """Enriches ``df`` from one snapshot of ``dim``; the snapshot test sits on the dimension side, so
+    rows without a match stay (as with the test in the join condition)."""
+    side = dim.where(F.col("dt") == dt).drop("dt") if dt is not None else dim
+    return df.join(side, keys, "left")

@@ -39,3 +39,11 @@ def import_base64_sets(df: DataFrame, keys: Sequence[str], column: str, id_col:
 def transcode_bitmap_table(df: DataFrame, column: str, out: str = "serving_base64") -> DataFrame:
     """Replaces Base64 portable Roaring text in ``column`` by Base64 serving-layout text in ``out``."""
     return transcode_to_serving(df.where(F.col(column).isNotNull()), column, out)
+
+
+def import_bitmap_table(df: DataFrame, keys: Sequence[str], column: str, layout: str = "serving", is_base64: bool = False) -> DataFrame:
+    """Set table ``(keys, word, bits)`` of the encoded sets in ``column`` (raw bytes or Base64 text).
+
+    ``layout`` is ``serving`` or ``roaring``; rows sharing keys are merged.
+    """
+    return bitmap_merge(decode_to_sets(df, list(keys), column, layout=layout, is_base64=is_base64), list(keys))

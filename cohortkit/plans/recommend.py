@@ -170,6 +170,14 @@ def combined_item_scores(spark: SparkSession, tables: str, dt: str = DEFAULT_BAT
     return scores.groupBy("id_code", "spu_id").agg(F.sum("score").cast("long").alias("score"))
 
 
+def score_map(scores: DataFrame) -> DataFrame:
+    """``(id_code, scores)``: each member's item-to-score map, for lookups where a missing item scores 0
+    (``coalesce(try_element_at(scores, item), 0)``)."""
+    return scores.groupBy("id_code").agg(
+        F.map_from_entries(F.collect_list(F.struct("spu_id", "score"))).alias("scores")
+    )
+
+
 def member_preference_lists(spark: SparkSession, tables: str, dt: str = DEFAULT_BATCH_DATE) -> DataFrame:
     """Each member's sorted list of (key, score) per preference type."""
     keyed = preference_keys(_range(spark, tables, "member_preferences", dt, dt)).where(F.col("set_key").isNotNull())

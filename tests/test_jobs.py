@@ -141,3 +141,33 @@ def test_partition_overwrite_keeps_other_partitions(spark, tmp_path):
                         ["dt", "priority"], replace_whole={"dt": "2025-06-30"})
     got = sorted(tuple(r) for r in string_partitions(read_partitioned(spark, path), ["dt", "priority"]).select("dt", "priority", "v").collect())
     assert got == [("2025-06-29", "P0", 1), ("2025-06-30", "P0", 7)]
+
+
+def test_column_helpers(spark):
+    from cohortkit.functions.columns import batch_date_columns, key_score_strings, parse_key_score, version_stamp, version_stamp_col
+
+    assert version_stamp("20221222161939") == "2022-12-22-15"
+    assert spark.range(1).select(version_stamp_col(F.lit("20221222161939"))).first()[0] == "2022-12-22-15"
+    df = spark.createDataFrame([("a:b", 5), ("plain", None)], "k string, s long")
+    back = df.select(parse_key_score(key_score_strings("k", "s")).alias("p")).collect()
+    assert [(r.p.key, r.p.score) for r in back] == [("a:b", 5), ("", None)]
+    row = batch_date_columns(spark.createDataFrame([("2025-06-01 10:00:00",)], "created_at string"), D, "7").first()
+    assert (row.event_date, row.age_days, row.period_start, row.run_hour) == (dt.date(2025, 6, 1), 29, dt.date(2024, 7, 1), "2025-06-30-07")
+
+
+def test_import_bitmap_table_reads_both_layouts(spark):
+    import base64
+
+    import numpy as np
+
+    from cohortkit.functions.setcodec import encode_roaring, encode_serving
+    from cohortkit.operators.sets import bitmap_explode
+    from cohortkit.plans.interchange import import_bitmap_table
+
+    ids = np.array([1, 70000, 70001], dtype=np.uint32)
+    rows = [("a", base64.b64encode(encode_serving(ids)).decode()), ("a", base64.b64encode(encode_serving(np.array([5], np.uint32))).decode())]
+    got = bitmap_explode(import_bitmap_table(spark.createDataFrame(rows, "k string, t string"), ["k"], "t", is_base64=True)).collect()
+    assert sorted(r.id_code for r in got) == [1, 5, 70000, 70001]
+    raw = spark.createDataFrame([("b", bytearray(encode_roaring(ids)))], "k string, b binary")
+    got = bitmap_explode(import_bitmap_table(raw, ["k"], "b", layout="roaring")).collect()
+    assert sorted(r.id_code for r in got) == [1, 70000, 70001]
