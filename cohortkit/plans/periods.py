@@ -56,7 +56,7 @@ def period_comparison(spark: SparkSession, tables: str, dt: str = DEFAULT_BATCH_
         .where(F.col("abm_level") == 5)
         .select("id", "id_code", "money_out", event_date("created_at").alias("d"))
         .where(F.col("d").between(F.lit(lo).cast("date"), F.lit(hi).cast("date")))
-        .dropDuplicates(["id"])
+        .distinct()
     )
     zero = F.lit(0).cast("decimal(14,2)")
     sums = [

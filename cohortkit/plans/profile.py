@@ -81,7 +81,7 @@ def label_cooccurrence(spark: SparkSession, tables: str, dt: str = DEFAULT_BATCH
 
 def member_label_card(spark: SparkSession, tables: str, dt: str = DEFAULT_BATCH_DATE) -> DataFrame:
     """One row per member: its non-null label values sorted by label name (empty when it has none)."""
-    profile = snapshot_scan(spark, tables, PROFILE_TABLE, dt).select("id_code", *PROFILE_LABELS).dropDuplicates(["id_code"])
+    profile = snapshot_scan(spark, tables, PROFILE_TABLE, dt).select("id_code", *PROFILE_LABELS).distinct()
     entries = F.array(*[
         F.struct(F.lit(c).alias(LABEL_NAME), F.col(c).cast("string").alias(LABEL_VALUE)) for c in sorted(PROFILE_LABELS)
     ])

@@ -87,7 +87,11 @@ def catalog_item_sets(spark: SparkSession, tables: str, dt: str = DEFAULT_BATCH_
 
 def order_items(trades: DataFrame, recent_days: int = RECENT_DAYS, year_days: int = YEAR_DAYS) -> DataFrame:
     """Valid paid purchases: singles within ``recent_days``, bundles (as their parent item) within ``year_days``."""
-    t = trades.where(F.col("id_code").isNotNull()).dropDuplicates(["dt", "id"])
+    # Rows sharing (dt, id) are re-delivered copies, so a hash distinct removes them.
+    t = trades.where(F.col("id_code").isNotNull()).select(
+        "dt", "id", "id_code", "trade_kind", "spu_id", "p_spu_id", "count_coll", "p_goods_cnt", "order_status",
+        "is_valid_order", "is_zero_order", "order_paid_at", "order_closed_at",
+    ).distinct()
     paid = event_date("order_paid_at")
     valid = (
         F.col("order_paid_at").isNotNull() & F.col("order_closed_at").isNull()
@@ -258,7 +262,7 @@ def member_levels(profile: DataFrame) -> DataFrame:
     return (
         profile.where(F.col("brand_provider_level").isNotNull())
         .select("dt", "id_code", digits("brand_provider_level").alias("level"))
-        .dropDuplicates(["dt", "id_code"])
+        .distinct()
     )
 
 
@@ -275,7 +279,7 @@ def recommendation_frame(spark: SparkSession, tables: str | None, start: str, en
 def ranked_recommendations(spark: SparkSession, tables: str | None, start: str, end: str) -> DataFrame:
     """Named, ranked recommendations of every batch date in ``[start, end]``."""
     tiers = recommendation_frame(spark, tables, start, end)
-    names = _range(spark, tables, "spu_snapshots", start, end).select("dt", "spu_id", "spu_name").dropDuplicates(["dt", "spu_id"])
+    names = _range(spark, tables, "spu_snapshots", start, end).select("dt", "spu_id", "spu_name").distinct()
     ranked = rank_within(
         tiers, ["dt", "id_code", "priority"],
         [F.col("score").desc(), F.col("is_hot").desc(), F.col("spu_id").asc()],

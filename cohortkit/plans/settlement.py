@@ -25,11 +25,14 @@ MEASURES = ["own_gross", "own_cancelled", "own_cancelled_earlier", "team_gross",
 
 
 def settled_entries(ledger: DataFrame) -> DataFrame:
-    """Entries of settled sellers with a non-zero amount, each entry id once."""
-    return (
-        ledger.where((F.col("abm_level") == SETTLED_LEVEL) & (F.col("money_out") != 0))
-        .dropDuplicates(["id"])
-    )
+    """Entries of settled sellers with a non-zero amount, each entry id once.
+
+    Rows sharing an entry id are re-delivered copies, equal in every column,
+    so a hash ``distinct`` over the projected columns removes them (a
+    ``dropDuplicates`` on the id would plan a sort-based aggregate over the
+    string columns).
+    """
+    return ledger.where((F.col("abm_level") == SETTLED_LEVEL) & (F.col("money_out") != 0)).distinct()
 
 
 def closing_detail(entries: DataFrame, tickets: DataFrame) -> DataFrame:
