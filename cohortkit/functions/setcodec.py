@@ -104,8 +104,13 @@ def encode_sets(sets: DataFrame, keys: Sequence[str]) -> DataFrame:
     Fails when a member lies outside ``[0, 2^32)``.
     """
     keys = list(keys)
+    # Rendering containers costs CPU, not shuffle bytes, so the two shuffles
+    # below get an explicit partition count that adaptive execution leaves
+    # as it is instead of folding small byte volumes into a few tasks.
+    parts = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     containers = (
         sets.withColumn("_hi", F.shiftright(F.col(WORD), 10))
+        .repartition(parts, *keys, "_hi")
         .groupBy(*keys, "_hi")
         .agg(
             F.sum(F.bit_count(BITS)).cast("long").alias("_card"),
@@ -127,7 +132,7 @@ def encode_sets(sets: DataFrame, keys: Sequence[str]) -> DataFrame:
         .drop("_parts")
     )
     before = Window.partitionBy(*keys).orderBy("_hi").rowsBetween(Window.unboundedPreceding, -1)
-    containers = containers.withColumn(
+    containers = containers.repartition(parts, *keys).withColumn(
         "_before", F.coalesce(F.sum(F.shiftright(F.length("_chex").cast("long"), 1)).over(before), F.lit(0).cast("long"))
     )
     per_set = containers.groupBy(*keys).agg(
@@ -167,18 +172,20 @@ def base64_text(col: str | Column) -> Column:
 
 
 def encode_sets_with_keys(sets: DataFrame, key_table: DataFrame) -> DataFrame:
-    """Like :func:`encode_sets`, with one row per row of ``key_table``; sets with no rows encode as empty."""
+    """Like :func:`encode_sets`, with one row per row of ``key_table``; sets with no rows encode as empty.
+
+    The encoded sets keep their own partitioning; keys without set rows are
+    found with an anti join on the set table's keys and added as constant
+    empty rows.
+    """
     keys = key_table.columns
     enc = encode_sets(sets, keys)
-    joined = key_table.alias("k").join(
-        enc.alias("e"), [F.col(f"k.{c}").eqNullSafe(F.col(f"e.{c}")) for c in keys], "left"
-    )
-    return joined.select(
-        *[F.col(f"k.{c}").alias(c) for c in keys],
-        F.coalesce(F.col("e.members"), F.lit(0).cast("long")).alias("members"),
-        F.coalesce(F.col("e.serving"), F.lit(EMPTY_SERVING)).alias("serving"),
-        F.coalesce(F.col("e.roaring"), F.lit(EMPTY_ROARING)).alias("roaring"),
+    present = sets.select(*keys).distinct()
+    cond = [key_table[c].eqNullSafe(present[c]) for c in keys]
+    empty = key_table.join(present, cond, "left_anti").select(
+        *keys, F.lit(0).cast("long").alias("members"), F.lit(EMPTY_SERVING).alias("serving"), F.lit(EMPTY_ROARING).alias("roaring")
     )
+    return enc.unionByName(empty)
 
 
 # --- NumPy codec for bytes written elsewhere ------------------------------------
