@@ -209,6 +209,14 @@ def run_persist(
     partition_overwrite(rows, warehouse_path, ["dt", "update_strategy", "source"])
 
 
+def read_stored_index(spark: SparkSession, warehouse_path: str, spec: Mapping[str, object] | None = None) -> DataFrame:
+    """Stored warehouse rows of one grain, read with the partition filters of ``spec`` (pruned at listing)."""
+    from cohortkit.sources.sinks import read_partitioned
+
+    stored = read_partitioned(spark, warehouse_path, ["dt", "update_strategy", "source"])
+    return partition_scan(stored, spec)
+
+
 def run_exchange(
     stored: DataFrame, grain: str, spec: Mapping[str, object] | None, run_ts: str,
     target: JdbcTarget, out_table: str, batch_size: int = 2_000_000, writers: int = 40,

@@ -57,22 +57,21 @@ def table_overwrite(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.mode("overwrite").format(fmt).save(path)
 
 
-def read_partitioned(spark: SparkSession, path: str, schema: T.StructType | None = None, fmt: str = "parquet") -> DataFrame:
-    """Reads a table written by :func:`partition_overwrite`.
+def read_partitioned(
+    spark: SparkSession, path: str, partition_columns: Sequence[str] = (), schema: T.StructType | None = None, fmt: str = "parquet"
+) -> DataFrame:
+    """Reads a table written by :func:`partition_overwrite`, partition values as written.
 
-    Partition values come back as strings (``dt=2025-06-30`` would otherwise
-    be inferred as a date), unless a full ``schema`` is given.
+    Partition columns named in ``partition_columns`` come back as strings
+    (``hour=00`` would otherwise be inferred as the integer 0 and
+    ``dt=2025-06-30`` as a date); a full ``schema`` may be given instead.
     """
     reader = spark.read.format(fmt).option("basePath", path)
+    if schema is None and partition_columns:
+        inferred = reader.load(path).schema
+        schema = T.StructType([
+            T.StructField(f.name, T.StringType(), True) if f.name in partition_columns else f for f in inferred.fields
+        ])
     if schema is not None:
-        return reader.schema(schema).load(path)
-    df = reader.option("recursiveFileLookup", "false").load(path)
-    return df
-
-
-def string_partitions(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Casts partition columns read back from paths to strings."""
-    for c in columns:
-        if c in df.columns:
-            df = df.withColumn(c, F.col(c).cast("string"))
-    return df
+        reader = reader.schema(schema)
+    return reader.load(path)

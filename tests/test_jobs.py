@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.operators.windows import top_n_flag
 from cohortkit.plans import dictionary, periods, recommend, settlement, tags
-from cohortkit.sources.sinks import partition_overwrite, read_partitioned, string_partitions
+from cohortkit.sources.sinks import partition_overwrite, read_partitioned
 
 D = "2025-06-30"
 
@@ -134,12 +134,12 @@ def test_partition_overwrite_keeps_other_partitions(spark, tmp_path):
     a = spark.createDataFrame([("2025-06-29", "P0", 1), ("2025-06-30", "P0", 2), ("2025-06-30", "P1", 3)], "dt string, priority string, v int")
     partition_overwrite(a, path, ["dt", "priority"])
     partition_overwrite(spark.createDataFrame([("2025-06-30", "P0", 9)], "dt string, priority string, v int"), path, ["dt", "priority"])
-    got = sorted(tuple(r) for r in string_partitions(read_partitioned(spark, path), ["dt", "priority"]).select("dt", "priority", "v").collect())
+    got = sorted(tuple(r) for r in read_partitioned(spark, path, ["dt", "priority"]).select("dt", "priority", "v").collect())
     assert got == [("2025-06-29", "P0", 1), ("2025-06-30", "P0", 9), ("2025-06-30", "P1", 3)]
     # Replacing a whole date drops a tier the rerun no longer produces.
     partition_overwrite(spark.createDataFrame([("2025-06-30", "P0", 7)], "dt string, priority string, v int"), path,
                         ["dt", "priority"], replace_whole={"dt": "2025-06-30"})
-    got = sorted(tuple(r) for r in string_partitions(read_partitioned(spark, path), ["dt", "priority"]).select("dt", "priority", "v").collect())
+    got = sorted(tuple(r) for r in read_partitioned(spark, path, ["dt", "priority"]).select("dt", "priority", "v").collect())
     assert got == [("2025-06-29", "P0", 1), ("2025-06-30", "P0", 7)]
 
 
@@ -171,3 +171,44 @@ def test_import_bitmap_table_reads_both_layouts(spark):
     raw = spark.createDataFrame([("b", bytearray(encode_roaring(ids)))], "k string, b binary")
     got = bitmap_explode(import_bitmap_table(raw, ["k"], "b", layout="roaring")).collect()
     assert sorted(r.id_code for r in got) == [1, 70000, 70001]
+
+
+def test_persist_then_exchange_from_the_warehouse(spark, sf001, tmp_path):
+    from cohortkit.plans import label_index as L
+
+    path = str(tmp_path / "user_index")
+    L.run_persist(spark, sf001, "member_profile", L.PROFILE_LABELS, D, "user", "day", path)
+    L.run_persist(spark, sf001, "member_profile", L.PROFILE_LABELS, "2025-06-29", "user", "day", path)
+    L.run_persist(spark, sf001, "member_profile", L.PROFILE_LABELS, D, "user", "day", path)
+    spec = {"dt": "2025-07-01", "update_strategy": "day"}
+    stored = L.read_stored_index(spark, path, spec)
+    plan = stored._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "2025-07-01" in plan
+    served = {(r.label_name, r.label_value): r.id_codes for r in L.exchange_label_index(stored, "user", None, "20250701013000").collect()}
+    direct = {(r.label_name, r.label_value): r.id_codes for r in L.publish_label_index(spark, sf001).collect()}
+    assert served == direct
+    assert L.read_stored_index(spark, path, {"dt": "2025-06-30"}).count() > 0
+
+
+def test_seller_measures_rerun_replaces_only_its_batch(spark, sf001, tmp_path):
+    path = str(tmp_path / "seller_net")
+    settlement.run_seller_net_sales(spark, sf001, D, "00", path)
+    settlement.run_seller_net_sales(spark, sf001, D, "01", path)
+    settlement.run_seller_net_sales(spark, sf001, D, "00", path)
+    saved = read_partitioned(spark, path, ["dt", "hour"])
+    counts = {(r.dt, r.hour): r["count"] for r in saved.groupBy("dt", "hour").count().collect()}
+    n = settlement.seller_net_sales(spark, sf001).count()
+    assert counts == {(D, "00"): n, (D, "01"): n}
+
+
+def test_recommendation_rerun_replaces_whole_date(spark, tmp_path):
+    folder = str(tmp_path / "tables")
+    _recommend_tables(spark, folder)
+    out = str(tmp_path / "recs")
+    stale = spark.createDataFrame([(1, 1, 1, "x", 1, 1, D, "P9"), (1, 1, 1, "x", 1, 1, "2025-06-01", "P0")],
+                                  "id_code long, user_id long, spu_id long, spu_name string, rank_no int, score long, dt string, priority string")
+    partition_overwrite(stale, out, ["dt", "priority"])
+    recommend.run_recommendations(spark, folder, D, D, out)
+    saved = read_partitioned(spark, out, ["dt", "priority"])
+    got = sorted((r.dt, r.priority) for r in saved.select("dt", "priority").distinct().collect())
+    assert got == [("2025-06-01", "P0"), (D, "P0"), (D, "P4"), (D, "P6")]
