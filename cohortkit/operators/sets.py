@@ -118,8 +118,12 @@ def bitmap_complement(keys: DataFrame, sets: DataFrame, universe: DataFrame) ->
     complement is materialised word by word, so the row count is the size of
     the encoded output itself: keys times universe words.
     """
+    from cohortkit.operators.joins import broadcast_if_small
+
     key_cols = keys.columns
-    spread = keys.crossJoin(universe.select(WORD, BITS))
+    # The universe words stay partitioned; the key table (a catalogue) is
+    # broadcast to them once its size is checked.
+    spread = universe.select(WORD, BITS).crossJoin(broadcast_if_small(keys)).select(*key_cols, WORD, BITS)
     return bitmap_andnot(spread, sets.select(*key_cols, WORD, BITS), key_cols)
 
 
