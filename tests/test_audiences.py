@@ -100,10 +100,12 @@ def test_manual_tie_goes_to_greatest_name_then_bytes(spark, tmp_path):
         ("100600", "same", "manual", t, bytearray(b"\x00\x01\x09\x00\x00\x00"), DT),
         ("100600", "same", "manual", t, bytearray(b"\x00\x01\x0a\x00\x00\x00"), DT),
         ("100600", "same", "manual", t, None, DT),
+        ("100700", "same", "manual", t, bytearray(b"\x00\x01\x7f\x00\x00\x00"), DT),
+        ("100700", "same", "manual", t, bytearray(b"\x00\x01\x80\x00\x00\x00"), DT),
         ("99999", "rule", "rule", t, bytearray(b"\x00\x01\x01\x00\x00\x00"), DT),
         ("100000", "rule", "rule", t, bytearray(b"\x00\x01\x02\x00\x00\x00"), DT),
     ]
     schema = "group_id string, group_name string, group_source string, create_time timestamp_ntz, id_codes binary, dt string"
     spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "audience_sets.parquet"))
     got = sorted(tuple(r) for r in A.audience_membership(spark, str(tmp_path)).collect())
-    assert got == [("100500", "b list", 5), ("100600", "same", 10), ("99999", "rule", 1)]
+    assert got == [("100500", "b list", 5), ("100600", "same", 10), ("100700", "same", 128), ("99999", "rule", 1)]
