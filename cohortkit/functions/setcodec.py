@@ -97,20 +97,23 @@ _BITSET_HEX = (
 )
 
 
-def encode_sets(sets: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Encodes every non-empty set of a set table.
+def _width(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def render_containers(sets: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per (set, 65,536-id container): ``keys, _hi, _card, _chex`` (container bytes as hex) and
+    ``_small`` (the full ids when the container holds at most 32).
 
-    Returns ``keys``, ``members`` (LONG), ``serving`` and ``roaring`` (BINARY).
     Fails when a member lies outside ``[0, 2^32)``.
     """
     keys = list(keys)
-    # Rendering containers costs CPU, not shuffle bytes, so the two shuffles
-    # below get an explicit partition count that adaptive execution leaves
-    # as it is instead of folding small byte volumes into a few tasks.
-    parts = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    containers = (
+    # Rendering containers costs CPU, not shuffle bytes, so this shuffle gets
+    # an explicit partition count that adaptive execution leaves as it is
+    # instead of folding small byte volumes into a few tasks.
+    return (
         sets.withColumn("_hi", F.shiftright(F.col(WORD), 10))
-        .repartition(parts, *keys, "_hi")
+        .repartition(_width(sets), *keys, "_hi")
         .groupBy(*keys, "_hi")
         .agg(
             F.sum(F.bit_count(BITS)).cast("long").alias("_card"),
@@ -131,8 +134,17 @@ def encode_sets(sets: DataFrame, keys: Sequence[str]) -> DataFrame:
         )
         .drop("_parts")
     )
+
+
+def assemble_sets(containers: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Stitches rendered containers into one encoded row per set: ``keys, members, serving, roaring``.
+
+    Byte offsets come from a running sum over each set's containers; the
+    window and the final aggregation share one partitioning by the set keys.
+    """
+    keys = list(keys)
     before = Window.partitionBy(*keys).orderBy("_hi").rowsBetween(Window.unboundedPreceding, -1)
-    containers = containers.repartition(parts, *keys).withColumn(
+    containers = containers.repartition(_width(containers), *keys).withColumn(
         "_before", F.coalesce(F.sum(F.shiftright(F.length("_chex").cast("long"), 1)).over(before), F.lit(0).cast("long"))
     )
     per_set = containers.groupBy(*keys).agg(
@@ -165,6 +177,72 @@ def encode_sets(sets: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def encode_sets(sets: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Encodes every non-empty set of a set table.
+
+    Returns ``keys``, ``members`` (LONG), ``serving`` and ``roaring`` (BINARY).
+    Fails when a member lies outside ``[0, 2^32)``.
+    """
+    return assemble_sets(render_containers(sets, keys), keys)
+
+
+def _constant_empty(keys_df: DataFrame) -> DataFrame:
+    return keys_df.select(
+        *keys_df.columns, F.lit(0).cast("long").alias("members"), F.lit(EMPTY_SERVING).alias("serving"), F.lit(EMPTY_ROARING).alias("roaring")
+    )
+
+
+def _empty_rows(key_table: DataFrame, present: DataFrame) -> DataFrame:
+    keys = key_table.columns
+    cond = [key_table[c].eqNullSafe(present[c]) for c in keys]
+    return key_table.join(present, cond, "left_anti").select(
+        *keys, F.lit(0).cast("long").alias("members"), F.lit(EMPTY_SERVING).alias("serving"), F.lit(EMPTY_ROARING).alias("roaring")
+    )
+
+
+def encode_complements(key_table: DataFrame, sets: DataFrame, universe: DataFrame) -> DataFrame:
+    """Encodes, for every row of ``key_table``, the universe minus that key's set.
+
+    ``universe`` is a keyless set table. Its containers are rendered once; a
+    key's complement re-renders only the containers its set touches and
+    reuses the universe's rendering for all others. The key table (a
+    catalogue) is broadcast to the universe containers after a size check,
+    and the touched (key, container) pairs are removed with an anti join, so
+    the only wide shuffle is the final assembly, whose size is the output's.
+    """
+    from cohortkit.operators.joins import broadcast_if_small
+    from cohortkit.operators.sets import bitmap_andnot
+
+    keys = key_table.columns
+    u = universe.select(WORD, BITS).withColumn("_hi", F.shiftright(F.col(WORD), 10))
+    shared = render_containers(u.select(WORD, BITS).withColumn("_u", F.lit(1)), ["_u"]).drop("_u")
+    touched = sets.select(*keys, F.shiftright(F.col(WORD), 10).alias("_hi")).distinct()
+    inside = touched.join(u, "_hi").select(*keys, WORD, BITS)
+    rerendered = render_containers(bitmap_andnot(inside, sets.select(*keys, WORD, BITS), keys), keys)
+    spread = shared.crossJoin(broadcast_if_small(key_table))
+    t = broadcast_if_small(touched)
+    cond = [spread[c].eqNullSafe(t[c]) for c in [*keys, "_hi"]]
+    untouched = spread.join(t, cond, "left_anti").select(*keys, "_hi", "_card", "_chex", "_small")
+    encoded = assemble_sets(rerendered.unionByName(untouched), keys)
+    # A key's complement is empty when its set covers the universe: |U| - |U and S| = 0,
+    # counted on word rows without rendering anything.
+    shared_n = u.agg(F.coalesce(F.sum(F.bit_count(BITS)), F.lit(0)).cast("long").alias("_u_n"))
+    covered = (
+        sets.select(*keys, WORD, F.col(BITS).alias("_s")).join(u.select(WORD, BITS), WORD)
+        .groupBy(*keys).agg(F.sum(F.bit_count(F.col("_s").bitwiseAND(F.col(BITS)))).cast("long").alias("_in"))
+    )
+    kc = [key_table[c].eqNullSafe(covered[c]) for c in keys]
+    full = (
+        key_table.join(covered, kc, "inner")
+        .select(*[key_table[c] for c in keys], "_in")
+        .crossJoin(F.broadcast(shared_n))
+        .where(F.col("_in") >= F.col("_u_n"))
+        .select(*keys)
+    )
+    empty_universe = key_table.crossJoin(F.broadcast(shared_n)).where(F.col("_u_n") == 0).select(*keys)
+    return encoded.unionByName(_constant_empty(full.unionByName(empty_universe)))
+
+
 def base64_text(col: str | Column) -> Column:
     """Standard padded Base64 with no line breaks."""
     c = F.col(col) if isinstance(col, str) else col
@@ -179,13 +257,7 @@ def encode_sets_with_keys(sets: DataFrame, key_table: DataFrame) -> DataFrame:
     empty rows.
     """
     keys = key_table.columns
-    enc = encode_sets(sets, keys)
-    present = sets.select(*keys).distinct()
-    cond = [key_table[c].eqNullSafe(present[c]) for c in keys]
-    empty = key_table.join(present, cond, "left_anti").select(
-        *keys, F.lit(0).cast("long").alias("members"), F.lit(EMPTY_SERVING).alias("serving"), F.lit(EMPTY_ROARING).alias("roaring")
-    )
-    return enc.unionByName(empty)
+    return encode_sets(sets, keys).unionByName(_empty_rows(key_table, sets.select(*keys).distinct()))
 
 
 # --- NumPy codec for bytes written elsewhere ------------------------------------

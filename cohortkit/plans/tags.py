@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from cohortkit.config import DEFAULT_BATCH_DATE, DEFAULT_BATCH_HOUR
 from cohortkit.functions.columns import digits, hour_cutoff, member_id
-from cohortkit.functions.setcodec import base64_text, encode_sets, encode_sets_with_keys
+from cohortkit.functions.setcodec import base64_text, encode_complements, encode_sets
 from cohortkit.operators.labels import grain_projection
-from cohortkit.operators.sets import BITS, WORD, bit_of, bitmap_collect, bitmap_complement, bitmap_explode, bitmap_merge, word_of
+from cohortkit.operators.sets import BITS, WORD, bit_of, bitmap_collect, bitmap_explode, bitmap_merge, word_of
 from cohortkit.operators.windows import top_n_flag
 from cohortkit.plans.settlement import SELLER_NET_SALES_SQL as _NET_SQL
 from cohortkit.plans.settlement import seller_net_sales_frame
@@ -247,8 +247,8 @@ def lottery_activity_funnel(spark: SparkSession, tables: str, dt: str = DEFAULT_
 # --- product purchase tag ---------------------------------------------------------
 
 
-def product_purchase_sets(spark: SparkSession, tables: str | None, dt: str) -> tuple[DataFrame, DataFrame]:
-    """Key table of live products and the set table of their label values ``1`` (buyers) and ``0`` (the rest)."""
+def product_purchase_inputs(spark: SparkSession, tables: str | None, dt: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Live product keys, the buyer sets of live products, and the universe (every profiled member)."""
     live = (
         snapshot_scan(spark, tables, "spu_snapshots", dt)
         .where((F.col("is_deleted") == "0") & (F.col("spu_status") == 1))
@@ -263,18 +263,16 @@ def product_purchase_sets(spark: SparkSession, tables: str | None, dt: str) -> t
     )
     buyers = bitmap_collect(purchases.join(live, "product", "left_semi"), ["product"], "id_code")
     universe = bitmap_collect(snapshot_scan(spark, tables, "member_profile", dt).select("id_code"), [], "id_code")
-    others = bitmap_complement(live, buyers, universe)
-    sets = buyers.withColumn("label_value", F.lit("1")).unionByName(others.withColumn("label_value", F.lit("0")))
-    keys = live.select("product", F.lit("0").alias("label_value"))
-    return keys, sets
+    return live, buyers, universe
 
 
 def product_purchase_tag(spark: SparkSession, tables: str, dt: str = DEFAULT_BATCH_DATE, parted: str | None = None) -> DataFrame:
-    """Per live product: the encoded set of its buyers (value 1) and of every other member (value 0)."""
-    keys, sets = product_purchase_sets(spark, tables, dt)
-    buyers_keys = sets.where(F.col("label_value") == "1").select("product", "label_value").distinct()
-    enc = encode_sets_with_keys(sets, keys.unionByName(buyers_keys).select("product", "label_value"))
-    return enc.select(
+    """Per live product: the encoded set of its buyers (value 1, when it has any) and of every other
+    profiled member (value 0, always, possibly empty)."""
+    live, buyers, universe = product_purchase_inputs(spark, tables, dt)
+    bought = encode_sets(buyers, ["product"]).withColumn("label_value", F.lit("1"))
+    others = encode_complements(live, buyers, universe).withColumn("label_value", F.lit("0"))
+    return bought.unionByName(others).select(
         F.lit(PRODUCT_LABEL).alias("label_id"), F.lit(PRODUCT_LABEL).alias("label_name"), "label_value", "product",
         F.lit(parted or f"{dt}-23").alias("parted"), base64_text("serving").alias("id_codes"),
     )
