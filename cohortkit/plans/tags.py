@@ -77,6 +77,32 @@ def completion_sets(study: DataFrame, item: str) -> DataFrame:
     return bitmap_collect(rows.where(F.col("label_name").isNotNull()), KEYS, "id_code")
 
 
+def lottery_sets(lottery: DataFrame) -> DataFrame:
+    """``qualified_not_draw`` and ``drawed_user`` in one scan (a row is a chance or a draw, never both)."""
+    live = F.col("deleted") == 0
+    name = (
+        F.when((F.col("record_type") == "chance") & (F.col("status") == 0) & live, F.lit("qualified_not_draw"))
+        .when((F.col("record_type") == "draw") & live, F.lit("drawed_user"))
+    )
+    rows = lottery.select(name.alias("label_name"), digits("activity_id").alias("label_value"), member_id("user_id").alias("id_code"))
+    return bitmap_collect(rows.where(F.col("label_name").isNotNull() & F.col("label_value").isNotNull()), KEYS, "id_code")
+
+
+def study_sets(study: DataFrame) -> DataFrame:
+    """The four course and package completion labels in one scan: each row gives up to two label rows."""
+    def entry(item: str) -> Column:
+        flag = F.col(f"{item}_is_completed")
+        name = F.when(flag == 1, F.lit(f"{item}_is_completed")).when(flag == 0, F.lit(f"{item}_is_not_completed"))
+        return F.struct(
+            F.when(F.col(f"{item}_id").isNotNull(), name).alias("label_name"), digits(f"{item}_id").alias("label_value")
+        )
+
+    rows = study.select(F.explode(F.array(entry("course"), entry("package"))).alias("e"), "id_code").select(
+        "e.label_name", "e.label_value", "id_code"
+    )
+    return bitmap_collect(rows.where(F.col("label_name").isNotNull()), KEYS, "id_code")
+
+
 def top_seller_sets(net: DataFrame, n: int = 10000) -> DataFrame:
     """``top_10000_money_out_seller_p1y``: ``1`` for the ``n`` sellers with the highest net, ``0`` for the rest."""
     flagged = top_n_flag(net.select("id_code", "net"), "id_code", "net", n)
@@ -127,11 +153,9 @@ def batch_tag_sets(spark: SparkSession, tables: str | None, dt: str, hour: str,
     study = snapshot_scan(spark, tables, "study_progress", dt)
     parts: Sequence[DataFrame] = [
         unused_coupon_sets(coupons, dt, hour),
-        qualified_not_draw_sets(lottery),
-        completion_sets(study, "course"),
-        completion_sets(study, "package"),
+        lottery_sets(lottery),
+        study_sets(study),
         top_seller_sets(seller_net_sales_frame(spark, tables, dt), top_n),
-        drawn_user_sets(lottery),
     ]
     out = parts[0]
     for p in parts[1:]:
