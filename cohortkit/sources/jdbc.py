@@ -41,6 +41,20 @@ def key_bounds(df: DataFrame, key: str) -> DataFrame:
     return df.agg(F.min(k).alias("lower"), F.max(k).alias("upper"))
 
 
+RANGE_KEY = "range_key"
+
+
+def range_scan_queries(table: str, key: str) -> tuple[str, str]:
+    """SQL for the bounds query and for the keyed table of :func:`jdbc_range_scan`.
+
+    The key is cast to BIGINT inside the database, so keys stored as digit
+    strings split numerically rather than as text.
+    """
+    bounds = f"(SELECT MIN(CAST({key} AS BIGINT)) AS lower, MAX(CAST({key} AS BIGINT)) AS upper FROM {table} b_src) b"
+    keyed = f"(SELECT t.*, CAST(t.{key} AS BIGINT) AS {RANGE_KEY} FROM {table} t) r"
+    return bounds, keyed
+
+
 def jdbc_range_scan(
     spark: SparkSession,
     target: JdbcTarget,
@@ -49,14 +63,14 @@ def jdbc_range_scan(
     slices: int = 40,
     predicate: str | None = None,
 ) -> DataFrame:
-    """Reads ``table`` over ``slices`` parallel connections split on the numeric ``key``.
+    """Reads ``table`` over ``slices`` parallel connections split on the numeric value of ``key``.
 
-    The bounds are found first with a min/max query run inside the database
-    (only one row returns). They only split the range: rows outside it are still
-    read, and ``predicate`` filters separately. ``table`` may be a subquery in
+    The bounds come from a min/max query run inside the database (one row
+    returns). They only split the range: every row is read whatever its key,
+    and ``predicate`` filters separately. ``table`` may be a subquery in
     parentheses with an alias, so engine-specific clauses reach the database.
     """
-    bounds_sql = f"(SELECT MIN({key}) AS lower, MAX({key}) AS upper FROM {table}) b"
+    bounds_sql, keyed_sql = range_scan_queries(table, key)
     row = spark.read.format("jdbc").options(**target.options(dbtable=bounds_sql)).load().first()
     if row is None or row["lower"] is None:
         return jdbc_scan(spark, target, table, predicate)
@@ -65,11 +79,12 @@ def jdbc_range_scan(
         spark.read.format("jdbc")
         .options(
             **target.options(
-                dbtable=table, partitionColumn=key, lowerBound=lower, upperBound=upper + 1,
+                dbtable=keyed_sql, partitionColumn=RANGE_KEY, lowerBound=lower, upperBound=upper + 1,
                 numPartitions=max(1, min(slices, upper - lower + 1)),
             )
         )
         .load()
+        .drop(RANGE_KEY)
     )
     return df.where(predicate) if predicate else df
 
