@@ -17,6 +17,7 @@ from cohortkit.config import DEFAULT_BATCH_DATE
 from cohortkit.functions.setcodec import decode_to_sets
 from cohortkit.operators.sets import BITS, WORD, bitmap_andnot_all, bitmap_collect, bitmap_explode, bitmap_merge
 from cohortkit.plans.tags import unused_coupon_sets
+from cohortkit.sources.jdbc import JdbcTarget, jdbc_range_scan
 from cohortkit.sources.sinks import table_overwrite
 from cohortkit.sources.tables import snapshot_scan
 
@@ -67,10 +68,18 @@ def current_audience_sets(spark: SparkSession, tables: str | None, dt: str) -> D
     return bitmap_merge(decode_rows(current_rows(audience_rows(spark, tables, dt)), ["group_id"]), ["group_id"])
 
 
+def expand_audiences(rows: DataFrame) -> DataFrame:
+    """``(group_id, group_name, id_code)`` for every member of every kept row of stored audience rows, as a bag.
+
+    ``rows`` has ``group_id, group_name, group_source, create_time, id_codes``
+    from any source (a warehouse snapshot, or database reads).
+    """
+    return bitmap_explode(decode_rows(current_rows(rows), ["group_id", "group_name"]), "id_code")
+
+
 def audience_membership(spark: SparkSession, tables: str, dt: str = DEFAULT_BATCH_DATE) -> DataFrame:
     """``(group_id, group_name, id_code)`` for every member of every kept row, as a bag."""
-    kept = current_rows(audience_rows(spark, tables, dt))
-    return bitmap_explode(decode_rows(kept, ["group_id", "group_name"]), "id_code")
+    return expand_audiences(audience_rows(spark, tables, dt))
 
 
 def run_audience_membership(spark: SparkSession, tables: str | None, dt: str, out_path: str) -> None:
@@ -78,6 +87,22 @@ def run_audience_membership(spark: SparkSession, tables: str | None, dt: str, ou
     table_overwrite(audience_membership(spark, tables, dt), out_path)
 
 
+def run_audience_membership_from_database(
+    spark: SparkSession, target: JdbcTarget, rule_table: str, manual_table: str, out_path: str, slices: int = 40
+) -> None:
+    """Reads rule and manual audiences from a serving database in parallel key ranges, expands the
+    current ones and replaces the whole membership table.
+
+    Both tables hold ``group_id, group_name, create_time, id_codes``; the
+    group id may be stored as digits in a string column.
+    """
+    cols = ["group_id", "group_name", "create_time", "id_codes"]
+    rule = jdbc_range_scan(spark, target, rule_table, "group_id", slices).select(*cols).withColumn("group_source", F.lit("rule"))
+    manual = jdbc_range_scan(spark, target, manual_table, "group_id", slices).select(*cols).withColumn("group_source", F.lit("manual"))
+    rows = rule.unionByName(manual).withColumn("group_id", F.col("group_id").cast("string"))
+    table_overwrite(expand_audiences(rows), out_path)
+
+
 def latest_manual_audience(spark: SparkSession, tables: str, dt: str = DEFAULT_BATCH_DATE) -> DataFrame:
     """The newest stored version of every manual audience."""
     return latest_versions(audience_rows(spark, tables, dt)).select("group_id", "group_name", "create_time", "id_codes")

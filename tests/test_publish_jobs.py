@@ -62,3 +62,18 @@ def test_dictionary_sync_appends_only_new_values(spark, sf001, monkeypatch):
     monkeypatch.setattr(dictionary, "jdbc_scan", lambda spark_, target, table, predicate=None: stored)
     assert dictionary.run_sync(spark, sf001, "2025-06-30", TARGET, "value_dictionary", 1751245300000) == 0
     assert len(rec.calls) == 1
+
+
+def test_membership_from_database_reads_both_tables(spark, sf001, monkeypatch, tmp_path):
+    from cohortkit.plans import audiences
+
+    stored = spark.read.parquet(f"{sf001}/audience_sets.parquet").where("dt = '2025-06-30'")
+    tables = {
+        "rule_store": stored.where("group_source = 'rule'").drop("group_source", "dt"),
+        "manual_store": stored.where("group_source = 'manual'").drop("group_source", "dt"),
+    }
+    monkeypatch.setattr(audiences, "jdbc_range_scan", lambda spark_, target, table, key, slices=40: tables[table])
+    out = str(tmp_path / "members")
+    audiences.run_audience_membership_from_database(spark, TARGET, "rule_store", "manual_store", out)
+    got = sorted(map(tuple, spark.read.parquet(out).collect()))
+    assert got == sorted(map(tuple, audiences.audience_membership(spark, sf001).collect()))
