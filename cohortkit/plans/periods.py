@@ -51,11 +51,16 @@ def period_comparison(spark: SparkSession, tables: str, dt: str = DEFAULT_BATCH_
     bounds = period_bounds(as_of or dt)
     lo = min(b[0] for b in bounds.values())
     hi = max(b[1] for b in bounds.values())
+    # The overall range prunes the scan; the periods themselves may leave gaps inside it.
+    in_any = F.lit(False)
+    for s, e in bounds.values():
+        in_any = in_any | F.col("d").between(F.lit(s).cast("date"), F.lit(e).cast("date"))
     ledger = (
         snapshot_scan(spark, tables, "settlement_ledger", dt)
         .where(F.col("abm_level") == 5)
         .select("id", "id_code", "money_out", event_date("created_at").alias("d"))
         .where(F.col("d").between(F.lit(lo).cast("date"), F.lit(hi).cast("date")))
+        .where(in_any)
         .distinct()
     )
     zero = F.lit(0).cast("decimal(14,2)")

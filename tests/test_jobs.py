@@ -212,3 +212,19 @@ def test_recommendation_rerun_replaces_whole_date(spark, tmp_path):
     saved = read_partitioned(spark, out, ["dt", "priority"])
     got = sorted((r.dt, r.priority) for r in saved.select("dt", "priority").distinct().collect())
     assert got == [("2025-06-01", "P0"), (D, "P0"), (D, "P4"), (D, "P6")]
+
+
+def test_period_comparison_mid_month_leaves_gaps_out(spark, tmp_path):
+    money = decimal.Decimal
+    rows = [
+        (1, 200001, 5, money("10.00"), "2025-06-10 09:00:00", D),  # mtd and qtd
+        (2, 200001, 5, money("5.00"), "2025-05-10 09:00:00", D),  # prev_mtd and qtd
+        (3, 200002, 5, money("7.00"), "2025-03-20 09:00:00", D),  # in no period for as_of 2025-06-15
+        (4, 200003, 5, money("2.00"), "2025-03-15 09:00:00", D),  # prev_qtd ends 2025-03-15
+        (4, 200003, 5, money("2.00"), "2025-03-15 09:00:00", D),  # re-delivered copy
+    ]
+    _write(spark, str(tmp_path), "settlement_ledger", rows,
+           "id long, id_code long, abm_level int, money_out decimal(14,2), created_at string, dt string")
+    got = {r.id_code: (r.mtd, r.prev_mtd, r.qtd, r.prev_qtd) for r in periods.period_comparison(spark, str(tmp_path), as_of="2025-06-15").collect()}
+    z = money("0.00")
+    assert got == {200001: (money("10.00"), money("5.00"), money("15.00"), z), 200003: (z, z, z, money("2.00"))}
