@@ -228,3 +228,23 @@ def test_period_comparison_mid_month_leaves_gaps_out(spark, tmp_path):
     got = {r.id_code: (r.mtd, r.prev_mtd, r.qtd, r.prev_qtd) for r in periods.period_comparison(spark, str(tmp_path), as_of="2025-06-15").collect()}
     z = money("0.00")
     assert got == {200001: (money("10.00"), money("5.00"), money("15.00"), z), 200003: (z, z, z, money("2.00"))}
+
+
+def test_backfill_gives_each_date_its_own_recommendations(spark, tmp_path):
+    single = str(tmp_path / "single")
+    _recommend_tables(spark, single)
+    two = str(tmp_path / "two")
+    for name in ("spu_snapshots", "member_preferences", "member_profile", "spu_trades"):
+        df = spark.read.parquet(os.path.join(single, f"{name}.parquet"))
+        earlier = df.withColumn("dt", F.date_format(F.date_sub(F.to_date("dt"), 1), "yyyy-MM-dd"))
+        for col in ("order_paid_at", "order_closed_at", "action_time"):
+            if col in df.columns:
+                shifted = F.date_format(F.to_timestamp(col) - F.expr("INTERVAL 1 DAY"), "yyyy-MM-dd HH:mm:ss")
+                earlier = earlier.withColumn(col, F.when(F.col(col).isNotNull(), shifted))
+        df.unionByName(earlier).distinct().write.mode("overwrite").parquet(os.path.join(two, f"{name}.parquet"))
+    got = recommend.recommend_backfill(spark, two, start="2025-06-29", end=D).collect()
+    by_day = {}
+    for r in got:
+        by_day.setdefault(r.dt, set()).add((r.spu_id, r.priority, r.score, r.rank_no))
+    want = {(r.spu_id, r.priority, r.score, r.rank_no) for r in recommend.recommend_items(spark, single).collect()}
+    assert by_day == {"2025-06-29": want, D: want}
