@@ -24,19 +24,31 @@ TICKET_ID_OFFSET = 100000
 MEASURES = ["own_gross", "own_cancelled", "own_cancelled_earlier", "team_gross", "team_cancelled", "team_cancelled_earlier"]
 
 
-def settled_entries(ledger: DataFrame) -> DataFrame:
+def settled_entries(ledger: DataFrame, created_from: str | None = None, created_to: str | None = None) -> DataFrame:
     """Entries of settled sellers with a non-zero amount, each entry id once.
 
-    Rows sharing an entry id are re-delivered copies, equal in every column,
-    so a hash ``distinct`` over the projected columns removes them (a
-    ``dropDuplicates`` on the id would plan a sort-based aggregate over the
-    string columns).
+    The creation date and the fallback closing time (cancel time, else update
+    time) are derived first, so fewer string columns cross the shuffle. Rows
+    sharing an entry id are re-delivered copies, equal in every column, so a
+    hash ``distinct`` removes them (a ``dropDuplicates`` on the id would plan
+    a sort-based aggregate). With a period, entries created outside it that
+    were never closed are dropped before the shuffle: they cannot count.
     """
-    return ledger.where((F.col("abm_level") == SETTLED_LEVEL) & (F.col("money_out") != 0)).distinct()
+    returned = F.coalesce(F.col("return_id") > 0, F.lit(False))
+    cancelled = F.coalesce(F.col("status") == CANCELLED_STATUS, F.lit(False))
+    rows = ledger.where((F.col("abm_level") == SETTLED_LEVEL) & (F.col("money_out") != 0)).select(
+        "id", "id_code", "from_user_id", "team_ratio_type", "money_out", "status", "return_id",
+        event_date("created_at").alias("create_date"),
+        F.coalesce("cancel_order_time", "updated_at").alias("_fallback_close"),
+    )
+    if created_from is not None:
+        in_period = F.col("create_date").between(F.lit(created_from).cast("date"), F.lit(created_to).cast("date"))
+        rows = rows.where(F.coalesce(in_period, F.lit(False)) | returned | cancelled)
+    return rows.distinct()
 
 
 def closing_detail(entries: DataFrame, tickets: DataFrame) -> DataFrame:
-    """Adds closed flag, closing date, signed reversal, creation date and own/team split.
+    """Adds closed flag, closing date, signed reversal and own/team split.
 
     A row is closed when it was returned (``return_id > 0``) or cancelled
     (``status = 2``); its closing date is the first known of ticket time,
@@ -51,9 +63,9 @@ def closing_detail(entries: DataFrame, tickets: DataFrame) -> DataFrame:
         "id", "id_code", "team_ratio_type",
         F.coalesce(F.col("from_user_id") + F.lit(MEMBER_ID_OFFSET) == F.col("id_code"), F.lit(False)).alias("own"),
         "money_out",
-        event_date("created_at").alias("create_date"),
+        "create_date",
         closed.alias("is_closed"),
-        F.when(closed, event_date(F.coalesce("_ticket_time", "cancel_order_time", "updated_at"))).alias("closed_date"),
+        F.when(closed, event_date(F.coalesce("_ticket_time", "_fallback_close"))).alias("closed_date"),
         F.when(cancelled, F.col("money_out"))
         .when(returned, -F.col("money_out"))
         .otherwise(F.lit(0))
@@ -63,14 +75,18 @@ def closing_detail(entries: DataFrame, tickets: DataFrame) -> DataFrame:
     )
 
 
-def ledger_closing_detail_frame(spark: SparkSession, tables: str | None, dt: str) -> DataFrame:
-    """Closing detail of the ledger snapshot at ``dt``, with ``return_id`` kept for the measures."""
+def ledger_closing_detail_frame(spark: SparkSession, tables: str | None, dt: str, period: tuple[str, str] | None = None) -> DataFrame:
+    """Closing detail of the ledger snapshot at ``dt``, with ``return_id`` kept for the measures.
+
+    With ``period``, entries that can count in it are the only ones kept.
+    """
     ledger = snapshot_scan(spark, tables, "settlement_ledger", dt).select(
         "id", "id_code", "from_user_id", "abm_level", "team_ratio_type", "money_out", "status",
         "return_id", "created_at", "updated_at", "cancel_order_time",
     )
     tickets = snapshot_scan(spark, tables, "return_tickets", dt).select("id", "create_time")
-    return closing_detail(settled_entries(ledger), tickets)
+    entries = settled_entries(ledger, *period) if period else settled_entries(ledger)
+    return closing_detail(entries, tickets)
 
 
 def ledger_closing_detail(spark: SparkSession, tables: str, dt: str = DEFAULT_BATCH_DATE) -> DataFrame:
@@ -122,12 +138,13 @@ def seller_measures(detail: DataFrame, start: str, end: str, keys: list[str]) ->
 def seller_sales_by_ratio_type(spark: SparkSession, tables: str, dt: str = DEFAULT_BATCH_DATE) -> DataFrame:
     """The six measures per seller and team ratio type, before netting."""
     start, end = period_of(dt)
-    return seller_measures(ledger_closing_detail_frame(spark, tables, dt), start, end, ["id_code", "team_ratio_type"])
+    detail = ledger_closing_detail_frame(spark, tables, dt, (start, end))
+    return seller_measures(detail, start, end, ["id_code", "team_ratio_type"])
 
 
 def seller_net_sales_frame(spark: SparkSession, tables: str | None, dt: str) -> DataFrame:
     start, end = period_of(dt)
-    m = seller_measures(ledger_closing_detail_frame(spark, tables, dt), start, end, ["id_code"])
+    m = seller_measures(ledger_closing_detail_frame(spark, tables, dt, (start, end)), start, end, ["id_code"])
     return m.withColumn("net", _net())
 
 
