@@ -1,0 +1 @@
+"""Column transforms and the byte layouts of encoded member sets."""

@@ -1,0 +1 @@
+"""Set tables, label indexes, ranking, join helpers and bounded summaries."""

@@ -1,0 +1 @@
+"""Table, database and warehouse readers and writers."""

@@ -1,0 +1 @@
+"""Jobs kept current with Structured Streaming, restartable from their checkpoints."""
