@@ -314,6 +314,15 @@ def recommendation_tier_counts(spark: SparkSession, tables: str, dt: str = DEFAU
     )
 
 
+def recommendation_backfill_counts(spark: SparkSession, tables: str, start: str = "2025-06-29", end: str = DEFAULT_BATCH_DATE) -> DataFrame:
+    """Rows, members and items per batch date and tier over a backfill range: the run summary of a backfill."""
+    return ranked_recommendations(spark, tables, start, end).groupBy("dt", "priority").agg(
+        F.count(F.lit(1)).cast("long").alias("recommendations"),
+        F.countDistinct("id_code").alias("members"),
+        F.countDistinct("spu_id").alias("items"),
+    )
+
+
 def item_recommendation_reach(spark: SparkSession, tables: str, dt: str = DEFAULT_BATCH_DATE) -> DataFrame:
     """Per item and tier: members reached, first-rank count and total score."""
     return recommend_items(spark, tables, dt).groupBy("spu_id", "priority").agg(
@@ -463,6 +472,11 @@ SELECT priority, count(*) AS recommendations, count(DISTINCT id_code) AS members
 FROM ({RECOMMEND_ITEMS_SQL}) r GROUP BY priority
 """
 
+RECOMMENDATION_BACKFILL_COUNTS_SQL = f"""
+SELECT dt, priority, count(*) AS recommendations, count(DISTINCT id_code) AS members, count(DISTINCT spu_id) AS items
+FROM ({RECOMMEND_ITEMS_SQL}) r GROUP BY dt, priority
+"""
+
 ITEM_RECOMMENDATION_REACH_SQL = f"""
 SELECT spu_id, priority, count(DISTINCT id_code) AS members, count(*) FILTER (WHERE rank_no = 1) AS top_ranked, sum(score) AS total_score
 FROM ({RECOMMEND_ITEMS_SQL}) r GROUP BY spu_id, priority

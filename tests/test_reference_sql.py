@@ -40,6 +40,7 @@ PAIRS = [
     (recommend.recommend_items, recommend.RECOMMEND_ITEMS_SQL),
     (recommend.recommendation_tier_counts, recommend.RECOMMENDATION_TIER_COUNTS_SQL),
     (recommend.item_recommendation_reach, recommend.ITEM_RECOMMENDATION_REACH_SQL),
+    (recommend.recommendation_backfill_counts, recommend.RECOMMENDATION_BACKFILL_COUNTS_SQL),
     (sql_functions.bitmap_sql, sql_functions.BITMAP_SQL_SQL),
     (dictionary.sync_value_dictionary, dictionary.SYNC_VALUE_DICTIONARY_SQL),
     (dictionary.dictionary_new_value_counts, dictionary.DICTIONARY_NEW_VALUE_COUNTS_SQL),
