@@ -36,7 +36,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortkit.operators.sets import BITS, WORD
+from cohortkit.operators.joins import broadcast_if_small
+from cohortkit.operators.sets import BITS, WORD, bitmap_andnot
 
 # Task code of this module is shipped to Python workers by value, so executors
 # need no installed copy of the package.
@@ -210,9 +211,6 @@ def encode_complements(key_table: DataFrame, sets: DataFrame, universe: DataFram
     and the touched (key, container) pairs are removed with an anti join, so
     the only wide shuffle is the final assembly, whose size is the output's.
     """
-    from cohortkit.operators.joins import broadcast_if_small
-    from cohortkit.operators.sets import bitmap_andnot
-
     keys = key_table.columns
     u = universe.select(WORD, BITS).withColumn("_hi", F.shiftright(F.col(WORD), 10))
     shared = render_containers(u.select(WORD, BITS).withColumn("_u", F.lit(1)), ["_u"]).drop("_u")
