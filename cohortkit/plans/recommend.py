@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.config import DEFAULT_BATCH_DATE
-from cohortkit.functions.columns import MEMBER_ID_OFFSET, digits, event_date, explode_delimited
+from cohortkit.functions.columns import MEMBER_ID_OFFSET, digits, event_date
 from cohortkit.operators.joins import broadcast_if_small
 from cohortkit.operators.windows import rank_within
 from cohortkit.sources.sinks import partition_overwrite
@@ -47,24 +47,38 @@ def _active() -> Column:
     return (F.col("spu_status") == 1) & (F.col("is_deleted") == "0")
 
 
+_ENTRY = "array<struct<set_kind:string,set_key:string>>"
+
+
+def _entries(kind: str, keys: Column) -> Column:
+    """``(kind, key)`` structs for every element of ``keys`` (NULL gives none)."""
+    return F.transform(
+        F.coalesce(keys, F.array().cast("array<string>")),
+        lambda k: F.struct(F.lit(kind).alias("set_kind"), k.alias("set_key")),
+    )
+
+
 def catalog_sets(snapshots: DataFrame, previous: DataFrame) -> DataFrame:
     """``(dt, set_kind, set_key, spu_id)``: category, brand, level, hot and normal item sets.
 
-    ``previous`` holds the snapshot taken the day before each batch date,
-    already keyed by that batch date.
+    Category, brand and level keys come out of one scan of each snapshot
+    (one ``explode`` over the item's keys of all three kinds). ``previous``
+    holds the snapshot taken the day before each batch date, already keyed by
+    that batch date.
     """
-    category = snapshots.select("dt", F.lit("category").alias("set_kind"), explode_delimited("cate_name_list").alias("set_key"), "spu_id")
-    brand = snapshots.where(_active() & F.col("brand_id").isNotNull()).select(
-        "dt", F.lit("brand").alias("set_kind"), digits("brand_id").alias("set_key"), "spu_id"
-    )
-    level = snapshots.where(_active() & (F.col("is_allow_buy") == 1)).select(
-        "dt", F.lit("level").alias("set_kind"), explode_delimited("support_buy_user_levels").alias("set_key"), "spu_id"
+    none = F.array().cast(_ENTRY)
+    active = _active()
+    keys = F.concat(
+        _entries("category", F.split(F.col("cate_name_list"), ",", -1)),
+        F.when(active & F.col("brand_id").isNotNull(), _entries("brand", F.array(digits("brand_id")))).otherwise(none),
+        F.when(active & (F.col("is_allow_buy") == 1), _entries("level", F.split(F.col("support_buy_user_levels"), ",", -1))).otherwise(none),
     )
+    current = snapshots.select("dt", "spu_id", F.explode(keys).alias("e")).select("dt", "e.set_kind", "e.set_key", "spu_id")
     hot_normal = previous.where(_active() & F.col("is_hot_goods").isin(0, 1)).select(
         "dt", F.when(F.col("is_hot_goods") == 1, F.lit("hot")).otherwise(F.lit("normal")).alias("set_kind"),
         F.lit("").alias("set_key"), "spu_id",
     )
-    return category.unionByName(brand).unionByName(level).unionByName(hot_normal).distinct()
+    return current.unionByName(hot_normal).distinct()
 
 
 def _snapshots(spark: SparkSession, tables: str | None, start: str, end: str) -> tuple[DataFrame, DataFrame]:
