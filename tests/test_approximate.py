@@ -57,3 +57,33 @@ def test_lookalikes_are_profiled_non_members(spark, sf001):
     assert rows
     for r in rows:
         assert (r.seed_group_id, r.id_code) not in seeds and r.id_code in profiled
+
+
+def test_minhash_jaccard_on_large_sets(spark):
+    from pyspark.sql import functions as F
+
+    from cohortkit.plans.audiences import jaccard_from_sketches, minhash_sketch
+
+    # Made-up audiences: a = [0, 60000), b = [45000, 105000), c = [100000, 300000).
+    ids = spark.range(0, 300000)
+    members = (
+        ids.where(F.col("id") < 60000).select(F.lit("a").alias("g"), F.col("id").alias("id_code"))
+        .unionByName(ids.where(F.col("id").between(45000, 104999)).select(F.lit("b").alias("g"), F.col("id").alias("id_code")))
+        .unionByName(ids.where(F.col("id") >= 100000).select(F.lit("c").alias("g"), F.col("id").alias("id_code")))
+    )
+    got = {(r.group_a, r.group_b): r.jaccard for r in jaccard_from_sketches(minhash_sketch(members, "g"), "g").collect()}
+    exact = {("a", "b"): 15000 / 105000, ("b", "c"): 5000 / 255000}
+    assert abs(got[("a", "b")] - exact[("a", "b")]) <= 0.2 * exact[("a", "b")]
+    assert got.get(("b", "c"), 0) <= exact[("b", "c")] + 0.05
+    assert ("a", "c") not in got
+
+
+def test_grouping_sets_index_matches_unpivot_on_profile(spark, sf001):
+    from cohortkit.operators.labels import label_index_by_dims, label_index_by_grouping_sets
+    from cohortkit.plans.label_index import PROFILE_LABELS
+    from cohortkit.sources.tables import snapshot_scan
+
+    profile = snapshot_scan(spark, sf001, "member_profile", D)
+    a = label_index_by_dims(profile, "id_code", [], PROFILE_LABELS)
+    b = label_index_by_grouping_sets(profile, "id_code", [], PROFILE_LABELS)
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.select(*a.columns).collect()))
