@@ -85,3 +85,31 @@ def test_dt_filter_reaches_the_scan(spark, sf001):
     plan = L.publish_label_index(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     scan = [line for line in plan.split("\n") if "PushedFilters" in line or "Scan parquet" in line]
     assert any("EqualTo(dt,2025-06-30)" in line for line in scan)
+
+
+GRAIN_DIMS = {
+    "publish_label_index_category": (["cate_name"], ["preference"]),
+    "publish_label_index_brand": (["CAST(brand_id AS VARCHAR)"], ["brand"]),
+    "publish_label_index_cycle": (["cycle"], ["period"]),
+    "publish_label_index_brand_cycle": (["CAST(brand_id AS VARCHAR)", "cycle"], ["brand", "period"]),
+}
+
+
+@pytest.mark.parametrize("query", sorted(GRAIN_DIMS))
+def test_dimension_grains_decode_to_duckdb_members(spark, odd, query):
+    dims, names = GRAIN_DIMS[query]
+    d = ", ".join(f"{e} AS d{i}" for i, e in enumerate(dims))
+    keep = " AND ".join(f"{e} IS NOT NULL" for e in dims)
+    sql = f"""
+    WITH p AS (SELECT {d}, id_code, order_cnt_band, spend_band, CAST(is_repurchase AS VARCHAR) AS is_repurchase
+               FROM member_product_profile WHERE dt = '2025-06-30' AND {keep})
+    SELECT * FROM (
+        SELECT {", ".join(f"d{i}" for i in range(len(dims)))}, 'order_cnt_band' AS n, order_cnt_band AS v, list(DISTINCT id_code ORDER BY id_code) FROM p WHERE order_cnt_band IS NOT NULL GROUP BY ALL
+        UNION ALL SELECT {", ".join(f"d{i}" for i in range(len(dims)))}, 'spend_band', spend_band, list(DISTINCT id_code ORDER BY id_code) FROM p WHERE spend_band IS NOT NULL GROUP BY ALL
+        UNION ALL SELECT {", ".join(f"d{i}" for i in range(len(dims)))}, 'is_repurchase', is_repurchase, list(DISTINCT id_code ORDER BY id_code) FROM p WHERE is_repurchase IS NOT NULL GROUP BY ALL
+    )
+    """
+    want = {tuple(r[:-1]): list(r[-1]) for r in duckdb_rows(odd, sql)}
+    rows = getattr(L, query)(spark, odd).collect()
+    got = {tuple(r[c] for c in names) + (r.label_name, r.label_value): members_b64(r.id_codes) for r in rows}
+    assert got == want
