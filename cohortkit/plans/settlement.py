@@ -239,10 +239,10 @@ def approx_top_sellers(spark: SparkSession, tables: str, dt: str = DEFAULT_BATCH
     """Sellers holding at least about ``share`` of the ledger rows, counted in one pass with ``k`` counters per task.
 
     Estimates are low by at most ``rows / k``; a seller is reported when its
-    estimate reaches ``share - 1/(2k)`` of the rows, so every seller at or above
-    ``share`` is found and none far below it is.
+    estimate reaches ``share - 1/k`` of the rows, so every seller at or above
+    ``share`` is found, and a seller below ``share - 1/k`` never is.
     """
     rows = snapshot_scan(spark, tables, "settlement_ledger", dt).select("id_code")
     hh = heavy_hitters(rows, "id_code", k)
-    threshold = F.col("rows") * F.lit(share - 0.5 / k)
+    threshold = F.col("rows") * F.lit(share - 1.0 / k)
     return hh.where(F.col("estimate") >= threshold).select(F.col("key").alias("id_code"), F.col("estimate").cast("long").alias("entries"))
