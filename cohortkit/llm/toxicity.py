@@ -107,7 +107,7 @@ def fit(counts: np.ndarray, labels: np.ndarray) -> tuple[float, float, float]:
     """Logistic regression by Newton's method with a light pull towards the prior."""
     x = np.c_[np.ones(len(counts)), np.log1p(counts)]
     prior, pull = np.array([PRIOR, 0, 0]), np.diag([1.0, 0.5, 0.5])
-    weights = prior
+    weights = np.zeros(3)
     for _ in range(30):
         p = 1 / (1 + np.exp(-x @ weights))
         slope = x.T @ (labels - p) - pull @ (weights - prior)
