@@ -16,7 +16,11 @@ from pyspark.sql import functions as F
 
 from cohortkit.llm.common import documents, join_groups, may_contain, saved, shared_folder
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on disk, without preallocated files: there may be many small stores.
+STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def normalised(text: Column) -> Column:
@@ -43,7 +47,9 @@ def update_groups(spark: SparkSession, feed: str, folder: str) -> DataFrame:
     the state of all earlier ones.
     """
     session = spark.newSession()
-    session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    partitions = "spark.sql.shuffle.partitions"
+    for name, value in {**STATE, partitions: spark.conf.get(partitions)}.items():
+        session.conf.set(name, value)
     arrivals = session.readStream.schema(session.read.parquet(feed).schema).parquet(feed)
 
     def write(changed: DataFrame, batch: int) -> None:
