@@ -67,7 +67,7 @@ def may_contain(keys: DataFrame, key: str, value: Column, bits: int = 1 << 22) -
     return F.getbit(word, F.pmod(here, F.lit(64)).cast("int")) == 1
 
 
-def join_groups(rows: DataFrame, groups: DataFrame, key: str, copies: str = "copies", shares: int = 1000) -> DataFrame:
+def join_groups(rows: DataFrame, groups: DataFrame, key: str | list[str], copies: str = "copies", shares: int = 1000) -> DataFrame:
     """``rows`` left-joined with ``groups``, which has one row for each ``key`` and says how many rows share it.
 
     At most ``shares`` keys hold more than that share of all rows, so their

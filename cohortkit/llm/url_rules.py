@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortkit.llm.common import join_groups
 from cohortkit.sources.tables import read_table
 
 EDITION_RULES = [
@@ -75,20 +76,20 @@ def judge_urls(pages: DataFrame, rules: DataFrame, key: str = "page_id", default
     urls = pages.select(F.col(key).alias("page"), host.alias("host"), path.alias("path")).withColumn(
         "directory", F.concat_ws("", F.slice(path_prefixes(F.col("path"), depth), -1, 1))
     )
-    places = urls.select("host", "directory").distinct()
+    places = urls.groupBy("host", "directory").agg(F.count(F.lit(1)).alias("copies"))
     expressions = places.select(
-        "host", "directory", F.explode(host_suffixes(F.col("host"))).alias("suffix")
-    ).select("host", "directory", "suffix", F.explode(path_prefixes(F.col("directory"), depth)).alias("prefix"))
+        "host", "directory", "copies", F.explode(host_suffixes(F.col("host"))).alias("suffix")
+    ).select("host", "directory", "copies", "suffix", F.explode(path_prefixes(F.col("directory"), depth)).alias("prefix"))
     expressions = expressions.withColumn("full", F.sha2(F.concat("suffix", "prefix"), 256)).withColumn(
         "short", F.substring("full", 1, 8)
     )
     decided = (
         expressions.join(rules, "short")
         .where(F.col("full") == F.col("digest"))
-        .groupBy("host", "directory")
+        .groupBy("host", "directory", "copies")
         .agg(F.max(F.struct(F.length("rule").alias("length"), "rule", "rule_verdict")).alias("best"))
     )
-    return urls.join(decided, ["host", "directory"], "left").select(
+    return join_groups(urls, decided, ["host", "directory"]).select(
         F.col("page").alias(key),
         "host",
         "path",
