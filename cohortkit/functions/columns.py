@@ -40,9 +40,9 @@ def explode_delimited(col: str | Column, sep: str = ",") -> Column:
 
 
 def event_date(col: str | Column) -> Column:
-    """Date part of a ``yyyy-MM-dd HH:mm:ss`` string (or timestamp); unparsable text gives NULL."""
+    """Date part of a ``yyyy-MM-dd HH:mm:ss`` string (or timestamp), fractions ignored; unparsable text gives NULL."""
     c = _c(col)
-    return F.to_date(F.try_to_timestamp(c.cast("string"), F.lit("yyyy-MM-dd HH:mm:ss")))
+    return F.to_date(F.try_to_timestamp(F.substring_index(c.cast("string"), ".", 1), F.lit("yyyy-MM-dd HH:mm:ss")))
 
 
 def age_days(date_col: str | Column, as_of: str) -> Column:
@@ -102,8 +102,8 @@ def batch_date_columns(df, as_of: str, hour: str, time_col: str = "created_at"):
 
 
 def key_score_strings(key: str | Column, score: str | Column) -> Column:
-    """``"key:score"`` text of a preference, the form other systems exchange preference lists in."""
-    return F.concat_ws(":", _c(key).cast("string"), _c(score).cast("string"))
+    """``"key:score"`` text of a preference, the form other systems exchange preference lists in; no score gives ``"key:"``."""
+    return F.concat(_c(key).cast("string"), F.lit(":"), F.coalesce(_c(score).cast("string"), F.lit("")))
 
 
 def parse_key_score(text: str | Column) -> Column:

@@ -36,7 +36,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortkit.operators.joins import broadcast_if_small
 from cohortkit.operators.sets import BITS, WORD, bitmap_andnot
 
 # Task code of this module is shipped to Python workers by value, so executors
@@ -217,8 +216,8 @@ def encode_complements(key_table: DataFrame, sets: DataFrame, universe: DataFram
     touched = sets.select(*keys, F.shiftright(F.col(WORD), 10).alias("_hi")).distinct()
     inside = touched.join(u, "_hi").select(*keys, WORD, BITS)
     rerendered = render_containers(bitmap_andnot(inside, sets.select(*keys, WORD, BITS), keys), keys)
-    spread = shared.crossJoin(broadcast_if_small(key_table))
-    t = broadcast_if_small(touched)
+    spread = shared.crossJoin(key_table)
+    t = touched
     cond = [spread[c].eqNullSafe(t[c]) for c in [*keys, "_hi"]]
     untouched = spread.join(t, cond, "left_anti").select(*keys, "_hi", "_card", "_chex", "_small")
     encoded = assemble_sets(rerendered.unionByName(untouched), keys)

@@ -1,24 +1,10 @@
-"""Join helpers: broadcasting only a side whose size has been checked."""
+"""Enriching rows from a dimension table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a lookup side may have to be broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` with a broadcast hint when it holds at most ``max_rows`` rows, else unchanged.
-
-    The count runs one small job on the lookup side (a catalogue-sized table).
-    Above the limit the join stays a shuffle join, where adaptive execution
-    can still split skewed keys.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def dimension_left_join(df: DataFrame, dim: DataFrame, keys: list[str], dt: str | None = None) -> DataFrame:
     """Enriches ``df`` from one snapshot of ``dim``; the snapshot test sits on the dimension side, so
     rows without a match stay (as with the test in the join condition)."""

@@ -17,7 +17,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.operators.joins import broadcast_if_small
 
 WORD = "word"
 BITS = "bits"
@@ -113,20 +112,6 @@ def bitmap_andnot(a: DataFrame, b: DataFrame, on: Sequence[str]) -> DataFrame:
     )
 
 
-def bitmap_complement(keys: DataFrame, sets: DataFrame, universe: DataFrame) -> DataFrame:
-    """For every key row, the universe minus that key's set (the whole universe if it has none).
-
-    ``universe`` is a keyless set table (``word``, ``bits``). Each key's
-    complement is materialised word by word, so the row count is the size of
-    the encoded output itself: keys times universe words.
-    """
-    key_cols = keys.columns
-    # The universe words stay partitioned; the key table (a catalogue) is
-    # broadcast to them once its size is checked.
-    spread = universe.select(WORD, BITS).crossJoin(broadcast_if_small(keys)).select(*key_cols, WORD, BITS)
-    return bitmap_andnot(spread, sets.select(*key_cols, WORD, BITS), key_cols)
-
-
 def bitmap_explode(sets: DataFrame, id_col: str = "id_code") -> DataFrame:
     """One row per member of every set, keys kept."""
     keep = [c for c in sets.columns if c not in (WORD, BITS)]

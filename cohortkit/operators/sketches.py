@@ -62,6 +62,8 @@ def heavy_hitters(df: DataFrame, column: str, k: int = 2000) -> DataFrame:
     schema = T.StructType([T.StructField("key", T.LongType()), T.StructField("count", T.LongType()), T.StructField("rows", T.LongType())])
     partial = df.select(F.col(column).cast("long").alias(column)).mapInArrow(_summarise(k, column), schema)
     merged = partial.groupBy("key").agg(F.sum("count").alias("estimate"), F.sum("rows").alias("_rows"))
-    total = merged.agg(F.sum("_rows").alias("rows"))
+    total = merged.agg(F.sum(F.when(F.col("estimate") >= 0, F.col("_rows"))).alias("rows"))
     # total is one row (the table's row count, carried by the NULL-key rows), attached to every key.
-    return merged.where(F.col("key").isNotNull() & (F.col("estimate") > 0)).drop("_rows").crossJoin(F.broadcast(total))
+    # One condition over all columns keeps both uses of the summary alike, so it is made once.
+    counted = F.when(F.isnotnull("key") & (F.col("_rows") >= 0), F.col("estimate")).otherwise(0) > 0
+    return merged.where(counted).drop("_rows").crossJoin(F.broadcast(total))

@@ -7,25 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest top-n key list that is broadcast back to the rows; above it the flag
-# is joined back with a shuffle.
-BROADCAST_TOP_LIMIT = 1_000_000
-
-
 def top_n_flag(df: DataFrame, id_col: str, measure: str, n: int, flag: str = "flag") -> DataFrame:
     """Adds ``flag`` = 1 for the ``n`` rows with the largest ``measure`` (ties by ``id_col`` ascending), else 0.
 
     The first ``n`` keys come from a per-partition top-n merged once
     (``TakeOrderedAndProject``), not from a single-partition window; they are
-    joined back by key, broadcast when ``n`` is small enough.
+    joined back by key.
     """
     top = (
         df.orderBy(F.col(measure).desc_nulls_last(), F.col(id_col).asc())
         .limit(n)
         .select(F.col(id_col), F.lit(1).alias("_top"))
     )
-    if n <= BROADCAST_TOP_LIMIT:
-        top = F.broadcast(top)
     return df.join(top, id_col, "left").withColumn(flag, F.coalesce(F.col("_top"), F.lit(0))).drop("_top")
 
 

@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cohortkit.functions.setcodec import base64_text, decode_to_sets, encode_sets, transcode_to_serving
 from cohortkit.operators.sets import bitmap_explode, bitmap_merge
@@ -37,8 +36,8 @@ def import_base64_sets(df: DataFrame, keys: Sequence[str], column: str, id_col:
 
 
 def transcode_bitmap_table(df: DataFrame, column: str, out: str = "serving_base64") -> DataFrame:
-    """Replaces Base64 portable Roaring text in ``column`` by Base64 serving-layout text in ``out``."""
-    return transcode_to_serving(df.where(F.col(column).isNotNull()), column, out)
+    """Replaces Base64 portable Roaring text in ``column`` by Base64 serving-layout text in ``out``; NULL stays NULL."""
+    return transcode_to_serving(df, column, out)
 
 
 def import_bitmap_table(df: DataFrame, keys: Sequence[str], column: str, layout: str = "serving", is_base64: bool = False) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.config import DEFAULT_BATCH_DATE
 from cohortkit.functions.columns import event_date
-from cohortkit.sources.tables import snapshot_scan
+from cohortkit.sources.tables import shift_date, snapshot_scan
 
 
 def _month_end(d: _dt.date) -> _dt.date:
@@ -58,6 +58,8 @@ def period_comparison(spark: SparkSession, tables: str, dt: str = DEFAULT_BATCH_
     ledger = (
         snapshot_scan(spark, tables, "settlement_ledger", dt)
         .where(F.col("abm_level") == 5)
+        # Times are text that sorts like dates, so this range reaches the scan.
+        .where((F.col("created_at") >= lo) & (F.col("created_at") < shift_date(hi, 1)))
         .select("id", "id_code", "money_out", event_date("created_at").alias("d"))
         .where(F.col("d").between(F.lit(lo).cast("date"), F.lit(hi).cast("date")))
         .where(in_any)

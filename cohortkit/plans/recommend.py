@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from cohortkit.config import DEFAULT_BATCH_DATE
 from cohortkit.functions.columns import MEMBER_ID_OFFSET, digits, event_date
-from cohortkit.operators.joins import broadcast_if_small
 from cohortkit.operators.windows import rank_within
 from cohortkit.sources.sinks import partition_overwrite
 from cohortkit.sources.tables import read_table, shift_date
@@ -225,9 +224,7 @@ def tier_rows(prefs: DataFrame, catalog: DataFrame, behavior: DataFrame, levels:
     member_levels = members.join(levels, ["dt", "id_code"])
     level_items = catalog.where(F.col("set_kind") == "level").select("dt", F.col("set_key").alias("level"), "spu_id")
     # Catalogue-sized: the category and brand items each member level may buy.
-    eligible = broadcast_if_small(
-        catalog.where(F.col("set_kind").isin("category", "brand")).join(level_items, ["dt", "spu_id"])
-    )
+    eligible = catalog.where(F.col("set_kind").isin("category", "brand")).join(level_items, ["dt", "spu_id"])
     pref_items = (
         preference_keys(prefs).where(F.col("set_key").isNotNull())
         .join(member_levels, ["dt", "id_code"])

@@ -17,7 +17,7 @@ from cohortkit.config import DEFAULT_BATCH_DATE
 from cohortkit.functions.columns import MEMBER_ID_OFFSET, event_date
 from cohortkit.operators.sketches import heavy_hitters
 from cohortkit.sources.sinks import partition_overwrite
-from cohortkit.sources.tables import shift_date, snapshot_scan
+from cohortkit.sources.tables import read_table, shift_date, snapshot_scan
 
 SETTLED_LEVEL = 5
 CANCELLED_STATUS = 2
@@ -59,7 +59,9 @@ def closing_detail(entries: DataFrame, tickets: DataFrame) -> DataFrame:
     returned = F.coalesce(F.col("return_id") > 0, F.lit(False))
     cancelled = F.coalesce(F.col("status") == CANCELLED_STATUS, F.lit(False))
     closed = returned | cancelled
-    joined = entries.join(t, F.col("return_id") - F.lit(TICKET_ID_OFFSET) == F.col("_ticket_id"), "left")
+    # Most entries were never returned; each gets a negative key of its own, so they spread over all tasks.
+    ticket = F.when(returned, F.col("return_id") - F.lit(TICKET_ID_OFFSET)).otherwise(-1 - F.abs(F.hash("id").cast("long")))
+    joined = entries.withColumn("_ticket", ticket).join(t.where("_ticket_id >= 0"), F.col("_ticket") == F.col("_ticket_id"), "left")
     return joined.select(
         "id", "id_code", "team_ratio_type",
         F.coalesce(F.col("from_user_id") + F.lit(MEMBER_ID_OFFSET) == F.col("id_code"), F.lit(False)).alias("own"),
@@ -246,3 +248,24 @@ def approx_top_sellers(spark: SparkSession, tables: str, dt: str = DEFAULT_BATCH
     hh = heavy_hitters(rows, "id_code", k)
     threshold = F.col("rows") * F.lit(share - 1.0 / k)
     return hh.where(F.col("estimate") >= threshold).select(F.col("key").alias("id_code"), F.col("estimate").cast("long").alias("entries"))
+
+
+def seller_net_sales_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Per seller, the net of every saved batch side by side; NULL where a batch has no row for the seller."""
+    saved = read_table(spark, tables, "seller_net_batches").groupBy("id_code", "dt", "hour").agg(F.max("net").alias("net"))
+    batch = F.struct("dt", F.col("hour").cast("int").alias("hour"))
+    # One short list for the whole table: as many elements as there were runs.
+    batches = saved.select(batch.alias("batch")).distinct().agg(F.array_sort(F.collect_list("batch")).alias("batches"))
+    nets = saved.groupBy("id_code").agg(F.map_from_entries(F.collect_list(F.struct(batch, "net"))).alias("by_batch"))
+    listed = F.transform("batches", lambda b: F.struct(b["dt"].alias("dt"), b["hour"].alias("hour"), F.try_element_at("by_batch", b).alias("net")))
+    return nets.crossJoin(F.broadcast(batches)).select("id_code", listed.alias("nets"))
+
+
+SELLER_NET_SALES_HISTORY_SQL = """
+WITH batches AS (SELECT DISTINCT dt, hour FROM seller_net_batches),
+sellers AS (SELECT DISTINCT id_code FROM seller_net_batches)
+SELECT s.id_code, list({'dt': b.dt, 'hour': b.hour, 'net': n.net} ORDER BY b.dt, b.hour) AS nets
+FROM sellers s CROSS JOIN batches b
+LEFT JOIN (SELECT DISTINCT * FROM seller_net_batches) n ON n.id_code = s.id_code AND n.dt = b.dt AND n.hour = b.hour
+GROUP BY s.id_code
+"""

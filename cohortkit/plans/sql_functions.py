@@ -15,8 +15,6 @@ expression.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.config import DEFAULT_BATCH_DATE
@@ -34,23 +32,17 @@ def register_set_functions(spark: SparkSession) -> None:
         spark.sql(stmt)
 
 
-def register_tables(spark: SparkSession, tables: str, names: Iterable[str]) -> None:
-    """Registers each table of folder ``tables`` as a temporary view under its own name."""
-    for name in names:
-        read_table(spark, tables, name).createOrReplaceTempView(name)
-
-
 def coupon_reach_by_level_sql(dt: str) -> str:
     """SQL text: per member level, profiled members, members holding a live coupon, and both, from exact sets."""
     return f"""
 WITH holders AS (
     SELECT member_word(id_code) AS word, bit_or(member_bit(id_code)) AS bits
-    FROM coupon_holdings WHERE dt = '{dt}' AND is_delete = 0 AND id_code IS NOT NULL
+    FROM {{coupon_holdings}} WHERE dt = '{dt}' AND is_delete = 0 AND id_code IS NOT NULL
     GROUP BY member_word(id_code)
 ),
 levels AS (
     SELECT user_level, member_word(id_code) AS word, bit_or(member_bit(id_code)) AS bits
-    FROM member_profile WHERE dt = '{dt}' AND user_level IS NOT NULL
+    FROM {{member_profile}} WHERE dt = '{dt}' AND user_level IS NOT NULL
     GROUP BY user_level, member_word(id_code)
 )
 SELECT l.user_level,
@@ -65,8 +57,8 @@ GROUP BY l.user_level
 def bitmap_sql(spark: SparkSession, tables: str, dt: str = DEFAULT_BATCH_DATE) -> DataFrame:
     """Runs set-building SQL text over the coupon and profile tables: coupon reach per member level."""
     register_set_functions(spark)
-    register_tables(spark, tables, ["coupon_holdings", "member_profile"])
-    return spark.sql(coupon_reach_by_level_sql(dt))
+    inputs = {name: read_table(spark, tables, name) for name in ("coupon_holdings", "member_profile")}
+    return spark.sql(coupon_reach_by_level_sql(dt), **inputs)
 
 
 BITMAP_SQL_SQL = """

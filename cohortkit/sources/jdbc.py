@@ -50,8 +50,8 @@ def range_scan_queries(table: str, key: str) -> tuple[str, str]:
     The key is cast to BIGINT inside the database, so keys stored as digit
     strings split numerically rather than as text.
     """
-    bounds = f"(SELECT MIN(CAST({key} AS BIGINT)) AS lower, MAX(CAST({key} AS BIGINT)) AS upper FROM {table} b_src) b"
-    keyed = f"(SELECT t.*, CAST(t.{key} AS BIGINT) AS {RANGE_KEY} FROM {table} t) r"
+    bounds = f"(SELECT MIN(CAST({key} AS BIGINT)) AS lower, MAX(CAST({key} AS BIGINT)) AS upper FROM {table}) b"
+    keyed = f"(SELECT *, CAST({key} AS BIGINT) AS {RANGE_KEY} FROM {table}) r"
     return bounds, keyed
 
 
@@ -100,4 +100,6 @@ def jdbc_append(
     """Appends ``df`` to ``table`` in batches of ``batch_size`` rows over at most ``writers`` connections."""
     opts = target.options(dbtable=table, batchsize=batch_size, isolationLevel="NONE",
                           numPartitions=writers, createTableColumnTypes=create_column_types)
+    if writers:
+        df = df.repartition(writers)  # else the plan before the write also runs in so few tasks
     df.write.format("jdbc").options(**opts).mode("append").save()

@@ -17,6 +17,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+def is_table(target: str) -> bool:
+    """Whether ``target`` names a catalog table rather than a folder."""
+    return "/" not in target
+
+
+def write_table(df: DataFrame, table: str, by: Sequence[str], replace_whole: Mapping[str, str] | None = None) -> None:
+    """Writes ``df`` to a catalog table partitioned by ``by``, replacing only the partitions that it has.
+
+    The table is made when it is missing. ``replace_whole`` works as in
+    :func:`partition_overwrite`.
+    """
+    spark = df.sparkSession
+    if not spark.catalog.tableExists(table):
+        df.write.format("parquet").partitionBy(*by).saveAsTable(table)
+        return
+    if replace_whole:
+        spec = ", ".join(f"{k} = '{v}'" for k, v in replace_whole.items())
+        for row in spark.sql(f"SHOW PARTITIONS {table} PARTITION ({spec})").collect():
+            old = ", ".join("{} = '{}'".format(*part.split("=", 1)) for part in row.partition.split("/"))
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({old})")
+    columns = spark.table(table).columns
+    # Inserting into a table ignores the writer's own option, so the session's is set for the moment.
+    mode = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(mode)
+    spark.conf.set(mode, "dynamic")
+    try:
+        df.select(columns).write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(mode, before)
+
+
 def partition_overwrite(
     df: DataFrame,
     path: str,
@@ -24,13 +55,16 @@ def partition_overwrite(
     replace_whole: Mapping[str, str] | None = None,
     fmt: str = "parquet",
 ) -> None:
-    """Writes ``df`` under ``path`` partitioned by ``by``, replacing only the written partitions.
+    """Writes ``df`` to ``path``, a folder or the name of a catalog table, partitioned by ``by``, replacing only the written partitions.
 
     ``replace_whole`` (for example ``{"dt": "2025-06-30"}``) names a leading
     static partition that is replaced in full: every sub-partition under it
     that this write does not produce disappears as well.
     """
     by = list(by)
+    if is_table(path):
+        write_table(df, path, by, replace_whole)
+        return
     if replace_whole:
         static = list(replace_whole)
         if by[: len(static)] != static:
@@ -52,7 +86,10 @@ def partition_overwrite(
 
 
 def table_overwrite(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Replaces the whole table at ``path``."""
+    """Replaces the whole table at ``path``, a folder or the name of a catalog table."""
+    if is_table(path):
+        df.write.mode("overwrite").format(fmt).saveAsTable(path)
+        return
     df.write.mode("overwrite").format(fmt).save(path)
 
 

@@ -144,13 +144,15 @@ def test_partition_overwrite_keeps_other_partitions(spark, tmp_path):
 
 
 def test_column_helpers(spark):
-    from cohortkit.functions.columns import batch_date_columns, key_score_strings, parse_key_score, version_stamp, version_stamp_col
+    from cohortkit.functions.columns import batch_date_columns, event_date, key_score_strings, parse_key_score, version_stamp, version_stamp_col
 
     assert version_stamp("20221222161939") == "2022-12-22-15"
     assert spark.range(1).select(version_stamp_col(F.lit("20221222161939"))).first()[0] == "2022-12-22-15"
     df = spark.createDataFrame([("a:b", 5), ("plain", None)], "k string, s long")
     back = df.select(parse_key_score(key_score_strings("k", "s")).alias("p")).collect()
-    assert [(r.p.key, r.p.score) for r in back] == [("a:b", 5), ("", None)]
+    assert [(r.p.key, r.p.score) for r in back] == [("a:b", 5), ("plain", None)]
+    exact = spark.sql("SELECT TIMESTAMP_NTZ '2025-06-01 10:00:00.25' AS t").select(event_date("t")).first()[0]
+    assert exact == dt.date(2025, 6, 1)
     row = batch_date_columns(spark.createDataFrame([("2025-06-01 10:00:00",)], "created_at string"), D, "7").first()
     assert (row.event_date, row.age_days, row.period_start, row.run_hour) == (dt.date(2025, 6, 1), 29, dt.date(2024, 7, 1), "2025-06-30-07")
 
@@ -248,3 +250,25 @@ def test_backfill_gives_each_date_its_own_recommendations(spark, tmp_path):
         by_day.setdefault(r.dt, set()).add((r.spu_id, r.priority, r.score, r.rank_no))
     want = {(r.spu_id, r.priority, r.score, r.rank_no) for r in recommend.recommend_items(spark, single).collect()}
     assert by_day == {"2025-06-29": want, D: want}
+
+
+def test_catalog_tables_replace_only_their_partitions(spark):
+    from cohortkit.sources.sinks import partition_overwrite, table_overwrite
+
+    name = "stored_tags_of_the_test"
+    rows = [(1, "2025-06-29", "a"), (2, "2025-06-30", "a"), (3, "2025-06-30", "b")]
+    schema = "v int, dt string, source string"
+    partition_overwrite(spark.createDataFrame(rows, schema), name, ["dt", "source"])
+    partition_overwrite(spark.createDataFrame([(4, "2025-06-30", "a")], schema), name, ["dt", "source"])
+    assert sorted(r.v for r in spark.table(name).collect()) == [1, 3, 4]
+    partition_overwrite(spark.createDataFrame([(5, "2025-06-30", "a")], schema), name, ["dt", "source"], {"dt": "2025-06-30"})
+    assert sorted(r.v for r in spark.table(name).collect()) == [1, 5]
+    table_overwrite(spark.createDataFrame([(6,)], "v int"), "whole_table_of_the_test")
+    assert [r.v for r in spark.table("whole_table_of_the_test").collect()] == [6]
+
+
+def test_transcoding_keeps_rows_without_a_set(spark):
+    from cohortkit.plans.interchange import transcode_bitmap_table
+
+    df = spark.createDataFrame([("a", None)], "k string, sets string")
+    assert [tuple(r) for r in transcode_bitmap_table(df, "sets").collect()] == [("a", None)]

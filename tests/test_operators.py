@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions import setcodec as C
 from cohortkit.functions.columns import account_id, lookback_filter, member_id, period_activity_filter
-from cohortkit.operators.joins import broadcast_if_small, dimension_left_join
+from cohortkit.operators.joins import dimension_left_join
 from cohortkit.operators.sets import bitmap_collect, bitmap_init
 from cohortkit.operators.windows import latest_per_key, ordered_preview
 from cohortkit.plans import audiences, label_index, recommend, tags
@@ -35,8 +35,6 @@ def test_init_keys_and_lookups(spark):
     left = spark.createDataFrame([(1,), (2,)], "k long")
     joined = [tuple(r) for r in dimension_left_join(left, facts, ["k"], "2025-06-30").collect()]
     assert sorted(joined, key=repr) == [(1, "a"), (2, None)]
-    assert "broadcast" in broadcast_if_small(facts)._jdf.queryExecution().analyzed().toString().lower()
-    assert broadcast_if_small(facts, 1) is facts
 
 
 def test_latest_and_preview(spark):

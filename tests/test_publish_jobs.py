@@ -2,6 +2,8 @@
 
 import pytest
 
+import duckdb
+
 from cohortkit.plans import dictionary, label_index, tags
 from cohortkit.sources import jdbc
 from cohortkit.sources.jdbc import JdbcTarget, range_scan_queries
@@ -26,7 +28,16 @@ def test_target_options_carry_batch_and_writers():
 
 def test_range_scan_casts_digit_keys():
     bounds, keyed = range_scan_queries("audience_store", "group_id")
-    assert "MIN(CAST(group_id AS BIGINT))" in bounds and "CAST(t.group_id AS BIGINT) AS range_key" in keyed
+    assert "MIN(CAST(group_id AS BIGINT))" in bounds and "CAST(group_id AS BIGINT) AS range_key" in keyed
+
+
+def test_range_queries_accept_a_subquery():
+    con = duckdb.connect()
+    con.execute("CREATE TABLE store AS SELECT '7' AS group_id UNION ALL SELECT '12'")
+    for table in ("store", "(SELECT * FROM store) s"):
+        bounds, keyed = range_scan_queries(table, "group_id")
+        assert con.execute(f"SELECT * FROM {bounds}").fetchall() == [(7, 12)]
+        assert sorted(con.execute(f"SELECT * FROM {keyed}").fetchall()) == [("12", 12), ("7", 7)]
 
 
 def test_publish_appends_rows_and_reports_nulls(spark, sf001, monkeypatch):

@@ -42,6 +42,7 @@ PAIRS = [
     (recommend.item_recommendation_reach, recommend.ITEM_RECOMMENDATION_REACH_SQL),
     (recommend.recommendation_backfill_counts, recommend.RECOMMENDATION_BACKFILL_COUNTS_SQL),
     (sql_functions.bitmap_sql, sql_functions.BITMAP_SQL_SQL),
+    (settlement.seller_net_sales_history, settlement.SELLER_NET_SALES_HISTORY_SQL),
     (dictionary.sync_value_dictionary, dictionary.SYNC_VALUE_DICTIONARY_SQL),
     (dictionary.dictionary_new_value_counts, dictionary.DICTIONARY_NEW_VALUE_COUNTS_SQL),
     (profile.rule_audience_members, profile.RULE_AUDIENCE_MEMBERS_SQL),

@@ -45,14 +45,6 @@ def test_null_keys_join_null_safely(spark):
     assert left == {None: {1}, "x": {2}}
 
 
-def test_complement_of_missing_set_is_whole_universe(spark):
-    keys = spark.createDataFrame([("p",), ("q",)], "k string")
-    sets = S.bitmap_collect(spark.createDataFrame([("p", 5)], "k string, id_code long"), ["k"], "id_code")
-    universe = S.bitmap_collect(spark.createDataFrame([(5,), (6,), (700,)], "id_code long"), [], "id_code")
-    got = _members(S.bitmap_explode(S.bitmap_complement(keys, sets, universe)).collect(), "k")
-    assert got == {"p": {6, 700}, "q": {5, 6, 700}}
-
-
 def test_label_sets_plan_has_no_python_and_partial_aggregation(spark, sf001):
     from cohortkit.plans.label_index import label_value_counts
 
