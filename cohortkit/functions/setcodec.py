@@ -25,9 +25,9 @@ per member.
 
 from __future__ import annotations
 
+import base64
 import sys
-
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +49,7 @@ SHORT_LIMIT = 32
 EMPTY_SERVING = b"\x00\x00"
 EMPTY_ROARING = b"\x3a\x30\x00\x00\x00\x00\x00\x00"
 MAX_WORD = 1 << 26  # ids must lie in [0, 2^32)
+ROWS_AT_ONCE = 1 << 16
 
 # --- hex helpers (SQL text), all little-endian ---------------------------------
 
@@ -259,99 +260,113 @@ def encode_sets_with_keys(sets: DataFrame, key_table: DataFrame) -> DataFrame:
 
 # --- NumPy codec for bytes written elsewhere ------------------------------------
 
+Words = tuple[np.ndarray, np.ndarray]  # word indices and their bits, as in a set table
+
 
 class SetDecodeError(ValueError):
     """Raised for bytes that are not a valid encoded set."""
 
 
-def _u16(buf: bytes, pos: int, count: int) -> np.ndarray:
-    end = pos + 2 * count
-    if end > len(buf):
+def _numbers(buf: memoryview, pos: int, count: int, dtype: str = "<u2") -> np.ndarray:
+    if pos + count * np.dtype(dtype).itemsize > len(buf):
         raise SetDecodeError("truncated set bytes")
-    return np.frombuffer(buf, dtype="<u2", count=count, offset=pos).astype(np.uint32)
+    return np.frombuffer(buf, dtype, count, pos)
 
 
-def decode_roaring(buf: bytes) -> np.ndarray:
-    """Sorted member ids (``uint32``) of a portable Roaring payload."""
-    if len(buf) < 4:
-        raise SetDecodeError("truncated set bytes")
-    cookie = int.from_bytes(buf[0:4], "little")
+def _ids_to_words(ids: np.ndarray) -> Words:
+    """Set-table rows of sorted ids."""
+    ids = ids.astype(np.int64)
+    words = ids >> 6
+    first = np.flatnonzero(np.r_[True, words[1:] != words[:-1]][: len(words)])
+    masks = np.left_shift(np.uint64(1), (ids & 63).astype(np.uint64))
+    return words[first], np.bitwise_or.reduceat(masks, first).view(np.int64) if len(ids) else ids
+
+
+def _words_to_ids(words: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    on = np.unpackbits(bits.astype("<i8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+    row, bit = np.nonzero(on)
+    return words[row] * 64 + bit
+
+
+def _roaring_header(buf: memoryview) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """High halves, sizes and run flags of a payload's containers, and where the first one starts."""
+    cookie = int(_numbers(buf, 0, 1, "<u4")[0])
     if cookie == COOKIE_NO_RUNS:
-        if len(buf) < 8:
-            raise SetDecodeError("truncated set bytes")
-        n = int.from_bytes(buf[4:8], "little")
-        pos, runs = 8, np.zeros(n, dtype=bool)
+        n, pos = int(_numbers(buf, 4, 1, "<u4")[0]), 8
+        if n > 65536:
+            raise SetDecodeError("too many containers")
+        runs = np.zeros(n, bool)
     elif cookie & 0xFFFF == COOKIE_RUNS:
         n = (cookie >> 16) + 1
-        nbytes = (n + 7) // 8
-        if len(buf) < 4 + nbytes:
-            raise SetDecodeError("truncated set bytes")
-        runs = np.unpackbits(np.frombuffer(buf, dtype=np.uint8, count=nbytes, offset=4), bitorder="little")[:n].astype(bool)
-        pos = 4 + nbytes
+        flags = _numbers(buf, 4, (n + 7) // 8, "u1")
+        runs, pos = np.unpackbits(flags, bitorder="little")[:n].astype(bool), 4 + len(flags)
     else:
         raise SetDecodeError(f"unknown set cookie {cookie}")
-    if n > 65536:
-        raise SetDecodeError("too many containers")
-    desc = _u16(buf, pos, 2 * n)
-    pos += 4 * n
-    highs, cards = desc[0::2], desc[1::2] + 1
-    if n and np.any(np.diff(highs.astype(np.int64)) <= 0):
+    described = _numbers(buf, pos, 2 * n).astype(np.int64)
+    highs, sizes = described[0::2], described[1::2] + 1
+    if np.any(np.diff(highs) <= 0):
         raise SetDecodeError("container keys not ascending")
-    if cookie == COOKIE_NO_RUNS or n >= 4:
-        pos += 4 * n
-    out = []
-    for i in range(n):
-        base = np.uint32(highs[i]) << np.uint32(16)
-        if runs[i]:
-            nruns = int(_u16(buf, pos, 1)[0])
-            pairs = _u16(buf, pos + 2, 2 * nruns)
-            pos += 2 + 4 * nruns
-            starts, lens = pairs[0::2], pairs[1::2] + 1
-            if np.any(starts.astype(np.int64) + lens > 65536):
-                raise SetDecodeError("run past container end")
-            lows = np.repeat(starts, lens) + (np.arange(int(lens.sum()), dtype=np.uint32) - np.repeat(np.cumsum(lens) - lens, lens))
-        elif cards[i] <= ARRAY_LIMIT:
-            lows = _u16(buf, pos, int(cards[i]))
-            pos += 2 * int(cards[i])
-        else:
-            if pos + 8192 > len(buf):
-                raise SetDecodeError("truncated set bytes")
-            bitsarr = np.unpackbits(np.frombuffer(buf, dtype=np.uint8, count=8192, offset=pos), bitorder="little")
-            lows = np.flatnonzero(bitsarr).astype(np.uint32)
+    has_offsets = cookie == COOKIE_NO_RUNS or n >= 4
+    return highs, sizes, runs, pos + (8 if has_offsets else 4) * n
+
+
+def roaring_words(buf: bytes | memoryview) -> Iterator[Words]:
+    """Set-table rows of a portable Roaring payload, one container (at most 1,024 rows) at a time."""
+    buf = memoryview(buf)
+    highs, sizes, runs, pos = _roaring_header(buf)
+    for high, size, is_run in zip(highs.tolist(), sizes.tolist(), runs.tolist()):
+        if not is_run and size > ARRAY_LIMIT:
+            bits = _numbers(buf, pos, 1024, "<i8")
             pos += 8192
-        if len(lows) != int(cards[i]):
+            words = np.flatnonzero(bits)
+            bits = bits[words]
+        else:
+            if is_run:
+                count = int(_numbers(buf, pos, 1)[0])
+                pairs = _numbers(buf, pos + 2, 2 * count).astype(np.int64)
+                pos += 2 + 4 * count
+                starts, lengths = pairs[0::2], pairs[1::2] + 1
+                if np.any(starts + lengths > 65536) or np.any(starts[1:] < (starts + lengths)[:-1]):
+                    raise SetDecodeError("runs overlap or pass the container end")
+                lows = np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(int(lengths.sum()))
+            else:
+                lows = _numbers(buf, pos, size)
+                pos += 2 * size
+                if np.any(lows[1:] <= lows[:-1]):
+                    raise SetDecodeError("array container not ascending")
+            words, bits = _ids_to_words(lows)
+        if int(np.bitwise_count(bits.view(np.uint64)).sum()) != size:
             raise SetDecodeError("container cardinality does not match its contents")
-        out.append(base | lows.astype(np.uint32))
+        yield words + high * 1024, bits
     if pos != len(buf):
         raise SetDecodeError("set bytes have a wrong length")
-    return np.concatenate(out) if out else np.zeros(0, dtype=np.uint32)
 
 
-def decode_serving(buf: bytes) -> np.ndarray:
-    """Sorted member ids (``uint32``) of a set in the serving layout."""
+def serving_words(buf: bytes | memoryview) -> Iterator[Words]:
+    """Set-table rows of a set in the serving layout, one container at a time."""
+    buf = memoryview(buf)
     if len(buf) < 2:
         raise SetDecodeError("truncated set bytes")
-    flag = buf[0]
-    if flag == 0:
-        count = buf[1]
-        if len(buf) != 2 + 4 * count:
+    if buf[0] == 0:
+        if buf[1] > SHORT_LIMIT:
+            raise SetDecodeError(f"short set of more than {SHORT_LIMIT} members")
+        if len(buf) != 2 + 4 * buf[1]:
             raise SetDecodeError("short set has a wrong length")
-        return np.frombuffer(buf, dtype="<u4", count=count, offset=2).astype(np.uint32)
-    if flag != 1:
-        raise SetDecodeError(f"unknown set flag {flag}")
-    length, shift, pos = 0, 0, 1
+        yield _ids_to_words(np.unique(_numbers(buf, 2, buf[1], "<u4")))
+        return
+    if buf[0] != 1:
+        raise SetDecodeError(f"unknown set flag {buf[0]}")
+    length, pos = 0, 1
     while True:
         if pos >= len(buf) or pos > 5:
             raise SetDecodeError("bad payload length")
-        byte = buf[pos]
-        length |= (byte & 0x7F) << shift
+        length |= (buf[pos] & 0x7F) << 7 * (pos - 1)
         pos += 1
-        shift += 7
-        if not byte & 0x80:
+        if not buf[pos - 1] & 0x80:
             break
     if len(buf) - pos != length:
         raise SetDecodeError("payload length does not match the bytes")
-    return decode_roaring(buf[pos:])
+    yield from roaring_words(buf[pos:])
 
 
 def _leb128_bytes(n: int) -> bytes:
@@ -364,95 +379,88 @@ def _leb128_bytes(n: int) -> bytes:
             return bytes(out)
 
 
-def encode_roaring(ids: np.ndarray) -> bytes:
-    """Portable Roaring payload (no run containers) of sorted unique ``uint32`` ids."""
-    ids = np.asarray(ids, dtype=np.uint32)
-    highs, starts, counts = np.unique(ids >> np.uint32(16), return_index=True, return_counts=True)
-    n = len(highs)
-    bodies = []
-    for h, s, c in zip(highs, starts, counts):
-        lows = (ids[s:s + c] & np.uint32(0xFFFF)).astype(np.uint32)
-        if c <= ARRAY_LIMIT:
-            bodies.append(lows.astype("<u2").tobytes())
+def encode_roaring(containers: Iterable[Words]) -> bytes:
+    """Portable Roaring payload without run containers from the set-table rows of each container in turn."""
+    described, bodies = [], []
+    for words, bits in containers:
+        size = int(np.bitwise_count(bits.view(np.uint64)).sum())
+        described += [int(words[0]) >> 10, size - 1]
+        if size <= ARRAY_LIMIT:
+            bodies.append((_words_to_ids(words, bits) & 0xFFFF).astype("<u2").tobytes())
         else:
-            words = np.zeros(1024, dtype=np.uint64)
-            np.bitwise_or.at(words, lows >> np.uint32(6), np.left_shift(np.uint64(1), (lows & np.uint32(63)).astype(np.uint64)))
-            bodies.append(words.astype("<u8").tobytes())
-    desc = np.empty(2 * n, dtype="<u2")
-    desc[0::2] = highs
-    desc[1::2] = counts - 1
-    sizes = np.array([len(b) for b in bodies], dtype=np.int64)
-    offsets = (8 + 8 * n + np.concatenate([[0], np.cumsum(sizes)[:-1]])).astype("<u4") if n else np.zeros(0, "<u4")
-    return b"".join([COOKIE_NO_RUNS.to_bytes(4, "little"), n.to_bytes(4, "little"), desc.tobytes(), offsets.tobytes(), *bodies])
-
-
-def encode_serving(ids: np.ndarray) -> bytes:
-    """Serving-layout bytes of sorted unique ``uint32`` ids."""
-    ids = np.asarray(ids, dtype=np.uint32)
-    if len(ids) <= SHORT_LIMIT:
-        return bytes([0, len(ids)]) + ids.astype("<u4").tobytes()
-    payload = encode_roaring(ids)
-    return b"\x01" + _leb128_bytes(len(payload)) + payload
+            full = np.zeros(1024, "<i8")
+            full[words & 1023] = bits
+            bodies.append(full.tobytes())
+    n = len(bodies)
+    offsets = 8 + 8 * n + np.cumsum([0, *map(len, bodies)])[:-1]
+    header = np.array([COOKIE_NO_RUNS, n], "<u4").tobytes() + np.array(described, "<u2").tobytes()
+    return b"".join([header, offsets.astype("<u4").tobytes(), *bodies])
 
 
-def _ids_to_words(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    ids = np.unique(ids.astype(np.int64))
-    if len(ids) == 0:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    words = ids >> 6
-    masks = np.left_shift(np.uint64(1), (ids & 63).astype(np.uint64))
-    uniq, first = np.unique(words, return_index=True)
-    bits = np.bitwise_or.reduceat(masks, first).view(np.int64)
-    return uniq, bits
-
-
-def _decoder(layout: str, is_base64: bool):
-    import base64 as _b64
+def roaring_to_serving(payload: bytes) -> bytes:
+    """A portable Roaring payload in the serving layout.
 
-    decode = decode_serving if layout == "serving" else decode_roaring
+    Payloads of larger sets are copied as they are once they prove valid; only
+    short sets and run containers are written anew.
+    """
+    _, sizes, runs, _ = _roaring_header(memoryview(payload))
+    containers = roaring_words(payload)
+    if sizes.sum() <= SHORT_LIMIT:
+        ids = [_words_to_ids(*c).astype("<u4").tobytes() for c in containers]
+        return bytes([0, int(sizes.sum())]) + b"".join(ids)
+    if runs.any():
+        payload = encode_roaring(containers)
+    else:
+        for _ in containers:
+            pass
+    return b"\x01" + _leb128_bytes(len(payload)) + payload
 
-    def one(value) -> np.ndarray:
-        if value is None:
-            return np.zeros(0, dtype=np.uint32)
-        if is_base64:
-            try:
-                value = _b64.b64decode(value, validate=True)
-            except Exception as exc:  # binascii.Error and friends
-                raise SetDecodeError(f"text is not Base64: {exc}") from exc
-        return decode(value)
 
-    return one
+def _from_base64(text: str) -> bytes:
+    try:
+        return base64.b64decode(text, validate=True)
+    except ValueError as exc:
+        raise SetDecodeError(f"text is not Base64: {exc}") from exc
 
 
 def decode_to_sets(df: DataFrame, keys: Sequence[str], column: str, layout: str = "serving", is_base64: bool = False) -> DataFrame:
     """Decodes the encoded sets in ``column`` into a set table keyed by ``keys``.
 
-    NULL or empty sets give no rows; invalid bytes fail the task. Rows sharing
-    keys are not merged here (use :func:`cohortkit.operators.sets.bitmap_merge`).
+    Sets are read container by container and handed on every ``ROWS_AT_ONCE``
+    rows, so memory doesn't grow with a set's members. NULL or empty sets give
+    no rows; invalid bytes fail the task. Rows sharing keys are not merged here
+    (use :func:`cohortkit.operators.sets.bitmap_merge`).
     """
     keys = list(keys)
     in_schema = df.select(*keys, column).schema
     out_schema = T.StructType([*[in_schema[k] for k in keys], T.StructField(WORD, T.LongType()), T.StructField(BITS, T.LongType())])
-    one = _decoder(layout, is_base64)
+    decode = serving_words if layout == "serving" else roaring_words
     arrow_schema = pa.schema([*[pa.field(k, _arrow_type(in_schema[k].dataType)) for k in keys], pa.field(WORD, pa.int64()), pa.field(BITS, pa.int64())])
 
+    def containers(values: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        for row, value in enumerate(values):
+            if value.is_valid:
+                for words, bits in decode(_from_base64(value.as_py()) if is_base64 else value.as_py()):
+                    yield row, words, bits
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = batch.column(column).to_pylist()
-            rows, words, bits = [], [], []
-            for i, value in enumerate(values):
-                w, b = _ids_to_words(one(value))
-                rows.append(np.full(len(w), i, dtype=np.int64))
-                words.append(w)
-                bits.append(b)
-            if not rows:
-                continue
-            take = pa.array(np.concatenate(rows))
-            cols = [batch.column(k).take(take) for k in keys]
-            yield pa.RecordBatch.from_arrays(
-                [*cols, pa.array(np.concatenate(words), pa.int64()), pa.array(np.concatenate(bits), pa.int64())],
-                schema=arrow_schema,
-            )
+
+            def table(part: list[tuple[int, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+                rows, words, bits = zip(*part)
+                take = pa.array(np.repeat(rows, [len(w) for w in words]))
+                columns = [batch.column(k).take(take) for k in keys]
+                return pa.RecordBatch.from_arrays([*columns, pa.array(np.concatenate(words)), pa.array(np.concatenate(bits))], schema=arrow_schema)
+
+            part, size = [], 0
+            for found in containers(batch.column(column)):
+                part.append(found)
+                size += len(found[1])
+                if size >= ROWS_AT_ONCE:
+                    yield table(part)
+                    part, size = [], 0
+            if part:
+                yield table(part)
 
     return df.select(*keys, column).mapInArrow(run, out_schema)
 
@@ -460,29 +468,18 @@ def decode_to_sets(df: DataFrame, keys: Sequence[str], column: str, layout: str
 def transcode_to_serving(df: DataFrame, column: str, out: str = "serving_base64") -> DataFrame:
     """Rewrites Base64 portable Roaring text in ``column`` as Base64 serving-layout text, row by row.
 
-    No shuffle and no member rows: each payload is decoded to an id array and
-    re-encoded in place, which also rewrites run containers and short sets.
+    No shuffle and no member rows. NULL stays NULL; invalid text fails the task.
     """
-    import base64 as _b64
-
     schema = T.StructType([*[f for f in df.schema.fields if f.name != column], T.StructField(out, T.StringType())])
     keep = [f.name for f in df.schema.fields if f.name != column]
-
-    def convert(text):
-        if text is None:
-            return None
-        try:
-            raw = _b64.b64decode(text, validate=True)
-        except Exception as exc:
-            raise SetDecodeError(f"text is not Base64: {exc}") from exc
-        ids = decode_roaring(raw)
-        return _b64.b64encode(encode_serving(ids)).decode("ascii")
-
     arrow_fields = [pa.field(f.name, _arrow_type(f.dataType)) for f in schema.fields]
 
+    def convert(text: str | None) -> str | None:
+        return None if text is None else base64.b64encode(roaring_to_serving(_from_base64(text))).decode("ascii")
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [convert(t) for t in batch.column(column).to_pylist()]
+            texts = [convert(t.as_py()) for t in batch.column(column)]
             yield pa.RecordBatch.from_arrays([*[batch.column(k) for k in keep], pa.array(texts, pa.string())], schema=pa.schema(arrow_fields))
 
     return df.mapInArrow(run, schema)

@@ -160,17 +160,15 @@ def test_column_helpers(spark):
 def test_import_bitmap_table_reads_both_layouts(spark):
     import base64
 
-    import numpy as np
-
-    from cohortkit.functions.setcodec import encode_roaring, encode_serving
     from cohortkit.operators.sets import bitmap_explode
     from cohortkit.plans.interchange import import_bitmap_table
+    from plain_encoder import encoded, payload_of
 
-    ids = np.array([1, 70000, 70001], dtype=np.uint32)
-    rows = [("a", base64.b64encode(encode_serving(ids)).decode()), ("a", base64.b64encode(encode_serving(np.array([5], np.uint32))).decode())]
+    ids = [1, 70000, 70001]
+    rows = [("a", base64.b64encode(encoded(ids)).decode()), ("a", base64.b64encode(encoded([5])).decode())]
     got = bitmap_explode(import_bitmap_table(spark.createDataFrame(rows, "k string, t string"), ["k"], "t", is_base64=True)).collect()
     assert sorted(r.id_code for r in got) == [1, 5, 70000, 70001]
-    raw = spark.createDataFrame([("b", bytearray(encode_roaring(ids)))], "k string, b binary")
+    raw = spark.createDataFrame([("b", bytearray(payload_of(ids)))], "k string, b binary")
     got = bitmap_explode(import_bitmap_table(raw, ["k"], "b", layout="roaring")).collect()
     assert sorted(r.id_code for r in got) == [1, 70000, 70001]
 

@@ -3,7 +3,6 @@
 import datetime as dt
 import os
 
-import numpy as np
 from pyspark.sql import functions as F
 
 from cohortkit.functions import setcodec as C
@@ -15,6 +14,7 @@ from cohortkit.plans import audiences, label_index, recommend, tags
 from cohortkit.sources.jdbc import JdbcTarget, key_bounds
 from cohortkit.sources.sinks import read_partitioned
 from cohortkit.sources.tables import date_range_scan, partition_scan, snapshot_scan
+from plain_encoder import encoded
 
 
 def test_id_and_date_filters(spark):
@@ -47,7 +47,7 @@ def test_encode_with_keys_gives_empty_sets(spark):
     keys = spark.createDataFrame([("a",), ("b",), (None,)], "k string")
     sets = bitmap_collect(spark.createDataFrame([("a", 7), (None, 9)], "k string, id long"), ["k"], "id")
     got = {r.k: bytes(r.serving) for r in C.encode_sets_with_keys(sets, keys).collect()}
-    assert got == {"a": C.encode_serving(np.array([7], np.uint32)), "b": C.EMPTY_SERVING, None: C.encode_serving(np.array([9], np.uint32))}
+    assert got == {"a": encoded([7]), "b": C.EMPTY_SERVING, None: encoded([9])}
 
 
 def test_scans_and_bounds(spark, sf001):
