@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.config import DEFAULT_BATCH_DATE
 from cohortkit.functions.setcodec import decode_to_sets
-from cohortkit.operators.sets import BITS, WORD, bitmap_andnot_all, bitmap_collect, bitmap_explode, bitmap_merge
+from cohortkit.operators.sets import BITS, WORD, bitmap_andnot_all, bitmap_collect, bitmap_explode, bitmap_merge, set_stats
 from cohortkit.plans.tags import unused_coupon_sets
 from cohortkit.sources.jdbc import JdbcTarget, jdbc_range_scan
 from cohortkit.sources.sinks import table_overwrite
@@ -114,23 +114,11 @@ def decode_audience_sets(spark: SparkSession, tables: str, dt: str = DEFAULT_BAT
     return bitmap_explode(sets, "id_code")
 
 
-def _lowest_bit() -> Column:
-    return F.expr("array_min(filter(sequence(0, 63), i -> (shiftright(bits, i) & 1) = 1))")
-
-
-def _highest_bit() -> Column:
-    return F.expr("array_max(filter(sequence(0, 63), i -> (shiftright(bits, i) & 1) = 1))")
-
-
 def audience_sizes(spark: SparkSession, tables: str, dt: str = DEFAULT_BATCH_DATE) -> DataFrame:
     """Exact size, least and greatest member of every stored version; empty versions give 0."""
     rows = audience_rows(spark, tables, dt)
     sets = bitmap_merge(decode_rows(rows, VERSION_KEYS), VERSION_KEYS)
-    stats = sets.groupBy(*VERSION_KEYS).agg(
-        F.sum(F.bit_count(BITS)).cast("long").alias("members"),
-        F.min(F.col(WORD) * 64 + _lowest_bit()).cast("long").alias("min_id"),
-        F.max(F.col(WORD) * 64 + _highest_bit()).cast("long").alias("max_id"),
-    )
+    stats = set_stats(sets, VERSION_KEYS)
     keys = rows.select(*VERSION_KEYS).distinct()
     return keys.join(stats, VERSION_KEYS, "left").select(
         *VERSION_KEYS, F.coalesce("members", F.lit(0).cast("long")).alias("members"), "min_id", "max_id"
@@ -263,42 +251,42 @@ def audience_version_delta(spark: SparkSession, tables: str, dt: str = DEFAULT_B
     ).select("group_id", "id_code", "change")
 
 
-# --- approximate overlap: one-permutation MinHash ---------------------------------------
+# --- approximate overlap: samples that agree between sets -------------------------------
 
-SKETCH_BUCKETS = 4096
+SAMPLED_MEMBERS = 4096
 
 
-def minhash_sketch(sets_members: DataFrame, key: str, id_col: str = "id_code", buckets: int = SKETCH_BUCKETS) -> DataFrame:
-    """``(key, bucket, low)``: per set, the smallest hash in each of ``buckets`` hash buckets.
+def sample_members(sets: DataFrame, key: str, size: int = SAMPLED_MEMBERS) -> DataFrame:
+    """``(key, value, members, rate)``: hashes of about ``size`` members of each set, all of a smaller one.
 
-    One hash per member and a partial ``min`` aggregation: the sketch has at
-    most ``buckets`` rows per set whatever the set's size.
+    A member is sampled when its hash lies under its set's rate, so sets that
+    share a member sample it alike.
     """
-    h = F.xxhash64(F.col(id_col))
-    return sets_members.select(
-        key, F.pmod(h, F.lit(buckets)).alias("bucket"), F.floor(h / F.lit(buckets)).alias("v")
-    ).groupBy(key, "bucket").agg(F.min("v").alias("low"))
-
-
-def jaccard_from_sketches(sketch: DataFrame, key: str) -> DataFrame:
-    """Estimated Jaccard similarity of every pair of sets with a common non-empty bucket."""
-    a = sketch.select(F.col(key).alias("group_a"), "bucket", F.col("low").alias("la"))
-    b = sketch.select(F.col(key).alias("group_b"), "bucket", F.col("low").alias("lb"))
-    filled = sketch.groupBy(key).agg(F.count(F.lit(1)).alias("filled"))
-    pairs = (
-        a.join(b, "bucket").where(F.col("group_a") < F.col("group_b"))
-        .groupBy("group_a", "group_b")
-        .agg(F.count(F.lit(1)).alias("common"), F.count(F.when(F.col("la") == F.col("lb"), F.lit(1))).alias("equal"))
+    rated = sets.join(_sizes(sets, key, "members"), key).withColumn("rate", F.least(F.lit(1.0), F.lit(float(size)) / F.col("members")))
+    value = F.xxhash64("id_code")
+    return (
+        bitmap_explode(rated, "id_code")
+        .select(key, value.alias("value"), "members", "rate")
+        .where(F.shiftrightunsigned("value", 11) < F.col("rate") * float(1 << 53))
     )
+
+
+def jaccard_from_samples(samples: DataFrame, key: str) -> DataFrame:
+    """Estimated Jaccard similarity of every pair of sets that share a sampled member.
+
+    Samples meet on the hash itself, so sets without common members never do.
+    """
+    a, b = (samples.select("value", *[F.col(c).alias(f"{c}_{x}") for c in (key, "members", "rate")]) for x in "ab")
+    pair = [F.col(f"{key}_a").alias("group_a"), F.col(f"{key}_b").alias("group_b"), "members_a", "members_b"]
+    shared = F.count(F.lit(1)) / F.min(F.least("rate_a", "rate_b"))
     return (
-        pairs.join(filled.select(F.col(key).alias("group_a"), F.col("filled").alias("fa")), "group_a")
-        .join(filled.select(F.col(key).alias("group_b"), F.col("filled").alias("fb")), "group_b")
-        .select("group_a", "group_b", (F.col("equal") / (F.col("fa") + F.col("fb") - F.col("common"))).cast("double").alias("jaccard"))
-        .where(F.col("jaccard") > 0)
+        a.join(b, "value").where(F.col(f"{key}_a") < F.col(f"{key}_b"))
+        .groupBy(*pair).agg(shared.alias("shared"))
+        .withColumn("shared", F.least("shared", "members_a", "members_b"))
+        .select("group_a", "group_b", (F.col("shared") / (F.col("members_a") + F.col("members_b") - F.col("shared"))).alias("jaccard"))
     )
 
 
 def approx_audience_overlap(spark: SparkSession, tables: str, dt: str = DEFAULT_BATCH_DATE) -> DataFrame:
-    """Estimated Jaccard similarity between current audiences from fixed-size MinHash sketches."""
-    members = bitmap_explode(current_audience_sets(spark, tables, dt), "id_code")
-    return jaccard_from_sketches(minhash_sketch(members, "group_id"), "group_id")
+    """Estimated Jaccard similarity between current audiences from samples of bounded size."""
+    return jaccard_from_samples(sample_members(current_audience_sets(spark, tables, dt), "group_id"), "group_id")

@@ -1,6 +1,7 @@
 """Lookalike audiences: profiled members whose labels resemble a seed audience's members.
 
-For each seed audience and each profile label value, the weight is the log
+The caller names the seeds; without a choice the largest current audience is
+extended. For each seed audience and each profile label value, the weight is the log
 lift of the value among the seed over the whole profile (with add-one
 smoothing). A member's score is the sum of the weights of the values it holds.
 Members outside the seed whose score reaches the seed's own lower quartile
@@ -14,6 +15,8 @@ and no per-seed single task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,10 +65,25 @@ def lookalike_scores(spark: SparkSession, tables: str | None, dt: str, seeds: Da
     )
 
 
-def lookalike_audience(spark: SparkSession, tables: str, dt: str = DEFAULT_BATCH_DATE, quantile: float = 0.25) -> DataFrame:
-    """Per current audience, the profiled non-members scoring at least the seed's ``quantile`` score."""
-    seeds = current_audience_sets(spark, tables, dt)
-    scored = lookalike_scores(spark, tables, dt, seeds)
+def largest_audience(sets: DataFrame) -> DataFrame:
+    """``group_id`` of the audience with the most members, the smaller id of equal ones."""
+    sizes = sets.groupBy("group_id").agg(F.sum(F.bit_count(BITS)).alias("members"))
+    return sizes.orderBy(F.desc("members"), "group_id").limit(1).select("group_id")
+
+
+def lookalike_audience(
+    spark: SparkSession, tables: str, dt: str = DEFAULT_BATCH_DATE, quantile: float = 0.25, seeds: Sequence[str] | None = None
+) -> DataFrame:
+    """Profiled non-members scoring at least the ``quantile`` score of a seed's own members.
+
+    ``seeds`` are group ids of current audiences; by default the largest one is extended.
+    """
+    sets = current_audience_sets(spark, tables, dt)
+    if seeds is None:
+        sets = sets.join(F.broadcast(largest_audience(sets)), "group_id", "left_semi")
+    else:
+        sets = sets.where(F.col("group_id").isin(list(seeds)))
+    scored = lookalike_scores(spark, tables, dt, sets)
     cut = scored.where(F.col("in_seed")).groupBy("group_id").agg(F.percentile_approx("score", quantile).alias("threshold"))
     return (
         scored.where(~F.col("in_seed"))

@@ -41,6 +41,15 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_folder(spark), f"{job}-{uuid.uuid4().hex}")
 
 
+def dated(checkpoint: str, dt: str) -> str:
+    """The part of a checkpoint folder that belongs to one batch date.
+
+    Totals depend on the date, so another date starts from its own empty state
+    and reads the source again.
+    """
+    return os.path.join(checkpoint, f"dt={dt}")
+
+
 def run_to_completion(query: StreamingQuery) -> None:
     """Waits for an availableNow query to drain its input, re-raising any failure."""
     query.awaitTermination()

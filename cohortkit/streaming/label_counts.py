@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cohortkit.config import DEFAULT_BATCH_DATE
 from cohortkit.operators.labels import LABEL_NAME, LABEL_VALUE, label_members
 from cohortkit.plans.label_index import PROFILE_LABELS, PROFILE_TABLE
-from cohortkit.streaming.common import new_run_folder, run_to_completion, stream_table
+from cohortkit.streaming.common import dated, new_run_folder, run_to_completion, stream_table
 
 
 def label_value_counts_stream(profile: DataFrame, dt: str) -> DataFrame:
@@ -38,7 +38,7 @@ def start(spark: SparkSession, source: str, out_path: str, checkpoint: str, dt:
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(out_path)
 
-    writer = counts.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
+    writer = counts.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", dated(checkpoint, dt))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

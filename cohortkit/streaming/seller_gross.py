@@ -2,12 +2,11 @@
 
 Ledger rows of every load date are filtered to counted entries (settled
 level, non-zero, not returned, created inside the period), deduplicated on the
-entry id and summed per seller. The deduplication state is bounded by an
-event-time watermark on the creation time that is longer than the period:
-an entry's copies are dropped for as long as the entry can still count, and
-its state is released afterwards. Each micro-batch replaces the small
-per-seller table; the checkpoint makes restarts resume without counting an
-entry twice.
+entry id and summed per seller. The period is fixed by the batch date and
+shorter than the watermark on the creation time, so no late entry is dropped
+and the state holds one period's entries. Each micro-batch replaces the small
+per-seller table; the checkpoint makes restarts with the same date resume
+without counting an entry twice.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cohortkit.config import DEFAULT_BATCH_DATE
 from cohortkit.plans.settlement import period_of
-from cohortkit.streaming.common import new_run_folder, run_to_completion, stream_table
+from cohortkit.streaming.common import dated, new_run_folder, run_to_completion, stream_table
 
 WATERMARK = "400 days"
 
@@ -53,7 +52,7 @@ def start(spark: SparkSession, source: str, out_path: str, checkpoint: str, dt:
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(out_path)
 
-    writer = gross.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
+    writer = gross.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", dated(checkpoint, dt))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

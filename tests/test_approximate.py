@@ -1,9 +1,12 @@
 """Approximate queries against exact counts, within their stated tolerances."""
 
 import collections
+import datetime
+import functools
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from cohortkit.plans import label_index, lookalike, profile, settlement
 
@@ -59,22 +62,40 @@ def test_lookalikes_are_profiled_non_members(spark, sf001):
         assert (r.seed_group_id, r.id_code) not in seeds and r.id_code in profiled
 
 
-def test_minhash_jaccard_on_large_sets(spark):
-    from pyspark.sql import functions as F
-
-    from cohortkit.plans.audiences import jaccard_from_sketches, minhash_sketch
+def test_lookalikes_resemble_the_chosen_seed(spark, tmp_path):
+    # Made-up members: ids under 100 live in Rome at level V5, the others in Oslo at V0. The seed is half of Rome.
+    from cohortkit.plans.label_index import PROFILE_LABELS
+    from plain_encoder import encoded
 
-    # Made-up audiences: a = [0, 60000), b = [45000, 105000), c = [100000, 300000).
-    ids = spark.range(0, 300000)
-    members = (
-        ids.where(F.col("id") < 60000).select(F.lit("a").alias("g"), F.col("id").alias("id_code"))
-        .unionByName(ids.where(F.col("id").between(45000, 104999)).select(F.lit("b").alias("g"), F.col("id").alias("id_code")))
-        .unionByName(ids.where(F.col("id") >= 100000).select(F.lit("c").alias("g"), F.col("id").alias("id_code")))
+    labels = {c: F.lit(None).cast("string") for c in PROFILE_LABELS}
+    labels |= {"user_city": F.when(F.col("id") < 100, "Rome").otherwise("Oslo"), "user_level": F.when(F.col("id") < 100, "V5").otherwise("V0")}
+    spark.range(400).select(F.col("id").alias("id_code"), F.lit(D).alias("dt"), *[c.alias(n) for n, c in labels.items()]).write.parquet(
+        str(tmp_path / "member_profile.parquet")
+    )
+    made = datetime.datetime(2025, 6, 1)
+    rows = [(g, g, "rule", made, bytearray(encoded(ids)), D) for g, ids in (("1", range(50)), ("2", range(100, 300)))]
+    schema = "group_id string, group_name string, group_source string, create_time timestamp_ntz, id_codes binary, dt string"
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "audience_sets.parquet"))
+    found = lookalike.lookalike_audience(spark, str(tmp_path), seeds=["1"]).collect()
+    assert sorted((r.seed_group_id, r.id_code) for r in found) == [("1", i) for i in range(50, 100)]
+    found = lookalike.lookalike_audience(spark, str(tmp_path)).collect()
+    assert sorted((r.seed_group_id, r.id_code) for r in found) == [("2", i) for i in range(300, 400)]
+
+
+def test_sampled_jaccard_on_large_sets(spark):
+    from cohortkit.operators.sets import bitmap_collect
+    from cohortkit.plans.audiences import jaccard_from_samples, sample_members
+
+    # Made-up audiences: a = [0, 60000), b = [45000, 105000), c = [100000, 300000), d = [0, 20).
+    spans = {"a": (0, 60000), "b": (45000, 105000), "c": (100000, 300000), "d": (0, 20)}
+    members = functools.reduce(
+        lambda x, y: x.union(y), [spark.range(*span).select(F.lit(g).alias("g"), F.col("id").alias("id_code")) for g, span in spans.items()]
     )
-    got = {(r.group_a, r.group_b): r.jaccard for r in jaccard_from_sketches(minhash_sketch(members, "g"), "g").collect()}
-    exact = {("a", "b"): 15000 / 105000, ("b", "c"): 5000 / 255000}
-    assert abs(got[("a", "b")] - exact[("a", "b")]) <= 0.2 * exact[("a", "b")]
-    assert got.get(("b", "c"), 0) <= exact[("b", "c")] + 0.05
+    samples = sample_members(bitmap_collect(members, ["g"]), "g")
+    assert max(r["count"] for r in samples.groupBy("g").count().collect()) < 4500
+    got = {(r.group_a, r.group_b): r.jaccard for r in jaccard_from_samples(samples, "g").collect()}
+    assert abs(got[("a", "b")] / (15000 / 105000) - 1) <= 0.2
+    assert got.get(("b", "c"), 0) <= 5000 / 255000 + 0.05
     assert ("a", "c") not in got
 
 

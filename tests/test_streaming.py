@@ -84,3 +84,10 @@ def test_seller_gross_stream_counts_each_entry_once(spark, odd, tmp_path):
             g, n = want.get(r["id_code"], (0, 0))
             want[r["id_code"]] = (g + r["money_out"], n + 1)
     assert got == want
+
+
+def test_a_later_date_does_not_take_over_earlier_totals(spark, odd, tmp_path):
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    run_to_completion(label_counts.start(spark, odd, out, ck, dt="2025-06-29"))
+    run_to_completion(label_counts.start(spark, odd, out, ck))
+    assert as_bag(spark.read.parquet(out).collect()) == as_bag(label_index.label_value_counts(spark, odd).collect())
