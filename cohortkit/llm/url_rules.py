@@ -78,17 +78,14 @@ def judge_urls(pages: DataFrame, rules: DataFrame, key: str = "page_id", default
     )
     places = urls.groupBy("host", "directory").agg(F.count(F.lit(1)).alias("copies"))
     expressions = places.select(
-        "host", "directory", "copies", F.explode(host_suffixes(F.col("host"))).alias("suffix")
-    ).select("host", "directory", "copies", "suffix", F.explode(path_prefixes(F.col("directory"), depth)).alias("prefix"))
+        "host", "directory", "copies", F.explode_outer(host_suffixes(F.col("host"))).alias("suffix")
+    ).select("host", "directory", "copies", "suffix", F.explode_outer(path_prefixes(F.col("directory"), depth)).alias("prefix"))
     expressions = expressions.withColumn("full", F.sha2(F.concat("suffix", "prefix"), 256)).withColumn(
         "short", F.substring("full", 1, 8)
     )
-    decided = (
-        expressions.join(rules, "short")
-        .where(F.col("full") == F.col("digest"))
-        .groupBy("host", "directory", "copies")
-        .agg(F.max(F.struct(F.length("rule").alias("length"), "rule", "rule_verdict")).alias("best"))
-    )
+    # Places that no rule fits stay, so that pages of a common one are recognised as a large group too.
+    hit = F.when(F.col("full") == F.col("digest"), F.struct(F.length("rule").alias("length"), "rule", "rule_verdict"))
+    decided = expressions.join(rules, "short", "left").groupBy("host", "directory", "copies").agg(F.max(hit).alias("best"))
     return join_groups(urls, decided, ["host", "directory"]).select(
         F.col("page").alias(key),
         "host",
