@@ -14,12 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortkit.config import DEFAULT_BATCH_DATE
-from cohortkit.functions.setcodec import decode_to_sets
+from cohortkit.functions.setcodec import EMPTY_SERVING, decode_to_sets, encode_sets
 from cohortkit.operators.sets import BITS, WORD, bitmap_andnot_all, bitmap_collect, bitmap_explode, bitmap_merge, set_stats
 from cohortkit.plans.tags import unused_coupon_sets
 from cohortkit.sources.jdbc import JdbcTarget, jdbc_range_scan
-from cohortkit.sources.sinks import table_overwrite
+from cohortkit.sources.sinks import partition_overwrite, table_overwrite
 from cohortkit.sources.tables import snapshot_scan
+from cohortkit.streaming.common import new_run_folder
 
 RULE_GROUP_LIMIT = 100000
 VERSION_KEYS = ["group_id", "group_source", "create_time"]
@@ -251,6 +252,45 @@ def audience_version_delta(spark: SparkSession, tables: str, dt: str = DEFAULT_B
     ).select("group_id", "id_code", "change")
 
 
+def erase_departed_members(spark: SparkSession, tables: str | None, dt: str = DEFAULT_BATCH_DATE) -> DataFrame:
+    """Every stored audience row without the members who were profiled the day before ``dt`` and no longer are.
+
+    ``removed`` counts them. Sets without departed members keep their stored
+    bytes, missing ones stay missing. Equal sets are treated once. Bytes that
+    do not decode fail the job.
+    """
+    rows = audience_rows(spark, tables, dt).withColumn("digest", F.sha2("id_codes", 256))
+    before, now = (snapshot_scan(spark, tables, "member_profile", dt, lag_days=lag).select("id_code").distinct() for lag in (1, 0))
+    departed = bitmap_collect(before.join(now, "id_code", "left_anti"), [])
+    stored = rows.where("id_codes is not null").groupBy("digest").agg(F.first("id_codes").alias("id_codes"))
+    # Repeated words of one set are merged before anything is counted.
+    sets = bitmap_merge(decode_rows(stored, ["digest"]), ["digest"])
+    removed = (
+        sets.join(departed.withColumnRenamed(BITS, "_gone"), WORD)
+        .groupBy("digest").agg(F.sum(F.bit_count(F.col(BITS).bitwiseAND(F.col("_gone")))).cast("long").alias("removed"))
+        .where("removed > 0")
+    )
+    remaining = encode_sets(bitmap_andnot_all(sets.join(removed.select("digest"), "digest"), departed), ["digest"])
+    changed = removed.join(remaining.select("digest", "serving"), "digest", "left")
+    members = F.when(F.isnull("removed"), F.col("id_codes")).otherwise(F.coalesce("serving", F.lit(EMPTY_SERVING)))
+    return rows.join(changed, "digest", "left").select(
+        "group_id", "group_name", "group_source", "create_time", members.alias("id_codes"),
+        F.coalesce("removed", F.lit(0).cast("long")).alias("removed"),
+    )
+
+
+def run_erase_departed_members(spark: SparkSession, tables: str | None, dt: str, out: str) -> None:
+    """Replaces this date of the audience table ``out``, a folder partitioned by ``dt`` or a catalog table.
+
+    ``out`` may be the table that is read: all new sets are written to the
+    shared checkpoint folder first, so a failure leaves the table as it was.
+    """
+    staged = new_run_folder(spark, "audiences")
+    erased = erase_departed_members(spark, tables, dt).drop("removed").withColumn("dt", F.lit(dt))
+    erased.write.parquet(staged)
+    partition_overwrite(spark.read.schema(erased.schema).parquet(staged), out, ["dt"])
+
+
 # --- approximate overlap: samples that agree between sets -------------------------------
 
 SAMPLED_MEMBERS = 4096

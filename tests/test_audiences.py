@@ -7,6 +7,7 @@ import pytest
 
 from cohortkit.plans import audiences as A
 from plain_decoder import members
+from plain_encoder import encoded
 
 DT = "2025-06-30"
 
@@ -109,3 +110,34 @@ def test_manual_tie_goes_to_greatest_name_then_bytes(spark, tmp_path):
     spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "audience_sets.parquet"))
     got = sorted(tuple(r) for r in A.audience_membership(spark, str(tmp_path)).collect())
     assert got == [("100500", "b list", 5), ("100600", "same", 10), ("100700", "same", 128), ("99999", "rule", 1)]
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_departed_members_are_erased(spark, request, folder, tmp_path):
+    tables = request.getfixturevalue(folder)
+    profiled = {(r["id_code"], r["dt"]) for r in pq.read_table(f"{tables}/member_profile.parquet").to_pylist()}
+    gone = {i for i, dt in profiled if dt == "2025-06-29"} - {i for i, dt in profiled if dt == DT}
+    want = []
+    for r in _rows(tables):
+        left = set(_ids(r)) & gone
+        data = encoded(set(_ids(r)) - gone) if left else r["id_codes"]
+        want.append((r["group_id"], r["group_name"], r["group_source"], r["create_time"], data, len(left)))
+    rows = A.erase_departed_members(spark, tables).collect()
+    got = [(*tuple(r)[:4], None if r.id_codes is None else bytes(r.id_codes), r.removed) for r in rows]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_erasing_rewrites_the_table_it_reads(spark, tmp_path):
+    import datetime
+
+    # Made-up members: 7 left, so one set shrinks and another becomes empty.
+    profile = [(7, "2025-06-29"), (8, "2025-06-29"), (8, DT)]
+    spark.createDataFrame(profile, "id_code long, dt string").write.parquet(str(tmp_path / "member_profile.parquet"))
+    made = datetime.datetime(2025, 6, 1)
+    rows = [(g, g, "manual", made, data and bytearray(data), DT) for g, data in (("1", encoded([7, 8])), ("2", encoded([7])), ("3", None))]
+    schema = "group_id string, group_name string, group_source string, create_time timestamp_ntz, id_codes binary, dt string"
+    table = str(tmp_path / "audience_sets")
+    spark.createDataFrame(rows, schema).write.partitionBy("dt").parquet(table)
+    A.run_erase_departed_members(spark, str(tmp_path), DT, table)
+    kept = {r.group_id: r.id_codes and bytes(r.id_codes) for r in spark.read.parquet(table).collect()}
+    assert kept == {"1": encoded([8]), "2": encoded([]), "3": None}
