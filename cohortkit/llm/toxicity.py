@@ -5,8 +5,8 @@ sequences that are common in toxic texts and rare in ordinary ones; the ordinary
 one holds their parts as far as ordinary text has them too. Short windows of a
 text are compressed with both. An ordinary window comes out equally long; one
 that the toxic dictionary makes shorter counts against the text. How many such
-windows make a text toxic is calibrated on labelled texts that the dictionaries
-were not made from.
+windows among how many make a text toxic is calibrated on labelled texts that the
+dictionaries were not made from, as long texts have some by chance.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from cohortkit.llm.common import documents, saved
 from cohortkit.sources.tables import read_table
@@ -29,17 +30,18 @@ WINDOW, STRIDE = 56, 40
 OPENING = bytes(range(128, 176))
 EDGES = b".,;:!?|*&%$#\"'()"
 DICTIONARY_BYTES = 1 << 16
+COUNTS = ("one", "two", "windows")
 #: Log-odds of a toxic text where labels say nothing: about one in twenty.
 PRIOR = -3.0
 
 
 @dataclass(frozen=True)
 class Model:
-    """Both dictionaries, and the weights of a constant and the logarithms of two window counts."""
+    """Both dictionaries, and the weights of a constant and the logarithms of the window counts."""
 
     toxic: bytes
     ordinary: bytes
-    weights: tuple[float, float, float]
+    weights: tuple[float, float, float, float]
 
 
 def sequences(text: bytes) -> set[bytes]:
@@ -64,7 +66,7 @@ def count_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 class Windows:
-    """Counts windows that the toxic dictionary makes at least one and at least two bytes shorter."""
+    """Counts windows that the toxic dictionary makes at least one and at least two bytes shorter, and all windows."""
 
     def __init__(self, toxic: bytes, ordinary: bytes):
         import zstandard as z
@@ -80,34 +82,40 @@ class Windows:
             z.ZstdCompressor(compression_params=settings, dict_data=d).compress for d in dictionaries
         )
 
-    def count(self, text: bytes) -> tuple[int, int]:
+    def count(self, text: bytes) -> tuple[int, int, int]:
         text = text.lower()
         one = two = 0
-        for i in range(0, max(1, len(text) - WINDOW + STRIDE), STRIDE):
+        starts = range(0, max(1, len(text) - WINDOW + STRIDE), STRIDE)
+        for i in starts:
             window = OPENING + text[i : i + WINDOW]
             gain = len(self._ordinary(window)) - len(self._toxic(window))
             one += gain >= 1
             two += gain >= 2
-        return one, two
+        return one, two, len(starts)
 
 
-def window_counts(toxic: bytes, ordinary: bytes):
+def window_counts(docs: DataFrame, toxic: bytes, ordinary: bytes) -> DataFrame:
+    """Each row of ``docs`` as the struct ``row``, with the window counts of its text."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = Windows(toxic, ordinary)
         for batch in batches:
-            counts = [windows.count(t.as_py()) for t in batch.column("text")]
-            one, two = zip(*counts) if counts else ((), ())
-            columns = [batch.column("doc_id"), pa.array(one, pa.int64()), pa.array(two, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "one", "two"])
+            row = batch.column("row")
+            texts = row.field("text").cast(pa.binary())
+            counts = [windows.count(t.as_py() or b"") for t in texts]
+            columns = zip(*counts) if counts else [[]] * len(COUNTS)
+            yield pa.RecordBatch.from_arrays([row, *(pa.array(c, pa.int64()) for c in columns)], ["row", *COUNTS])
 
-    return run
+    rows = docs.select(F.struct("*").alias("row"))
+    schema = StructType([*rows.schema.fields, *(StructField(c, LongType()) for c in COUNTS)])
+    return rows.mapInArrow(run, schema)
 
 
-def fit(counts: np.ndarray, labels: np.ndarray) -> tuple[float, float, float]:
+def fit(counts: np.ndarray, labels: np.ndarray) -> tuple[float, float, float, float]:
     """Logistic regression by Newton's method with a light pull towards the prior."""
     x = np.c_[np.ones(len(counts)), np.log1p(counts)]
-    prior, pull = np.array([PRIOR, 0, 0]), np.diag([1.0, 0.5, 0.5])
-    weights = np.zeros(3)
+    prior, pull = np.array([PRIOR, 0, 0, 0]), np.diag([1.0, 0.5, 0.5, 0.5])
+    weights = np.zeros(4)
     for _ in range(30):
         p = 1 / (1 + np.exp(-x @ weights))
         slope = x.T @ (labels - p) - pull @ (weights - prior)
@@ -145,20 +153,22 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = 3000, least: int = 4
     ordinary = b"\0".join(parts)
     toxic = b"\0".join([*shortest, ordinary])
 
-    counts = texts.where("calibrates").mapInArrow(window_counts(toxic, ordinary), "doc_id long, one long, two long")
-    rows = counts.join(F.broadcast(picked), "doc_id").select("one", "two", "toxic").collect()
-    counts = np.array([r[:2] for r in rows], float).reshape(-1, 2)
+    rows = window_counts(texts.where("calibrates"), toxic, ordinary).select(*COUNTS, "row.toxic").collect()
+    counts = np.array([r[:3] for r in rows], float).reshape(-1, 3)
     return Model(toxic, ordinary, fit(counts, np.array([r.toxic for r in rows], float)))
 
 
+def scored_rows(docs: DataFrame, model: Model) -> DataFrame:
+    """Each row of ``docs`` as the struct ``row``, with the probability that its text is toxic as ``score``."""
+    constant, *weights = model.weights
+    odds = sum((w * F.log1p(c) for w, c in zip(weights, COUNTS)), F.lit(constant))
+    return window_counts(docs, model.toxic, model.ordinary).select("row", (1 / (1 + F.exp(-odds))).alias("score"))
+
+
 def score(docs: DataFrame, model: Model) -> DataFrame:
     """Probability that each row's text is toxic. Missing texts are empty, a missing id stays missing."""
-    text = F.coalesce("text", F.lit("")).cast("binary").alias("text")
-    counts = docs.select(F.col("doc_id").cast("long"), text).mapInArrow(
-        window_counts(model.toxic, model.ordinary), "doc_id long, one long, two long"
-    )
-    constant, one, two = model.weights
-    return counts.select("doc_id", (1 / (1 + F.exp(-(constant + one * F.log1p("one") + two * F.log1p("two"))))).alias("score"))
+    scored = scored_rows(docs.select(F.col("doc_id").cast("long"), "text"), model)
+    return scored.select("row.doc_id", "score")
 
 
 def held_out(doc_id: Column) -> Column:

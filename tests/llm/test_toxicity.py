@@ -26,6 +26,19 @@ def test_held_out_accuracy(spark):
     assert right >= 0.97 * len(got)
 
 
+def test_one_insult_weighs_less_in_a_long_text(spark):
+    rng = random.Random(4)
+    rows = [(i, made_up(rng, i % 5 == 0), int(i % 5 == 0)) for i in range(900)]
+    # Invented long texts that quote a single invented insult and count as ordinary.
+    long = [" ".join([*(made_up(rng, False) for _ in range(30)), rng.choice(("blorkhead", "snivelwort", "gruntface"))]) for _ in range(40)]
+    rows += [(1000 + i, text, 0) for i, text in enumerate(long)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.learn(table.drop("toxic"), table.where("doc_id < 1020").select("doc_id", "toxic"))
+    got = {r.doc_id: r.score for r in toxicity.score(table, model).collect()}
+    assert max(got[i] for i in range(1020, 1040)) < 0.3
+    assert sum(got[i] >= 0.3 for i in range(0, 900, 5)) >= 170
+
+
 def test_odd_and_empty_tables(spark, odd_docs, no_docs):
     labels = spark.createDataFrame([(0, 1), (7, 0), (None, 1), (14, None)], "doc_id long, toxic int")
     model = toxicity.learn(odd_docs, labels)
