@@ -279,7 +279,8 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     members = loose.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")).union(
         loose.select(F.col("component").alias("doc_id"), F.col("component").alias("cluster")).distinct()
     )
-    members = saved(members.where("doc_id >= 0"), "members")
+    # Nodes that stand for keys are members too; having no text, they drop out where the sets are joined.
+    members = saved(members, "members")
     sizes = members.groupBy("cluster").agg(F.count(F.lit(1)).alias("copies"))
     members = join_groups(members, sizes, "cluster").where("copies > 1")
     sets = rows.where(may_contain(members, "doc_id", F.col("doc_id"))).mapInArrow(full_sets(words), "doc_id long, shingles binary")

@@ -49,6 +49,13 @@ def test_against_all_pairs(docs, corpus):
     assert got == all_pairs([r[:2] for r in corpus])
 
 
+def test_negative_ids(spark, corpus):
+    rows = [(i - 1000 if i % 2 else -(2**62) - i, text) for i, text, *_ in corpus]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    got = {r.doc_id: tuple(r)[1:] for r in near_copies.near_copies(docs, words=4).collect()}
+    assert got == all_pairs(rows)
+
+
 def test_large_group_in_blocks(spark):
     rng = random.Random(9)
     base = [f"w{rng.randint(0, 5000)}" for _ in range(120)]
