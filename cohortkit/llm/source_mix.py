@@ -84,14 +84,18 @@ def route(capacities: Mapping[tuple, int], quotas: Mapping[str | None, int], pas
     return taken
 
 
-def sized_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
-    """Each row's combination of sources (``sources``, else its ``source``), size in words and seeded order."""
+def sized_documents(docs: DataFrame, seed: int = 0, carried: Sequence[str] = ()) -> DataFrame:
+    """Each row's combination of sources (``sources``, else its ``source``), size in words and seeded order.
+
+    The columns ``carried`` are kept beside them.
+    """
     sources = F.array_sort(F.array_distinct("sources")) if "sources" in docs.columns else F.array("source")
     return docs.select(
         "doc_id",
         sources.alias("sources"),
         F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("size"),
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("order"),
+        *carried,
     )
 
 
@@ -137,14 +141,16 @@ def select_words(sized: DataFrame, quotas: Mapping[str | None, int], passes: int
     return full.select(*sized.columns, taken).union(edge.select(*sized.columns, taken))
 
 
-def weighted_mix(docs: DataFrame, share: float = 1.5, limit: float = 2.0, seed: int = 0) -> DataFrame:
+def weighted_mix(
+    docs: DataFrame, share: float = 1.5, limit: float = 2.0, seed: int = 0, carried: Sequence[str] = ()
+) -> DataFrame:
     """Words taken of every document when its sources weigh 5, 2, 1, 5, ... in the order of their names.
 
     The mix has ``share`` times the words there are; no source gives more than
     ``limit`` times its own. A missing source comes last. Each row counts as a
-    document, repeated ones too.
+    document, repeated ones too. The columns ``carried`` of each row are kept.
     """
-    sized = saved(sized_documents(docs.select("doc_id", "text", "source"), seed), "sized")
+    sized = saved(sized_documents(docs.select("doc_id", "text", "source", *carried), seed, carried), "sized")
     totals = sized.groupBy(F.col("sources")[0].alias("source")).agg(F.sum("size").alias("words")).collect()
     totals.sort(key=lambda r: (r.source is None, r.source or ""))
     sizes = [r.words for r in totals]
@@ -156,7 +162,7 @@ def weighted_mix(docs: DataFrame, share: float = 1.5, limit: float = 2.0, seed:
         "sources array<string>, source_size long, target double",
     )
     picked = select_words(sized, quotas, passes=int(limit))
-    return picked.join(F.broadcast(about), "sources").select("doc_id", "size", "source_size", "target", "taken")
+    return picked.join(F.broadcast(about), "sources").select("doc_id", "size", "source_size", "target", "taken", *carried)
 
 
 def mixed_documents(spark: SparkSession, source: str | None) -> DataFrame:

@@ -12,15 +12,14 @@ from cohortkit.llm.exact_copies import drop_copies
 from cohortkit.llm.near_copies import near_copies
 from cohortkit.llm.packing import default_tokenizer, pack
 from cohortkit.llm.source_mix import weighted_mix
-from cohortkit.llm.toxicity import model_of, score
+from cohortkit.llm.toxicity import model_of, scored_rows
 
 TOXIC = 0.3
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text isn't toxic. Labels come from the corpus; documents without an id stay."""
-    toxic = score(docs, model_of(spark, sf_dir, docs)).where(F.col("score") >= TOXIC).where("doc_id is not null")
-    return without(docs, saved(toxic, "toxic"))
+    """Rows whose text isn't toxic. Labels come from the corpus."""
+    return scored_rows(docs, model_of(spark, sf_dir, docs)).where(F.col("score") < TOXIC).select("row.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,11 +33,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the source weights ask for; those that the mix takes less than half of are left out."""
-    taken = weighted_mix(docs).where("size > 0")
-    times = taken.groupBy("doc_id").agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("times"))
-    out = docs.join(times.where("times > 0"), "doc_id").withColumn("times", F.explode(F.sequence(F.lit(1), "times")))
-    return out.select(docs.columns)
+    """Rows as often as the source weights ask for; those that the mix takes less than half of are left out."""
+    rows = docs.select("doc_id", "text", "source", F.struct("*").alias("row"))
+    taken = weighted_mix(rows, carried=["row"]).where("size > 0")
+    times = taken.select("row", F.round(F.col("taken") / F.col("size")).cast("int").alias("times")).where("times > 0")
+    return times.select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
