@@ -14,6 +14,7 @@ import keyword
 import re
 import sys
 from collections.abc import Iterator
+from pydoc_data.topics import topics
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -33,14 +34,28 @@ SENSITIVE = re.compile(
     r"(?:passw|secret|token|api.?key|credential|bearer|authorization|private|signature|session|cookie|access.?key)", re.ASCII | re.IGNORECASE
 )
 SENSITIVE_WORDS = (*ASSIGN_WORDS, "credential", "bearer", "authorization", "private", "signature", "session", "cookie", "access")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
-REACH, AROUND = 40, 200
+SHORTEST, REACH, AROUND = 16, 40, 200
+CANDIDATE = re.compile(rf"[A-Za-z0-9+/_.=-]{{{SHORTEST},}}")
 SPANS = "doc_id long, spans array<struct<kind:string,start:int,end:int>>"
 
 
 def known_identifiers() -> bytes:
-    """Names that code is full of: the language's keywords, built-ins and standard modules."""
-    return "\n".join([*keyword.kwlist, *dir(builtins), *sorted(sys.stdlib_module_names)]).encode()
+    """A dictionary trained on the language's names and on words of its manual, joined as in names and as in prose.
+
+    It holds letter frequencies too, so a name made of unknown words still gets
+    shorter, while random strings don't.
+    """
+    import zstandard
+
+    names = [*keyword.kwlist, *dir(builtins), *sorted(sys.stdlib_module_names)]
+    words = re.findall(r"[A-Za-z]{3,}", " ".join(topics.values()))
+    samples = [
+        joint.join(parts[i : i + 6]).encode()
+        for parts, joint in ((words, "_"), (words, " "), (names, "\n"))
+        for i in range(0, len(parts), 6)
+    ]
+    trained = zstandard.train_dictionary(1 << 14, samples, k=200, d=8, level=3).as_bytes()
+    return trained + "\n".join(["", *names]).encode()
 
 
 class Novelty:
@@ -49,13 +64,15 @@ class Novelty:
     def __init__(self, identifiers: bytes, level: int = 3):
         import zstandard
 
-        primed = zstandard.ZstdCompressionDict(identifiers, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        # Known text before every string, as zstandard stores very short ones uncompressed.
+        self._opening = identifiers[-64:]
+        primed = zstandard.ZstdCompressionDict(identifiers, dict_type=zstandard.DICT_TYPE_AUTO)
         self._compress = zstandard.ZstdCompressor(
             level=level, dict_data=primed, write_content_size=False, write_checksum=False, write_dict_id=False
         ).compress
 
     def added(self, text: str, start: int, end: int) -> int:
-        around = (text[max(0, start - AROUND) : start] + text[end : end + AROUND]).encode("utf-8", "replace")
+        around = self._opening + (text[max(0, start - AROUND) : start] + text[end : end + AROUND]).encode("utf-8", "replace")
         own = text[start:end].encode("utf-8", "replace")
         return len(self._compress(around + own)) - len(self._compress(around))
 
@@ -73,21 +90,22 @@ def pattern_spans(text: str, lower: str) -> list[tuple[int, int, int]]:
 def novel_spans(
     text: str, lower: str, known: list[tuple[int, int, int]], novelty: Novelty, share: float
 ) -> list[tuple[int, int, int]]:
-    """Strings after sensitive words that mix letters and digits and add ``share`` of their length or more."""
+    """Strings after sensitive words that add ``share`` of their length or more."""
     if not any(word in lower for word in SENSITIVE_WORDS):
         return []
-    found, past = [], 0
+    found, past, measured = [], 0, set()
     for word in SENSITIVE.finditer(text):
-        string = CANDIDATE.search(text, max(past, word.end()))
-        if string is None:
-            break
-        start, end = string.span()
-        if start - word.end() > REACH or any(s < end and start < e for s, _, e in known):
-            continue
-        own = string.group()
-        if re.search(r"\d", own) and re.search(r"[A-Za-z]", own) and novelty.added(text, start, end) >= share * len(own):
-            found.append((start, 3, end))
-            past = end
+        at, reach = max(past, word.end()), word.end() + REACH
+        # A string that starts within reach has its first characters before the end of this search.
+        while near := CANDIDATE.search(text, at, reach + SHORTEST):
+            start, end = CANDIDATE.match(text, near.start()).span()
+            at = end
+            if start in measured or any(s < end and start < e for s, _, e in known):
+                continue
+            measured.add(start)
+            if novelty.added(text, start, end) >= share * (end - start):
+                found.append((start, 3, end))
+                past = end
     return found
 
 
