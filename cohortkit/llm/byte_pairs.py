@@ -3,16 +3,16 @@
 A text is split into words by a pattern, and each word is encoded on its own, so
 equal words have equal ids. The words that make up most of a corpus are encoded
 once each, by a fold over their bytes that merges the neighbours of lowest rank
-until no merge is left. Tasks look these words up, and merge the rare ones in
-the same order where they meet them.
+until no merge is left. Tasks look these words up, and encode the rare ones
+where they meet them.
 """
 
 from __future__ import annotations
 
 import base64
-import heapq
 import json
 import os
+from array import array
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from zlib import crc32
@@ -90,27 +90,11 @@ def folded(word: Column, ranks: Column) -> Column:
     return let(ranks, encode)
 
 
-def merged(word: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Token ids of a word by the same merges, in time that grows little faster than its length."""
-    if word in ranks:
-        return [ranks[word]]
-    after, before = list(range(1, len(word) + 1)), list(range(-1, len(word)))
-    queue = [(ranks[word[i : i + 2]], i, i + 2) for i in range(len(word) - 1) if word[i : i + 2] in ranks]
-    heapq.heapify(queue)
-    while queue:
-        _, start, end = heapq.heappop(queue)
-        middle = after[start]
-        if not middle or middle == len(word) or after[middle] != end:
-            continue
-        after[start], after[middle], before[end] = end, 0, start
-        for left, right in ((before[start], end), (start, after[end] if end < len(word) else 0)):
-            if left >= 0 and right and word[left:right] in ranks:
-                heapq.heappush(queue, (ranks[word[left:right]], left, right))
-    ids, start = [], 0
-    while start < len(word):
-        ids.append(ranks[word[start : after[start]]])
-        start = after[start]
-    return ids
+def word_encoder(ranks: dict[bytes, int]) -> Callable[[str], list[int]]:
+    """Encodes single words by the tokenizer library, which takes them whole."""
+    import tiktoken
+
+    return tiktoken.Encoding("words", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
 
 def words_of(text: str, pattern) -> Iterable[str]:
@@ -168,10 +152,11 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN) ->
         import regex
 
         split, (ranks, frequent) = regex.compile(pattern), shared.value
+        encoded = word_encoder(ranks)
 
         class Rare(dict):
             def __missing__(self, word: str) -> bytes:
-                ids = frequent.get(word) or np.array(merged(word.encode(), ranks), "<i4").tobytes()
+                ids = frequent.get(word) or array("i", encoded(word)).tobytes()
                 if len(word) <= FOLDED_BYTES:
                     self[word] = ids
                 return ids

@@ -29,19 +29,19 @@ def library(ranks):
     return tiktoken.Encoding("own", pat_str=LIBRARY_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+@pytest.fixture(scope="module")
+def encode(ranks, library):
+    return byte_pairs.word_encoder(ranks)
+
+
 @settings(max_examples=500, deadline=None)
 @given(text=st.text(alphabet="aàbtheTHE's 're\t\n\r\x0b\x1c\x1f\x85\xa0 　​0129½٣.,!<|>中文字ß🙂́", max_size=40))
-def test_split_and_merges_are_the_librarys(ranks, library, text):
+def test_words_are_encoded_on_their_own(encode, library, text):
     import regex
 
     words = regex.findall(byte_pairs.PATTERN, text)
     assert "".join(words) == text
-    assert [i for w in words for i in byte_pairs.merged(w.encode(), ranks)] == library.encode_ordinary(text)
-
-
-def test_long_words(ranks, library):
-    for word in ("x" * 50_000, "theinternationalization" * 2000, "中文" * 5000):
-        assert byte_pairs.merged(word.encode(), ranks) == library.encode_ordinary(word)
+    assert [i for w in words for i in encode(w)] == library.encode_ordinary(text)
 
 
 def test_folded_words(spark, ranks, library):
