@@ -40,9 +40,10 @@ def explode_delimited(col: str | Column, sep: str = ",") -> Column:
 
 
 def event_date(col: str | Column) -> Column:
-    """Date part of a ``yyyy-MM-dd HH:mm:ss`` string (or timestamp), fractions ignored; unparsable text gives NULL."""
+    """Date part of a ``yyyy-MM-dd HH:mm:ss`` string, a timestamp or a date, fractions ignored; unparsable text gives NULL."""
     c = _c(col)
-    return F.to_date(F.try_to_timestamp(F.substring_index(c.cast("string"), ".", 1), F.lit("yyyy-MM-dd HH:mm:ss")))
+    time = F.try_to_timestamp(F.substring_index(c.cast("string"), ".", 1), F.lit("yyyy-MM-dd HH:mm:ss"))
+    return F.when(F.typeof(c) == "date", c.try_cast("date")).otherwise(F.to_date(time))
 
 
 def age_days(date_col: str | Column, as_of: str) -> Column:

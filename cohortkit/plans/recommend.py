@@ -7,11 +7,11 @@ snapshot is re-keyed to the day after it was taken.
 
 Per (batch date, member, item) the evidence rows (category and brand
 preference matches, recent and older purchases, cart additions) are unioned
-and aggregated once into flags and a score; item flags (hot, normal) and the
-member's level items are joined on, one ``CASE``-style filter picks the tiers
-P0-P6, and ``row_number`` ranks each (member, tier). No per-member sets are
-materialised and nothing is collected to the driver; the catalogue-sized
-sides are small enough for Spark's adaptive broadcast.
+and aggregated once into flags and a score, one ``CASE``-style filter picks the
+tiers P0-P6, and ``row_number`` ranks each (member, tier). Names and the hot and
+normal flags come with the catalogue rows that the evidence meets anyway, so
+member-by-item rows are never joined by item again. No per-member sets are
+materialised and nothing is collected to the driver.
 """
 
 from __future__ import annotations
@@ -98,28 +98,32 @@ def catalog_item_sets(spark: SparkSession, tables: str, dt: str = DEFAULT_BATCH_
 # --- purchases and carts ---------------------------------------------------------------
 
 
-def order_items(trades: DataFrame, recent_days: int = RECENT_DAYS, year_days: int = YEAR_DAYS) -> DataFrame:
+def _purchase(as_of: Column, recent_days: int, year_days: int) -> tuple[Column, Column]:
+    """Whether a trade is a valid paid purchase within its look-back, and the item it bought.
+
+    Singles count for ``recent_days`` before ``as_of``, bundles (as their parent item) for ``year_days``.
+    """
+    age = F.datediff(as_of, event_date("order_paid_at"))
+    valid = F.col("order_closed_at").isNull() & (F.col("is_valid_order") == 1) & F.col("order_status").between(1, 4)
+    bundle = F.col("trade_kind") == "bundle"
+    single = (F.col("trade_kind") == "single") & (F.coalesce("p_spu_id", F.lit(0)) == 0)
+    kept = (single & age.between(0, recent_days)) | (bundle & (F.col("is_zero_order") == 0) & age.between(0, year_days))
+    return F.coalesce(valid & kept, F.lit(False)), F.when(bundle, F.col("p_spu_id")).otherwise(F.col("spu_id"))
+
+
+def order_items(
+    trades: DataFrame, recent_days: int = RECENT_DAYS, year_days: int = YEAR_DAYS, as_of: Column | None = None
+) -> DataFrame:
     """Valid paid purchases: singles within ``recent_days``, bundles (as their parent item) within ``year_days``."""
+    as_of = _batch_date() if as_of is None else as_of
+    bought, item = _purchase(as_of, recent_days, year_days)
     # Rows sharing (dt, id) are re-delivered copies, so a hash distinct removes them.
-    t = trades.where(F.col("id_code").isNotNull()).select(
-        "dt", "id", "id_code", "trade_kind", "spu_id", "p_spu_id", "count_coll", "p_goods_cnt", "order_status",
-        "is_valid_order", "is_zero_order", "order_paid_at", "order_closed_at",
+    t = trades.where(F.col("id_code").isNotNull() & bought).select(
+        "dt", "id", "id_code", "trade_kind", item.alias("spu_id"),
+        F.when(F.col("trade_kind") == "bundle", F.col("p_goods_cnt")).otherwise(F.col("count_coll")).cast("int").alias("qty"),
+        event_date("order_paid_at").alias("paid_date"),
     ).distinct()
-    paid = event_date("order_paid_at")
-    valid = (
-        F.col("order_paid_at").isNotNull() & F.col("order_closed_at").isNull()
-        & (F.col("is_valid_order") == 1) & F.col("order_status").between(1, 4)
-    )
-    base = t.where(valid).withColumn("paid_date", paid).withColumn("age_days", F.datediff(_batch_date(), F.col("paid_date")))
-    singles = base.where(
-        (F.col("trade_kind") == "single")
-        & (F.col("p_spu_id").isNull() | (F.col("p_spu_id") == 0))
-        & F.col("age_days").between(0, recent_days)
-    ).select("dt", "id", "id_code", "trade_kind", F.col("spu_id"), F.col("count_coll").alias("qty"), "paid_date", "age_days")
-    bundles = base.where(
-        (F.col("trade_kind") == "bundle") & (F.col("is_zero_order") == 0) & F.col("age_days").between(0, year_days)
-    ).select("dt", "id", "id_code", "trade_kind", F.col("p_spu_id").alias("spu_id"), F.col("p_goods_cnt").alias("qty"), "paid_date", "age_days")
-    return singles.unionByName(bundles).withColumn("qty", F.col("qty").cast("int")).withColumn("age_days", F.col("age_days").cast("int"))
+    return t.withColumn("age_days", F.datediff(as_of, F.col("paid_date")).cast("int"))
 
 
 def order_item_detail(spark: SparkSession, tables: str, dt: str = DEFAULT_BATCH_DATE) -> DataFrame:
@@ -127,21 +131,23 @@ def order_item_detail(spark: SparkSession, tables: str, dt: str = DEFAULT_BATCH_
     return order_items(_range(spark, tables, "spu_trades", dt, dt)).drop("dt")
 
 
-def behavior_flags(trades: DataFrame, cart_days: int = CART_DAYS) -> DataFrame:
-    """``(dt, id_code, spu_id, recent, older, cart)`` for pairs with at least one flag."""
-    purchases = order_items(trades).where(F.col("spu_id").isNotNull()).select(
-        "dt", "id_code", "spu_id",
-        F.col("age_days").between(0, RECENT_DAYS).alias("recent"),
-        F.col("age_days").between(RECENT_DAYS, YEAR_DAYS).alias("older"),
-        F.lit(False).alias("cart"),
-    )
-    cart_age = F.datediff(_batch_date(), event_date("action_time"))
-    carts = trades.where(
+def behavior_flags(trades: DataFrame, cart_days: int = CART_DAYS, as_of: Column | None = None) -> DataFrame:
+    """``(dt, id_code, spu_id, recent, older, cart)`` for pairs with at least one flag, from one scan of the trades."""
+    as_of = _batch_date() if as_of is None else as_of
+    bought, item = _purchase(as_of, RECENT_DAYS, YEAR_DAYS)
+    age = F.datediff(as_of, event_date("order_paid_at"))
+    in_cart = (
         (F.col("trade_kind") == "cart") & (F.col("add_cart_type") == 1)
-        & F.col("id_code").isNotNull() & F.col("spu_id").isNotNull() & cart_age.between(0, cart_days)
-    ).select("dt", "id_code", "spu_id", F.lit(False).alias("recent"), F.lit(False).alias("older"), F.lit(True).alias("cart"))
+        & F.datediff(as_of, event_date("action_time")).between(0, cart_days)
+    )
+    flags = trades.where(F.col("id_code").isNotNull()).select(
+        "dt", "id_code", item.alias("spu_id"),
+        (bought & age.between(0, RECENT_DAYS)).alias("recent"),
+        (bought & age.between(RECENT_DAYS, YEAR_DAYS)).alias("older"),
+        F.coalesce(in_cart, F.lit(False)).alias("cart"),
+    )
     return (
-        purchases.unionByName(carts)
+        flags.where(F.col("spu_id").isNotNull() & (F.col("recent") | F.col("older") | F.col("cart")))
         .groupBy("dt", "id_code", "spu_id")
         .agg(F.bool_or("recent").alias("recent"), F.bool_or("older").alias("older"), F.bool_or("cart").alias("cart"))
     )
@@ -206,15 +212,38 @@ def member_preference_lists(spark: SparkSession, tables: str, dt: str = DEFAULT_
 # --- tiers and ranks ---------------------------------------------------------------------
 
 
-def tier_rows(prefs: DataFrame, catalog: DataFrame, behavior: DataFrame, levels: DataFrame) -> DataFrame:
-    """``(dt, id_code, spu_id, priority, score, is_hot)`` for every candidate of tiers P0-P6.
+def level_offers(snapshots: DataFrame, previous: DataFrame) -> DataFrame:
+    """``(dt, level, spu_id, spu_name, h, n, keys)``: the items each member level may buy.
+
+    ``h`` and ``n`` tell whether the item was hot or normal the day before, and
+    ``keys`` are its categories and its brand. All of it comes from the item's
+    own snapshot row and its row of the day before.
+    """
+    flags = previous.where(_active() & F.col("is_hot_goods").isin(0, 1)).groupBy("dt", "spu_id").agg(
+        F.bool_or(F.col("is_hot_goods") == 1).alias("h"), F.bool_or(F.col("is_hot_goods") == 0).alias("n")
+    )
+    keys = F.concat(
+        _entries("category", F.split(F.col("cate_name_list"), ",", -1)),
+        F.when(F.col("brand_id").isNotNull(), _entries("brand", F.array(digits("brand_id")))).otherwise(F.array().cast(_ENTRY)),
+    )
+    levels = F.array_distinct(F.split(F.col("support_buy_user_levels"), ",", -1))
+    items = snapshots.where(_active() & (F.col("is_allow_buy") == 1)).select(
+        "dt", levels.alias("levels"), "spu_id", "spu_name", F.array_distinct(keys).alias("keys")
+    )
+    offers = items.distinct().select("dt", F.explode("levels").alias("level"), "spu_id", "spu_name", "keys")
+    return offers.join(flags, ["dt", "spu_id"], "left").fillna(False, ["h", "n"])
+
+
+def tier_rows(prefs: DataFrame, offers: DataFrame, behavior: DataFrame, levels: DataFrame) -> DataFrame:
+    """``(dt, id_code, spu_id, spu_name, priority, score, is_hot)`` for every candidate of tiers P0-P6.
 
-    ``levels`` is ``(dt, id_code, level)`` with one level per member. The
-    small preference rows are hash-partitioned by ``(dt, id_code)`` once;
-    every later join, aggregation and the rank window cluster on keys that
-    start with those two, so the member-by-item rows the preferences fan out
-    to are filtered to the member's level items and aggregated where they are
-    produced, never shuffled.
+    ``offers`` comes from :func:`level_offers`; ``levels`` is ``(dt, id_code,
+    level)`` with one level per member. The small preference rows are
+    hash-partitioned by ``(dt, id_code)`` once; the aggregation and the rank
+    window cluster on keys that start with those two, so the member-by-item
+    rows the preferences fan out to are aggregated where they are produced.
+    Where the offers are too many to broadcast, the preferences meet them by
+    category or brand, and their items go back to the members once.
     """
     # An explicit count keeps adaptive execution from folding the small
     # preference and behaviour rows into one task before they fan out.
@@ -222,36 +251,30 @@ def tier_rows(prefs: DataFrame, catalog: DataFrame, behavior: DataFrame, levels:
     prefs = prefs.repartition(parts, "dt", "id_code")
     members = prefs.select("dt", "id_code").distinct()
     member_levels = members.join(levels, ["dt", "id_code"])
-    level_items = catalog.where(F.col("set_kind") == "level").select("dt", F.col("set_key").alias("level"), "spu_id")
-    # Catalogue-sized: the category and brand items each member level may buy.
-    eligible = catalog.where(F.col("set_kind").isin("category", "brand")).join(level_items, ["dt", "spu_id"])
-    pref_items = (
+    item = ["dt", "id_code", "spu_id", "spu_name", "h", "n"]
+    by_key = offers.select("dt", "level", "spu_id", "spu_name", "h", "n", F.explode("keys").alias("key")).select("*", "key.*").drop("key")
+    no, none = F.lit(False), F.lit(0).cast("long")
+    wanted = (
         preference_keys(prefs).where(F.col("set_key").isNotNull())
         .join(member_levels, ["dt", "id_code"])
-        .join(eligible, ["dt", "set_kind", "set_key", "level"])
+        .join(by_key, ["dt", "set_kind", "set_key", "level"])
+        .select(
+            *item, (F.col("pref_type") == "category").alias("c"), (F.col("pref_type") == "brand").alias("b"),
+            no.alias("k"), no.alias("r"), no.alias("y"), F.coalesce(F.col("score"), none).alias("score"),
+        )
     )
-    no = F.lit(False)
     seen = (
         behavior.repartition(parts, "dt", "id_code")
         .join(member_levels, ["dt", "id_code"])
-        .join(level_items, ["dt", "level", "spu_id"], "left_semi")
-    )
-    evidence = pref_items.select(
-        "dt", "id_code", "spu_id", (F.col("pref_type") == "category").alias("c"), (F.col("pref_type") == "brand").alias("b"),
-        no.alias("k"), no.alias("r"), no.alias("y"), F.coalesce(F.col("score"), F.lit(0).cast("long")).alias("score"),
-    ).unionByName(
-        seen.select(
-            "dt", "id_code", "spu_id", no.alias("c"), no.alias("b"),
-            F.col("cart").alias("k"), F.col("recent").alias("r"), F.col("older").alias("y"), F.lit(0).cast("long").alias("score"),
+        .join(offers.drop("keys"), ["dt", "level", "spu_id"])
+        .select(
+            *item, no.alias("c"), no.alias("b"), F.col("cart").alias("k"), F.col("recent").alias("r"), F.col("older").alias("y"),
+            none.alias("score"),
         )
     )
-    flags = evidence.groupBy("dt", "id_code", "spu_id").agg(
+    flags = wanted.unionByName(seen).groupBy(*item).agg(
         *[F.bool_or(x).alias(x) for x in ("c", "b", "k", "r", "y")], F.sum("score").cast("long").alias("score")
     )
-    item_flags = catalog.where(F.col("set_kind").isin("hot", "normal")).groupBy("dt", "spu_id").agg(
-        F.bool_or(F.col("set_kind") == "hot").alias("h"), F.bool_or(F.col("set_kind") == "normal").alias("n")
-    )
-    allowed = flags.where(~F.col("r")).join(item_flags, ["dt", "spu_id"], "left").fillna(False, ["h", "n"])
     c, b, k, h, n, y = (F.col(x) for x in ("c", "b", "k", "h", "n", "y"))
     tiers = F.array(
         F.when(b & c & k, F.lit("P0")),
@@ -262,9 +285,9 @@ def tier_rows(prefs: DataFrame, catalog: DataFrame, behavior: DataFrame, levels:
         F.when(b & n & ~c, F.lit("P5")),
         F.when(y & ~b & ~c, F.lit("P6")),
     )
-    return allowed.select(
-        "dt", "id_code", "spu_id", F.explode(F.filter(tiers, lambda t: t.isNotNull())).alias("priority"),
-        F.col("score").cast("long").alias("score"), F.col("h").alias("is_hot"),
+    return flags.where(~F.col("r")).select(
+        "dt", "id_code", "spu_id", "spu_name", F.explode(F.filter(tiers, lambda t: t.isNotNull())).alias("priority"),
+        "score", F.col("h").alias("is_hot"),
     )
 
 
@@ -277,25 +300,22 @@ def member_levels(profile: DataFrame) -> DataFrame:
     )
 
 
-def recommendation_frame(spark: SparkSession, tables: str | None, start: str, end: str) -> DataFrame:
-    """Tier rows of every batch date in ``[start, end]``."""
-    current, previous = _snapshots(spark, tables, start, end)
-    catalog = catalog_sets(current, previous)
+def recommendation_frame(spark: SparkSession, tables: str | None, start: str, end: str, as_of: Column | None = None) -> DataFrame:
+    """Tier rows of every batch date in ``[start, end]``; ages count back from ``as_of``, by default the batch date."""
+    offers = level_offers(*_snapshots(spark, tables, start, end))
     prefs = _range(spark, tables, "member_preferences", start, end).select("dt", "id_code", "pref_type", "cate_name", "brand_id", "score")
-    behavior = behavior_flags(_range(spark, tables, "spu_trades", start, end))
+    behavior = behavior_flags(_range(spark, tables, "spu_trades", start, end), as_of=as_of)
     levels = member_levels(_range(spark, tables, "member_profile", start, end).select("dt", "id_code", "brand_provider_level"))
-    return tier_rows(prefs, catalog, behavior, levels)
+    return tier_rows(prefs, offers, behavior, levels)
 
 
-def ranked_recommendations(spark: SparkSession, tables: str | None, start: str, end: str) -> DataFrame:
+def ranked_recommendations(spark: SparkSession, tables: str | None, start: str, end: str, as_of: Column | None = None) -> DataFrame:
     """Named, ranked recommendations of every batch date in ``[start, end]``."""
-    tiers = recommendation_frame(spark, tables, start, end)
-    names = _range(spark, tables, "spu_snapshots", start, end).select("dt", "spu_id", "spu_name").distinct()
     ranked = rank_within(
-        tiers, ["dt", "id_code", "priority"],
+        recommendation_frame(spark, tables, start, end, as_of), ["dt", "id_code", "priority"],
         [F.col("score").desc(), F.col("is_hot").desc(), F.col("spu_id").asc()],
     )
-    return ranked.join(names, ["dt", "spu_id"], "left").select(
+    return ranked.select(
         "id_code", (F.col("id_code") - F.lit(MEMBER_ID_OFFSET)).cast("long").alias("user_id"), "spu_id", "spu_name",
         F.col("rank_no").cast("int").alias("rank_no"), "score", "dt", "priority",
     )
@@ -343,6 +363,29 @@ def item_recommendation_reach(spark: SparkSession, tables: str, dt: str = DEFAUL
     )
 
 
+def recommend_backtest(
+    spark: SparkSession, tables: str | None, dt: str = DEFAULT_BATCH_DATE, cutoff: str = "2025-05-31"
+) -> DataFrame:
+    """How well each tier predicts purchases: recommendations as of ``cutoff`` against what members bought later.
+
+    Preferences, profile and catalogue are those of ``dt``, the only ones stored;
+    trades after the cut-off play no part in the recommendations.
+    """
+    as_of = F.lit(cutoff).cast("date")
+    recommended = ranked_recommendations(spark, tables, dt, dt, as_of)
+    bought = order_items(_range(spark, tables, "spu_trades", dt, dt)).where(F.col("paid_date") > as_of)
+    bought = bought.select("id_code", "spu_id").distinct().withColumn("hit", F.lit(True))
+    hit = F.col("hit").isNotNull()
+    return recommended.join(bought, ["id_code", "spu_id"], "left").groupBy("priority").agg(
+        F.count(F.lit(1)).alias("recommendations"),
+        F.count("hit").alias("hits"),
+        F.countDistinct("id_code").alias("members"),
+        F.countDistinct(F.when(hit, F.col("id_code"))).alias("members_hit"),
+        (F.count("hit") / F.count(F.lit(1))).alias("hit_rate"),
+        F.avg(F.when(hit, F.col("rank_no"))).alias("mean_hit_rank"),
+    )
+
+
 def run_recommendations(spark: SparkSession, tables: str | None, start: str, end: str, out_path: str) -> None:
     """Writes each batch date by ``(dt, priority)``, replacing every processed date whole.
 
@@ -492,3 +535,12 @@ ITEM_RECOMMENDATION_REACH_SQL = f"""
 SELECT spu_id, priority, count(DISTINCT id_code) AS members, count(*) FILTER (WHERE rank_no = 1) AS top_ranked, sum(score) AS total_score
 FROM ({RECOMMEND_ITEMS_SQL}) r GROUP BY spu_id, priority
 """
+
+RECOMMEND_BACKTEST_SQL = f"""
+WITH r AS ({RECOMMEND_ITEMS_SQL.replace("DATE '2025-06-30'", "DATE '2025-05-31'")}),
+bought AS (SELECT DISTINCT id_code, spu_id FROM ({ORDER_ITEM_DETAIL_SQL}) o WHERE paid_date > DATE '2025-05-31')
+SELECT r.priority, count(*) AS recommendations, count(b.spu_id) AS hits, count(DISTINCT r.id_code) AS members,
+       count(DISTINCT b.id_code) AS members_hit, count(b.spu_id) / count(*) AS hit_rate,
+       avg(r.rank_no) FILTER (WHERE b.spu_id IS NOT NULL) AS mean_hit_rank
+FROM r LEFT JOIN bought b ON b.id_code = r.id_code AND b.spu_id = r.spu_id GROUP BY r.priority
+"""

@@ -41,6 +41,7 @@ PAIRS = [
     (recommend.recommendation_tier_counts, recommend.RECOMMENDATION_TIER_COUNTS_SQL),
     (recommend.item_recommendation_reach, recommend.ITEM_RECOMMENDATION_REACH_SQL),
     (recommend.recommendation_backfill_counts, recommend.RECOMMENDATION_BACKFILL_COUNTS_SQL),
+    (recommend.recommend_backtest, recommend.RECOMMEND_BACKTEST_SQL),
     (sql_functions.bitmap_sql, sql_functions.BITMAP_SQL_SQL),
     (settlement.seller_net_sales_history, settlement.SELLER_NET_SALES_HISTORY_SQL),
     (dictionary.sync_value_dictionary, dictionary.SYNC_VALUE_DICTIONARY_SQL),
