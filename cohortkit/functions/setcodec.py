@@ -206,10 +206,9 @@ def encode_complements(key_table: DataFrame, sets: DataFrame, universe: DataFram
 
     ``universe`` is a keyless set table. Its containers are rendered once; a
     key's complement re-renders only the containers its set touches and
-    reuses the universe's rendering for all others. The key table (a
-    catalogue) is broadcast to the universe containers after a size check,
-    and the touched (key, container) pairs are removed with an anti join, so
-    the only wide shuffle is the final assembly, whose size is the output's.
+    reuses the universe's rendering for all others. Keys are paired with the
+    numbers of the containers, of which there are at most 65,536; the
+    containers' bytes join only the pairs that remain.
     """
     keys = key_table.columns
     u = universe.select(WORD, BITS).withColumn("_hi", F.shiftright(F.col(WORD), 10))
@@ -217,10 +216,10 @@ def encode_complements(key_table: DataFrame, sets: DataFrame, universe: DataFram
     touched = sets.select(*keys, F.shiftright(F.col(WORD), 10).alias("_hi")).distinct()
     inside = touched.join(u, "_hi").select(*keys, WORD, BITS)
     rerendered = render_containers(bitmap_andnot(inside, sets.select(*keys, WORD, BITS), keys), keys)
-    spread = shared.crossJoin(key_table)
-    t = touched
-    cond = [spread[c].eqNullSafe(t[c]) for c in [*keys, "_hi"]]
-    untouched = spread.join(t, cond, "left_anti").select(*keys, "_hi", "_card", "_chex", "_small")
+    numbers = u.agg(F.collect_set("_hi")).scalar()
+    spread = key_table.withColumn("_all", numbers).select(*keys, F.explode("_all").alias("_hi"))
+    cond = [spread[c].eqNullSafe(touched[c]) for c in [*keys, "_hi"]]
+    untouched = spread.join(touched, cond, "left_anti").join(shared, "_hi").select(*keys, "_hi", "_card", "_chex", "_small")
     encoded = assemble_sets(rerendered.unionByName(untouched), keys)
     # A key's complement is empty when its set covers the universe: |U| - |U and S| = 0,
     # counted on word rows without rendering anything.

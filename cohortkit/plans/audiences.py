@@ -88,18 +88,32 @@ def run_audience_membership(spark: SparkSession, tables: str | None, dt: str, ou
     table_overwrite(audience_membership(spark, tables, dt), out_path)
 
 
+def current_audience_queries(rule_table: str, manual_table: str) -> tuple[str, str]:
+    """Subqueries that have the database return only current audiences: rule rows below the limit, newest manual versions.
+
+    Versions of the same time are all returned; :func:`current_rows` chooses among them.
+    """
+    cols = "group_id, group_name, create_time, id_codes"
+    rule = f"(SELECT {cols} FROM {rule_table} WHERE CAST(group_id AS BIGINT) < {RULE_GROUP_LIMIT}) current_rules"
+    newest = f"SELECT {cols}, RANK() OVER (PARTITION BY group_id ORDER BY create_time DESC) AS age_rank FROM {manual_table}"
+    return rule, f"(SELECT {cols} FROM ({newest}) versions WHERE age_rank = 1) current_manual"
+
+
 def run_audience_membership_from_database(
     spark: SparkSession, target: JdbcTarget, rule_table: str, manual_table: str, out_path: str, slices: int = 40
 ) -> None:
-    """Reads rule and manual audiences from a serving database in parallel key ranges, expands the
-    current ones and replaces the whole membership table.
+    """Reads the current rule and manual audiences from a serving database in parallel key ranges, expands
+    them and replaces the whole membership table.
 
     Both tables hold ``group_id, group_name, create_time, id_codes``; the
     group id may be stored as digits in a string column.
     """
-    cols = ["group_id", "group_name", "create_time", "id_codes"]
-    rule = jdbc_range_scan(spark, target, rule_table, "group_id", slices).select(*cols).withColumn("group_source", F.lit("rule"))
-    manual = jdbc_range_scan(spark, target, manual_table, "group_id", slices).select(*cols).withColumn("group_source", F.lit("manual"))
+    sources = zip(("rule", "manual"), current_audience_queries(rule_table, manual_table))
+    rule, manual = (
+        jdbc_range_scan(spark, target, query, "group_id", slices)
+        .select("group_id", "group_name", "create_time", "id_codes").withColumn("group_source", F.lit(source))
+        for source, query in sources
+    )
     rows = rule.unionByName(manual).withColumn("group_id", F.col("group_id").cast("string"))
     table_overwrite(expand_audiences(rows), out_path)
 
@@ -263,11 +277,13 @@ def erase_departed_members(spark: SparkSession, tables: str | None, dt: str = DE
     before, now = (snapshot_scan(spark, tables, "member_profile", dt, lag_days=lag).select("id_code").distinct() for lag in (1, 0))
     departed = bitmap_collect(before.join(now, "id_code", "left_anti"), [])
     stored = rows.where("id_codes is not null").groupBy("digest").agg(F.first("id_codes").alias("id_codes"))
-    # Repeated words of one set are merged before anything is counted.
+    # Repeated words of one set are merged before anything is counted. The outer join
+    # has every set decoded even if nobody left, so that corrupt bytes never pass.
     sets = bitmap_merge(decode_rows(stored, ["digest"]), ["digest"])
+    gone = F.coalesce(F.bit_count(F.col(BITS).bitwiseAND(F.col("_gone"))), F.lit(0))
     removed = (
-        sets.join(departed.withColumnRenamed(BITS, "_gone"), WORD)
-        .groupBy("digest").agg(F.sum(F.bit_count(F.col(BITS).bitwiseAND(F.col("_gone")))).cast("long").alias("removed"))
+        sets.join(departed.withColumnRenamed(BITS, "_gone"), WORD, "left")
+        .groupBy("digest").agg(F.sum(gone).cast("long").alias("removed"))
         .where("removed > 0")
     )
     remaining = encode_sets(bitmap_andnot_all(sets.join(removed.select("digest"), "digest"), departed), ["digest"])

@@ -4,16 +4,19 @@ Partition overwrite is always *dynamic* (set per write, since the session
 default is static): only the partitions present in the written DataFrame are
 replaced, so a rerun of one batch leaves every other batch intact. When a
 rerun must drop partitions it no longer produces (for example a tier that
-vanished), pass ``replace_whole`` with the static keys to clear that whole
-slice first.
+vanished), pass ``replace_whole`` with the static keys to replace that whole
+slice.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -22,30 +25,63 @@ def is_table(target: str) -> bool:
     return "/" not in target
 
 
-def write_table(df: DataFrame, table: str, by: Sequence[str], replace_whole: Mapping[str, str] | None = None) -> None:
+def make_table(df: DataFrame, table: str, by: Sequence[str] = ()) -> bool:
+    """Creates ``table`` with the rows of ``df`` if the catalog lacks it, and says whether it did.
+
+    A session whose catalog doesn't outlive it forgets its tables, not their
+    files. Such files are put back under the table's name instead, and nothing is
+    written.
+    """
+    spark = df.sparkSession
+    if spark.catalog.tableExists(table):
+        return False
+    try:
+        df.write.format("parquet").partitionBy(*by).saveAsTable(table)
+        return True
+    except PySparkException as error:
+        if error.getCondition() != "LOCATION_ALREADY_EXISTS":
+            raise
+        location = error.getMessageParameters()["location"].strip("'")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+    partitions = f"PARTITIONED BY ({', '.join(by)})" if by else ""
+    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {partitions} LOCATION '{location}'")
+    if by:
+        spark.catalog.recoverPartitions(table)
+    return False
+
+
+def write_table(
+    df: DataFrame, table: str, by: Sequence[str], replace_whole: Mapping[str, object] | None = None
+) -> list[dict[str, str]]:
     """Writes ``df`` to a catalog table partitioned by ``by``, replacing only the partitions that it has.
 
     The table is made when it is missing. ``replace_whole`` works as in
-    :func:`partition_overwrite`.
+    :func:`partition_overwrite`; its stale partitions are dropped once the new
+    ones are in place, so a failed run leaves the table as it was. Returns the
+    partitions written, values as text.
     """
     spark = df.sparkSession
-    if not spark.catalog.tableExists(table):
-        df.write.format("parquet").partitionBy(*by).saveAsTable(table)
-        return
+    seen = Observation()
+    df = df.observe(seen, F.collect_set(F.struct(*(F.col(c).cast("string") for c in by))).alias("partitions"))
+    if not make_table(df, table, by):
+        columns = spark.table(table).columns
+        # Inserting into a table ignores the writer's own option, so the session's is set for the moment.
+        mode = "spark.sql.sources.partitionOverwriteMode"
+        before = spark.conf.get(mode)
+        spark.conf.set(mode, "dynamic")
+        try:
+            df.select(columns).write.insertInto(table, overwrite=True)
+        finally:
+            spark.conf.set(mode, before)
+    written = [dict(zip(by, row)) for row in seen.get["partitions"]]
     if replace_whole:
         spec = ", ".join(f"{k} = '{v}'" for k, v in replace_whole.items())
         for row in spark.sql(f"SHOW PARTITIONS {table} PARTITION ({spec})").collect():
-            old = ", ".join("{} = '{}'".format(*part.split("=", 1)) for part in row.partition.split("/"))
-            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({old})")
-    columns = spark.table(table).columns
-    # Inserting into a table ignores the writer's own option, so the session's is set for the moment.
-    mode = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(mode)
-    spark.conf.set(mode, "dynamic")
-    try:
-        df.select(columns).write.insertInto(table, overwrite=True)
-    finally:
-        spark.conf.set(mode, before)
+            old = {k: unquote(v) for k, v in (part.split("=", 1) for part in row.partition.split("/"))}
+            if old not in written:
+                values = ", ".join(f"{k} = '{v}'" for k, v in old.items())
+                spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({values})")
+    return written
 
 
 def partition_overwrite(
@@ -88,7 +124,8 @@ def partition_overwrite(
 def table_overwrite(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Replaces the whole table at ``path``, a folder or the name of a catalog table."""
     if is_table(path):
-        df.write.mode("overwrite").format(fmt).saveAsTable(path)
+        if not make_table(df, path):
+            df.select(df.sparkSession.table(path).columns).write.insertInto(path, overwrite=True)
         return
     df.write.mode("overwrite").format(fmt).save(path)
 

@@ -141,3 +141,17 @@ def test_erasing_rewrites_the_table_it_reads(spark, tmp_path):
     A.run_erase_departed_members(spark, str(tmp_path), DT, table)
     kept = {r.group_id: r.id_codes and bytes(r.id_codes) for r in spark.read.parquet(table).collect()}
     assert kept == {"1": encoded([8]), "2": encoded([]), "3": None}
+
+
+def test_corrupt_sets_fail_even_if_nobody_left(spark, tmp_path):
+    import datetime
+
+    spark.createDataFrame([(8, "2025-06-29"), (8, DT)], "id_code long, dt string").write.parquet(str(tmp_path / "member_profile.parquet"))
+    # Made-up set bytes with a flag that doesn't exist.
+    rows = [("1", "a", "manual", datetime.datetime(2025, 6, 1), bytearray(b"\x07\x01"), DT)]
+    schema = "group_id string, group_name string, group_source string, create_time timestamp_ntz, id_codes binary, dt string"
+    table = str(tmp_path / "audience_sets")
+    spark.createDataFrame(rows, schema).write.partitionBy("dt").parquet(table)
+    with pytest.raises(Exception, match="flag"):
+        A.run_erase_departed_members(spark, str(tmp_path), DT, table)
+    assert bytes(spark.read.parquet(table).first().id_codes) == b"\x07\x01"

@@ -22,3 +22,20 @@ def test_plan_shape(spark, sf001, query):
     assert "BatchEvalPython" not in plan
     for spec in re.findall(r"Window \[[^\]]*\], \[([^\]]*)\]", plan):
         assert spec.strip(), "window without a partition key"
+
+
+def test_ranked_recommendations_stay_with_their_members(spark, sf001):
+    """With a catalogue too large to broadcast, nothing is joined after the ranking and trades are scanned once."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        query = recommend.recommend_items(spark, sf001)._jdf.queryExecution()
+        plan, tables = query.executedPlan().toString(), query.optimizedPlan().toString()
+    finally:
+        spark.conf.set(setting, before)
+    ranked, evidence = re.split(r"Window \[", plan, maxsplit=1)
+    assert "Join" not in ranked and "Exchange" not in ranked
+    between = evidence.split("Union")[0]
+    assert "Join" not in between
+    assert len(re.findall(r"Relation \[.*trade_kind", tables)) == 1

@@ -83,7 +83,10 @@ def test_membership_from_database_reads_both_tables(spark, sf001, monkeypatch, t
         "rule_store": stored.where("group_source = 'rule'").drop("group_source", "dt"),
         "manual_store": stored.where("group_source = 'manual'").drop("group_source", "dt"),
     }
-    monkeypatch.setattr(audiences, "jdbc_range_scan", lambda spark_, target, table, key, slices=40: tables[table])
+    monkeypatch.setattr(
+        audiences, "jdbc_range_scan",
+        lambda spark_, target, query, key, slices=40: next(rows for name, rows in tables.items() if f"FROM {name}" in query),
+    )
     out = str(tmp_path / "members")
     audiences.run_audience_membership_from_database(spark, TARGET, "rule_store", "manual_store", out)
     got = sorted(map(tuple, spark.read.parquet(out).collect()))
