@@ -116,9 +116,10 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     docs.select("doc_id", digest(F.col("text")).alias("digest"), F.input_file_name().alias("file")).write.parquet(feed)
     groups = saved(confirmed(update_groups(spark, feed, f"{feed}-groups"), docs), "copies")
     repeated = may_contain(groups, "digest", digest(F.col("text")))
-    first = F.min(F.struct(F.isnull("doc_id").alias("missing"), F.col("doc_id").alias("id"), F.struct(*docs.columns).alias("row")))
+    # Columns such as maps have no order, so only the id decides.
+    first = F.min_by(F.struct(*docs.columns), F.struct(F.isnull("doc_id"), "doc_id"))
     singles = docs.where(~repeated)
-    return singles.union(docs.where(repeated).groupBy(digest(F.col("text")).alias("digest_of_text")).agg(first.alias("first")).select("first.row.*"))
+    return singles.union(docs.where(repeated).groupBy(digest(F.col("text")).alias("digest_of_text")).agg(first.alias("first")).select("first.*"))
 
 
 def document_copies(spark: SparkSession, source: str | None) -> DataFrame:

@@ -84,7 +84,7 @@ _TOKENIZERS: dict[int, WordTokenizer] = {}
 
 
 def word_tokenizer(definition: str) -> WordTokenizer:
-    """The tokenizer of this worker process, kept between tasks with the words it has seen."""
+    """The tokenizer of this worker process, kept between tasks; each task clears the words it has seen."""
     key = hash(definition)
     if key not in _TOKENIZERS:
         _TOKENIZERS[key] = WordTokenizer(definition)
@@ -125,7 +125,9 @@ def pack(
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = word_tokenizer(definition.value).encode
+        words = word_tokenizer(definition.value)
+        words.clear()
+        encode = words.encode
         next_sequence = TaskContext.get().partitionId() << shifts
         waiting: dict[int, list[tuple]] = {}
         ready: list[tuple] = []
@@ -160,6 +162,7 @@ def pack(
                     yield table()
         for size in sorted(waiting):
             close(size, waiting[size])
+        words.clear()
         if ready:
             yield table()
 

@@ -31,6 +31,7 @@ OPENING = bytes(range(128, 176))
 EDGES = b".,;:!?|*&%$#\"'()"
 DICTIONARY_BYTES = 1 << 16
 COUNTS = ("one", "two", "windows")
+SEQUENCES_HELD = 200_000
 #: Log-odds of a toxic text where labels say nothing: about one in twenty.
 PRIOR = -3.0
 
@@ -55,14 +56,22 @@ def sequences(text: bytes) -> set[bytes]:
 
 
 def count_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and ordinary texts of a task each sequence occurs."""
+    """In how many toxic and ordinary texts each sequence occurs, for a few texts at a time."""
+    counts = Counter(), Counter()
+
+    def table() -> pa.RecordBatch:
+        keys = list(counts[0] | counts[1])
+        columns = [pa.array(keys, pa.binary()), *(pa.array([c[k] for k in keys], pa.int64()) for c in (counts[1], counts[0]))]
+        for c in counts:
+            c.clear()
+        return pa.RecordBatch.from_arrays(columns, ["sequence", "toxic", "ordinary"])
+
     for batch in batches:
-        counts = Counter(), Counter()
         for text, toxic in zip(batch.column("text"), batch.column("toxic").to_pylist()):
             counts[toxic].update(sequences(text.as_py()))
-        keys = list(counts[0] | counts[1])
-        columns = [pa.array(keys, pa.binary()), *(pa.array([c[k] for k in keys], pa.int64()) for c in (counts[1], counts[0]))]
-        yield pa.RecordBatch.from_arrays(columns, ["sequence", "toxic", "ordinary"])
+            if len(counts[0]) + len(counts[1]) > SEQUENCES_HELD:
+                yield table()
+    yield table()
 
 
 class Windows:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -15,7 +17,7 @@ def write_tables(spark, folder, docs):
 
 
 def test_stages(spark, odd_docs, scratch_dir):
-    docs = write_tables(spark, scratch_dir, odd_docs)
+    docs = write_tables(spark, scratch_dir, odd_docs.withColumn("tags", F.create_map(F.lit("size"), "size")))
     texts = {r.text for r in docs.collect()}
     for _, stage in corpus_pipeline.STAGES[:-1]:
         out = stage(spark, docs, scratch_dir)
