@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 
 from cohortkit.llm.common import documents, join_groups, may_contain, saved, shared_folder
 
-#: State on disk, without preallocated files: there may be many small stores.
+#: State on disk. An executor may hold many small stores, so they share their memory and preallocate no files.
 STATE = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "200",
+    "spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": "8",
 }
 
 
