@@ -39,6 +39,21 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def saved_by(df: DataFrame, key: str, name: str) -> DataFrame:
+    """As ``saved``, in one hash bucket of ``key`` for each shuffle partition: joins on it don't shuffle the table again.
+
+    Buckets need an entry in the catalog, which is taken out again at once; the files stay.
+    """
+    spark = df.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    entry = f"{name}_{uuid.uuid4().hex}"
+    rows = df.repartition(buckets, key).write.bucketBy(buckets, key)
+    rows.option("path", f"{shared_folder(spark).rstrip('/')}/{entry}").saveAsTable(entry, format="parquet")
+    table = spark.table(entry)
+    spark.sql(f"DROP TABLE {entry}")
+    return table
+
+
 def may_contain(keys: DataFrame, key: str, value: Column, bits: int = 1 << 22) -> Column:
     """False where ``value`` is surely not among ``keys[key]``; a filter to put before a join on that key.
 

@@ -12,7 +12,8 @@ bytes) hashes lowest is taken, so equal passages always have equal samples.
    text. Each bucket sorts the suffixes by successive 8-byte keys, going on only
    with those still equal, and finds the passages that repeat an earlier one.
 3. Leading tokens that lie across a border between buckets have their passages
-   compared over all buckets.
+   compared over all buckets, in blocks of neighbours that overlap in most of
+   their bytes: only blocks whose overlap occurs again are taken apart.
 
 Splitters include the document, so a passage that a third of all documents
 share is still dealt to many buckets.
@@ -27,15 +28,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortkit.llm.common import ByteHash, documents, may_contain, mixed, saved, text_slices
+from cohortkit.llm.common import ByteHash, documents, may_contain, mixed, saved, saved_by, text_slices
 
 LENGTH = 100
 TOKEN = 37
 STARTS = LENGTH - TOKEN + 1  # a power of two
+BLOCK = 8
 PLACE = (1 << 31) - 1
-SAMPLES = "lead long, around long, doc_id long, start int, count int"
-MARKS = "doc_id long, start int, count int, lead long"
-CHECKED = "doc_id long, start int, count int, passage binary"
+#: A ``shape`` is a number of successive passages, plus ``LENGTH`` times the offset of what all of them contain.
+SAMPLES = "lead long, around long, doc_id long, start int, shape int"
+MARKS = "doc_id long, start int, shape int, lead long"
+AROUND = "lead long, doc_id long, start int, shape int, around binary"
+CHECKED = "doc_id long, start int, shape int, block binary"
 
 
 def table(schema: str, columns: list[np.ndarray | pa.Array]) -> pa.RecordBatch:
@@ -46,7 +50,7 @@ def table(schema: str, columns: list[np.ndarray | pa.Array]) -> pa.RecordBatch:
 
 
 def sample(data: np.ndarray, offsets: np.ndarray, tokens: ByteHash, around: ByteHash) -> tuple[np.ndarray, ...]:
-    """(lead, around, document, start, count): samples and the ``count`` passages from ``start`` that each stands for."""
+    """(lead, around, document, start, shape): samples and the passages from ``start`` that each stands for."""
     size = len(data)
     none = (np.zeros(0, np.int64),) * 5
     if size < LENGTH:
@@ -71,18 +75,17 @@ def sample(data: np.ndarray, offsets: np.ndarray, tokens: ByteHash, around: Byte
     first = np.flatnonzero(np.r_[True, chosen[1:] != chosen[:-1]])
     last = np.r_[first[1:], len(at)] - 1
     start, end, chosen = at[first], at[last], chosen[first]
-    count = end - start + 1
-    shape = ((chosen - start) * LENGTH + count).astype(np.uint64)
-    text = mixed(around.stretch(start, end + LENGTH) + shape * np.uint64(0x9E3779B97F4A7C15))
+    shape = (chosen - start) * LENGTH + end - start + 1
+    text = mixed(around.stretch(start, end + LENGTH) + shape.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
     document = np.searchsorted(offsets, start, "right") - 1
-    return hashed[chosen].view(np.int64), text.view(np.int64), document, start - offsets[document], count
+    return hashed[chosen].view(np.int64), text.view(np.int64), document, start - offsets[document], shape
 
 
 def sample_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     tokens, around = ByteHash(1), ByteHash(2)
     for ids, data, offsets in text_slices(batches):
-        lead, text, document, start, count = sample(data, offsets, tokens, around)
-        yield table(SAMPLES, [lead, text, ids.to_numpy(zero_copy_only=False)[document], start, count])
+        lead, text, document, start, shape = sample(data, offsets, tokens, around)
+        yield table(SAMPLES, [lead, text, ids.to_numpy(zero_copy_only=False)[document], start, shape])
 
 
 def mark_samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,7 +95,7 @@ def mark_samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     so their samples are passed on in any case.
     """
     before = np.zeros((5, 0), np.int64)  # the row before
-    held = np.zeros((5, 0), np.int64)  # lead, doc_id, start, count, whether to pass it on
+    held = np.zeros((5, 0), np.int64)  # lead, doc_id, start, shape, whether to pass it on
     edge = True
     for batch in batches:
         if not batch.num_rows:
@@ -105,12 +108,12 @@ def mark_samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         same, before = same[:, skip:], rows[:, -1:]
         known = same[0] & same[1]
         again = known & ~(same[2] & same[3])
-        lead, _, doc_id, start, count = rows
+        lead, _, doc_id, start, shape = rows
         if again.any():
             nothing = pa.nulls(int(again.sum()), pa.int64())
-            yield table(MARKS, [doc_id[again], start[again], count[again], nothing])
+            yield table(MARKS, [doc_id[again], start[again], shape[again], nothing])
         first = ~known
-        new = np.stack([lead, doc_id, start, count, same[0]])[:, first]
+        new = np.stack([lead, doc_id, start, shape, same[0]])[:, first]
         held = np.concatenate([held, new], axis=1)
         if edge and held.shape[1]:
             run = held[0] == held[0, 0]
@@ -130,7 +133,7 @@ def marked_rows(batch: pa.RecordBatch, name: str) -> tuple[np.ndarray, dict[str,
     lists = batch.column(name)
     flat = lists.flatten()
     lengths = np.array([0 if v is None else v for v in pa.compute.list_value_length(lists).to_pylist()], np.int64)
-    fields = {f: flat.field(f).to_numpy(zero_copy_only=False).astype(np.int64) for f in ("start", "count")}
+    fields = {f: flat.field(f).to_numpy(zero_copy_only=False).astype(np.int64) for f in ("start", "shape")}
     return np.r_[0, np.cumsum(lengths)], fields, flat
 
 
@@ -145,10 +148,11 @@ def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = np.flatnonzero(open_[ends[i] : ends[i + 1]]) + ends[i]
             if len(rows):
                 data = text.as_py()
-                for lead, start, count in zip(leads.take(pa.array(rows)).to_pylist(), fields["start"][rows].tolist(), fields["count"][rows].tolist()):
-                    out.append((lead, doc_id, start, count, data[start : start + count + LENGTH - 1]))
+                places = zip(leads.take(pa.array(rows)).to_pylist(), fields["start"][rows].tolist(), fields["shape"][rows].tolist())
+                for lead, start, shape in places:
+                    out.append((lead, doc_id, start, shape, data[start : start + shape % LENGTH + LENGTH - 1]))
         if out:
-            yield table("lead long, doc_id long, start int, count int, around binary", list(zip(*out)))
+            yield table(AROUND, list(zip(*out)))
 
 
 def equal_passages(group: np.ndarray, data: np.ndarray, offsets: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -183,28 +187,38 @@ def equal_passages(group: np.ndarray, data: np.ndarray, offsets: np.ndarray, cou
 
 
 def sort_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From texts sorted by lead: passages that repeat an earlier one, and at a bucket's borders the first of each."""
+    """From texts sorted by lead: passages that repeat an earlier one, and at a bucket's borders the first of each.
+
+    The latter come with their text, up to ``BLOCK`` neighbours in a row. Blocks
+    are counted from the leading token, so equal passages lie in equal ones.
+    """
+
+    def runs(passages: np.ndarray, *same: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where successive ``passages`` begin that agree in ``same``, and how many they are."""
+        joins = passages[1:] & passages[:-1]
+        for values in same:
+            joins &= values[1:] == values[:-1]
+        heads = np.flatnonzero(passages & ~np.r_[False, joins])
+        return heads, np.diff(np.r_[np.cumsum(passages)[heads] - 1, passages.sum()])
 
     def check(rows: pa.Table, border: np.ndarray) -> pa.RecordBatch:
-        lead, doc_id, start, counts = (rows.column(c).to_numpy() for c in ("lead", "doc_id", "start", "count"))
+        lead, doc_id, start, shape = (rows.column(c).to_numpy() for c in ("lead", "doc_id", "start", "shape"))
         texts = rows.column("around").combine_chunks().cast(pa.large_binary())
         offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
         data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
         group = np.cumsum(np.r_[False, lead[1:] != lead[:-1]])
-        row, step, first = equal_passages(group, data, offsets - offsets[0], counts.astype(np.int64))
+        row, step, first = equal_passages(group, data, offsets - offsets[0], (shape % LENGTH).astype(np.int64))
         place = start[row] + step
         again = (first != np.arange(len(first))) & ((doc_id[row] != doc_id[row[first]]) | (place != place[first]))
         open_ = border[row] & (first == np.arange(len(first)))
-        joins = np.r_[False, again[1:] & again[:-1] & (row[1:] == row[:-1])]
-        heads = np.flatnonzero(again & ~joins)
-        lengths = np.diff(np.r_[np.cumsum(again)[heads] - 1, again.sum()])
-        at = (offsets[row] - offsets[0] + step)[open_]
-        passages = [data[a : a + LENGTH].tobytes() for a in at.tolist()]
-        out = np.r_[heads, np.flatnonzero(open_)]
-        return table(
-            CHECKED,
-            [doc_id[row][out], place[out], np.r_[lengths, np.ones(len(at), np.int64)], [None] * len(heads) + passages],
-        )
+        heads, lengths = runs(again, row)
+        before_lead = shape[row] // LENGTH - step
+        blocks, sizes = runs(open_, row, before_lead // BLOCK)
+        at = (offsets[row] - offsets[0] + step)[blocks]
+        texts = [data[a:b].tobytes() for a, b in zip(at.tolist(), (at + sizes + LENGTH - 1).tolist())]
+        out = np.r_[heads, blocks]
+        shapes = np.r_[lengths, before_lead[blocks] % BLOCK * LENGTH + sizes]
+        return table(CHECKED, [doc_id[row][out], place[out], shapes, [None] * len(heads) + texts])
 
     waiting, at_start = None, None
     for batch in batches:
@@ -233,7 +247,7 @@ def remove_marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             change = np.zeros(len(text) + 1, np.int32)
             for (ends, fields, _), use in zip(marks, (certain, None)):
                 rows = slice(ends[i], ends[i + 1])
-                start, count = fields["start"][rows], fields["count"][rows]
+                start, count = fields["start"][rows], fields["shape"][rows] % LENGTH
                 if use is not None:
                     start, count = start[use[rows]], count[use[rows]]
                 np.add.at(change, np.minimum(start, len(text)), 1)
@@ -248,6 +262,27 @@ def remove_marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
+def repeats_in_blocks(blocks: DataFrame) -> DataFrame:
+    """Passages in ``blocks`` that equal an earlier one in another block.
+
+    Equal passages lie in blocks that share what all their passages contain, so
+    other blocks are left out before the rest is taken apart.
+    """
+    overlap = F.substring("block", F.expr(f"shape div {LENGTH} + 1"), F.lit(LENGTH - BLOCK + 1))
+    blocks = blocks.withColumn("overlap", F.xxhash64(overlap))
+    again = blocks.groupBy("overlap").count().where("count > 1")
+    steps = F.explode(F.sequence(F.lit(0), F.col("shape") % LENGTH - 1)).alias("step")
+    passages = blocks.where(may_contain(again, "overlap", F.col("overlap"))).select("doc_id", "start", "block", steps)
+    passages = passages.select(
+        "doc_id",
+        (F.col("start") + F.col("step")).alias("start"),
+        F.substring("block", F.col("step") + 1, F.lit(LENGTH)).alias("passage"),
+    )
+    place = Window.partitionBy("passage").orderBy("doc_id", "start")
+    later = passages.withColumn("rank", F.dense_rank().over(place)).where("rank > 1")
+    return later.select("doc_id", "start", F.lit(1).alias("shape"))
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Each document's size, the bytes that stay and the spans removed because they occur earlier.
 
@@ -261,22 +296,19 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     samples = texts.where("doc_id is not null").mapInArrow(sample_documents, SAMPLES)
     order = ["lead", "around", "doc_id", "start"]
     marks = samples.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(mark_samples, MARKS)
-    marks = saved(marks.groupBy("doc_id").agg(F.collect_list(F.struct("start", "count", "lead")).alias("marks")), "marks")
-    repeats = may_contain(marks, "doc_id", F.col("doc_id"))
-    affected = saved(texts.where(repeats).join(marks, "doc_id", "left"), "affected")
+    marks = marks.groupBy("doc_id").agg(F.collect_list(F.struct("start", "shape", "lead")).alias("marks"))
+    marks = saved_by(marks, "doc_id", "marks")
+    repeats = F.col("doc_id").isNotNull() & may_contain(marks, "doc_id", F.col("doc_id"))
+    affected = saved_by(texts.where(repeats).join(marks, "doc_id", "left"), "doc_id", "affected")
 
     order = ["lead", "doc_id", "start"]
-    around = affected.where("marks is not null").mapInArrow(
-        cut_out, "lead long, doc_id long, start int, count int, around binary"
-    )
+    around = affected.where("marks is not null").mapInArrow(cut_out, AROUND)
     checked = saved(
         around.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(sort_passages, CHECKED), "checked"
     )
-    place = Window.partitionBy("passage").orderBy("doc_id", "start")
-    over_borders = checked.where("passage is not null").withColumn("rank", F.dense_rank().over(place)).where("rank > 1")
-    columns = ["doc_id", "start", "count"]
-    found = checked.where("passage is null").select(columns).union(over_borders.select(columns))
-    found = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("checked"))
+    found = checked.where("block is null").select("doc_id", "start", "shape")
+    found = found.union(repeats_in_blocks(checked.where("block is not null")))
+    found = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "shape")).alias("checked"))
 
     size = F.octet_length("text").cast("long").alias("n_bytes")
     schema = "doc_id long, n_bytes long, kept binary, removed array<struct<start:int,end:int>>"

@@ -89,6 +89,21 @@ def test_repeated_passages(spark):
     assert got == plain_removal(rows)
 
 
+def test_a_line_common_to_all_documents_spans_buckets(spark):
+    rng = random.Random(4)
+    line = "".join(rng.choice("abcdefgh ") for _ in range(180))
+    ends = ["".join(rng.choice("xyz") for _ in range(n)) for n in (0, 1, 3, 8, 20, 60, 90)]
+    rows = [(i, f"{i:05}{rng.choice(ends)}{line}{rng.choice(ends)}{i * 7919:06}" * rng.choice((1, 1, 2))) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        found = repeated_passages.remove_repeats(docs).collect()
+    finally:
+        spark.conf.unset(coalesce)
+    assert {r.doc_id: (bytes(r.kept), [tuple(s) for s in r.removed]) for r in found} == plain_removal(rows)
+
+
 def test_passages_of_odd_rows(odd_docs, no_docs):
     assert repeated_passages.remove_repeats(no_docs).count() == 0
     rows = repeated_passages.remove_repeats(odd_docs).collect()
