@@ -1,16 +1,19 @@
-"""Packing: cut token sequences into reciprocal-capacity classes and fill fixed-length training sequences.
+"""Harmonic packing: documents in reciprocal-capacity classes fill training sequences of fixed length.
 
-Every document is cut into full sequences and pieces whose lengths are the
-capacity divided by 1, 2, 4, ... Each length is a class whose sequences take a
-fixed number of pieces, so they fill without padding and tasks fill them
-independently of each other: no shuffle, no shared state.
+Documents between a (k+1)-th and a k-th of a sequence form class k. Each of its
+sequences takes k of them whole, whatever their order, so tasks fill sequences
+independently of each other: no shuffle, no shared state. The room left is
+filled from a small reserve of documents, the only ones that are cut, besides
+those longer than a sequence.
 """
 
 from __future__ import annotations
 
 import os
 import unicodedata
+from collections import defaultdict, deque
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +26,9 @@ from cohortkit.llm.common import documents
 PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, `offset` long"
 )
-CACHED_WORDS = 500_000
+CACHED_WORDS = 300_000
+#: Pieces in a batch of results; at full length they take 16 MB.
+BATCH = 1000
 
 
 class WordTokenizer(dict):
@@ -91,18 +96,66 @@ def word_tokenizer(definition: str) -> WordTokenizer:
     return _TOKENIZERS[key]
 
 
-def cut(length: int, capacity: int) -> Iterator[tuple[int, int]]:
-    """(start, length) of the pieces of a document: full sequences, then ever smaller powers of two."""
-    start = 0
-    while length - start >= capacity:
-        yield start, capacity
-        start += capacity
-    size = capacity
-    while start < length:
-        size >>= 1
-        if length - start >= size:
-            yield start, size
-            start += size
+@dataclass(frozen=True)
+class Piece:
+    """Successive token ids of a document, 4 bytes each, from its ``start``-th on."""
+
+    doc_id: int | None
+    start: int
+    ids: bytes
+    doc_tokens: int
+
+    def __len__(self) -> int:
+        return len(self.ids) // 4
+
+    def part(self, start: int, end: int | None = None) -> Piece:
+        return replace(self, start=self.start + start, ids=self.ids[4 * start : None if end is None else 4 * end])
+
+
+def take(pieces: deque[Piece], size: int) -> list[Piece]:
+    """Removes ``size`` tokens from the front of ``pieces``, cutting the last one where needed."""
+    taken = []
+    while size:
+        piece = pieces.popleft()
+        if len(piece) > size:
+            pieces.appendleft(piece.part(size))
+            piece = piece.part(0, size)
+        taken.append(piece)
+        size -= len(piece)
+    return taken
+
+
+def fill(documents: Iterator[Piece], capacity: int) -> Iterator[list[Piece]]:
+    """Sequences of exactly ``capacity`` tokens; what is left in the end goes to ones of a power of two each."""
+    classes: dict[int, list[Piece]] = defaultdict(list)
+    reserve: deque[Piece] = deque()
+    reserved = 0
+    for document in documents:
+        whole = len(document) - len(document) % capacity
+        for start in range(0, whole, capacity):
+            yield [document.part(start, start + capacity)]
+        rest = document.part(whole)
+        if not len(rest):
+            continue
+        if reserved < capacity:
+            reserve.append(rest)
+            reserved += len(rest)
+            continue
+        count = capacity // len(rest)
+        classes[count].append(rest)
+        if len(classes[count]) == count:
+            members = classes.pop(count)
+            room = capacity - sum(map(len, members))
+            reserved -= room
+            yield members + take(reserve, room)
+    for members in classes.values():
+        reserve.extend(members)
+    left, size = sum(map(len, reserve)), capacity
+    while left:
+        while size > left:
+            size //= 2
+        yield take(reserve, size)
+        left -= size
 
 
 def pack(
@@ -111,9 +164,9 @@ def pack(
     """Pieces of all documents with their token ids and their places in sequences of ``capacity`` tokens.
 
     ``tokenizer`` is the path of a tokenizer definition, read where this is
-    called. ``capacity`` is a power of two. A sequence holds pieces of one
-    length; the last ones of a task may be shorter than ``capacity``, then they
-    are again a power of two long, so no sequence needs padding.
+    called. ``capacity`` is a power of two. The last sequences of a task may be
+    shorter than ``capacity``, then they are again a power of two long, so no
+    sequence needs padding.
 
     A missing or empty text is the single end token. Rows are packed one by
     one: a repeated row is packed again, a missing ``doc_id`` stays missing.
@@ -128,19 +181,13 @@ def pack(
         words = word_tokenizer(definition.value)
         words.clear()
         encode = words.encode
-        next_sequence = TaskContext.get().partitionId() << shifts
-        waiting: dict[int, list[tuple]] = {}
         ready: list[tuple] = []
 
-        def close(size: int, rows: list[tuple]) -> None:
-            """Gives ``rows`` to sequences of a power of two each, the largest first."""
-            nonlocal next_sequence
-            first = 0
-            while first < len(rows):
-                count = 1 << ((len(rows) - first).bit_length() - 1)
-                ready.extend((*r, next_sequence, k * size) for k, r in enumerate(rows[first : first + count]))
-                next_sequence += 1
-                first += count
+        def tokenized() -> Iterator[Piece]:
+            for batch in batches:
+                for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+                    ids = encode(text.as_py()) + end
+                    yield Piece(doc_id, 0, ids, len(ids) // 4)
 
         def table() -> pa.RecordBatch:
             names = ("doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset")
@@ -149,19 +196,13 @@ def pack(
             ready.clear()
             return out
 
-        for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = encode(text.as_py()) + end
-                tokens = len(ids) // 4
-                for start, size in cut(tokens, capacity):
-                    rows = waiting.setdefault(size, [])
-                    rows.append((doc_id, start, size, ids[4 * start : 4 * (start + size)], tokens))
-                    if len(rows) * size == capacity:
-                        close(size, waiting.pop(size))
-                if len(ready) >= 5000:
-                    yield table()
-        for size in sorted(waiting):
-            close(size, waiting[size])
+        for sequence, pieces in enumerate(fill(tokenized(), capacity), TaskContext.get().partitionId() << shifts):
+            offset = 0
+            for p in pieces:
+                ready.append((p.doc_id, p.start, len(p), p.ids, p.doc_tokens, sequence, offset))
+                offset += len(p)
+            if len(ready) >= BATCH:
+                yield table()
         words.clear()
         if ready:
             yield table()
