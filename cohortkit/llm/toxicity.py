@@ -31,7 +31,7 @@ OPENING = bytes(range(128, 176))
 EDGES = b".,;:!?|*&%$#\"'()"
 DICTIONARY_BYTES = 1 << 16
 COUNTS = ("one", "two", "windows")
-SEQUENCES_HELD = 200_000
+SEQUENCES_HELD = 100_000
 #: Log-odds of a toxic text where labels say nothing: about one in twenty.
 PRIOR = -3.0
 
@@ -60,7 +60,7 @@ def count_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     counts = Counter(), Counter()
 
     def table() -> pa.RecordBatch:
-        keys = list(counts[0] | counts[1])
+        keys = list(counts[0].keys() | counts[1].keys())
         columns = [pa.array(keys, pa.binary()), *(pa.array([c[k] for k in keys], pa.int64()) for c in (counts[1], counts[0]))]
         for c in counts:
             c.clear()
