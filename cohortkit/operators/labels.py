@@ -9,7 +9,7 @@ the shuffle, so repeated rows and popular values cost one row per 64 members.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -65,29 +65,29 @@ def label_index_by_dims(df: DataFrame, id_col: str, dims: Sequence[str], labels:
     return bitmap_merge(rows, [*dims, LABEL_NAME, LABEL_VALUE])
 
 
-def label_index_by_grouping_sets(df: DataFrame, id_col: str, dims: Sequence[str], labels: Sequence[str]) -> DataFrame:
-    """The same set table through one grouping set per label, reshaped back to label rows.
+def label_index_by_grains(df: DataFrame, id_col: str, grains: Mapping[str, Sequence[str]], labels: Sequence[str]) -> DataFrame:
+    """Set tables of several grains from one scan: keys ``grain, dims, label_name, label_value``.
 
-    ``grouping(label) = 0`` marks the label a row belongs to, which tells a
-    rolled-up NULL from a NULL value in the data. Limited to 64 grouping
-    columns; :func:`label_index_by_dims` has no such limit.
+    ``grains`` names the input dimensions of each grain; the array ``dims`` holds
+    their values in that order. There is one grouping set for each grain. A row
+    without a value for some dimension still counts for the grains that don't use it.
     """
-    proj = label_projection(df, id_col, dims, labels).where(F.col(id_col).isNotNull())
-    proj = proj.withColumn(WORD, word_of(id_col)).withColumn(BITS, bit_of(id_col))
-    sets = [[*dims, c, WORD] for c in labels]
-    grouped = proj.groupingSets(sets, *dims, *labels, WORD).agg(
-        F.bit_or(BITS).alias(BITS), *[F.grouping(c).alias(f"_g_{i}") for i, c in enumerate(labels)]
+    used = list(dict.fromkeys(d for dims in grains.values() for d in dims))
+    narrow = label_projection(df, id_col, used, labels).unpivot([id_col, *used], list(labels), LABEL_NAME, LABEL_VALUE)
+    rows = narrow.where(F.col(LABEL_VALUE).isNotNull() & F.col(id_col).isNotNull()).select(
+        *used, LABEL_NAME, LABEL_VALUE, word_of(id_col).alias(WORD), bit_of(id_col).alias(BITS)
     )
-    name = F.lit(None).cast("string")
-    value = F.lit(None).cast("string")
-    for i, c in reversed(list(enumerate(labels))):
-        name = F.when(F.col(f"_g_{i}") == 0, F.lit(c)).otherwise(name)
-        value = F.when(F.col(f"_g_{i}") == 0, F.col(c)).otherwise(value)
-    out = grouped.select(*dims, name.alias(LABEL_NAME), value.alias(LABEL_VALUE), WORD, BITS)
-    cond = F.col(LABEL_VALUE).isNotNull()
-    for d in dims:
-        cond = cond & F.col(d).isNotNull()
-    return out.where(cond)
+    tail = [LABEL_NAME, LABEL_VALUE, WORD]
+    grouped = rows.groupingSets([[*dims, *tail] for dims in grains.values()], *used, *tail).agg(
+        F.bit_or(BITS).alias(BITS), F.array(*[F.grouping(d) == 0 for d in used]).cast("array<boolean>").alias("grouped")
+    )
+    known = F.lit(None).cast("struct<grain:string,dims:array<string>>")
+    for grain, dims in grains.items():
+        values = F.array(*dims).cast("array<string>")
+        here = F.col("grouped") == F.array(*[F.lit(d in dims) for d in used]).cast("array<boolean>")
+        known = F.when(here, F.struct(F.lit(grain).alias("grain"), values.alias("dims"))).otherwise(known)
+    out = grouped.select(known.alias("known"), LABEL_NAME, LABEL_VALUE, WORD, BITS)
+    return out.where(~F.exists("known.dims", lambda d: d.isNull())).select("known.*", LABEL_NAME, LABEL_VALUE, WORD, BITS)
 
 
 def grain_projection(index: DataFrame, grain: str, layout: str = "serving") -> DataFrame:

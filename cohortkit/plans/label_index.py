@@ -14,7 +14,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.config import DEFAULT_BATCH_DATE
@@ -26,6 +26,7 @@ from cohortkit.operators.labels import (
     LABEL_VALUE,
     grain_projection,
     label_index_by_dims,
+    label_index_by_grains,
     label_null_audit,
 )
 from cohortkit.operators.sets import bitmap_cardinality
@@ -144,6 +145,35 @@ def publish_label_index_product(spark: SparkSession, tables: str, dt: str = DEFA
     return build_serving_index(spark, tables, PRODUCT_TABLE, PRODUCT_LABELS, dt, "user&product")
 
 
+def publish_purchase_indexes(spark: SparkSession, tables: str | None, dt: str = DEFAULT_BATCH_DATE, parted: str | None = None) -> DataFrame:
+    """Serving rows of all five purchase grains from one scan of the product profile, told apart by ``grain``.
+
+    Dimensions that a grain doesn't have are NULL. :func:`purchase_index` gives the rows of one grain.
+    """
+    grains = {grain: dims for grain, dims in GRAIN_INPUT_DIMS.items() if dims}
+    snap = snapshot_scan(spark, tables, PRODUCT_TABLE, dt)
+    sets = label_index_by_grains(snap, "id_code", grains, PRODUCT_LABELS)
+    encoded = encode_sets(sets, ["grain", "dims", LABEL_NAME, LABEL_VALUE])
+
+    def dimension(name: str) -> Column:
+        at = F.lit(None).cast("int")
+        for grain in grains:
+            if name in GRAINS[grain]:
+                at = F.when(F.col("grain") == grain, GRAINS[grain].index(name)).otherwise(at)
+        return F.get("dims", at).alias(name)
+
+    names = dict.fromkeys(name for grain in grains for name in GRAINS[grain])
+    return encoded.select(
+        "grain", *map(dimension, names), LABEL_VALUE, F.col(LABEL_NAME).alias("label_id"), LABEL_NAME,
+        base64_text("serving").alias("id_codes"), F.lit(parted or f"{dt}-23").alias("parted"),
+    )
+
+
+def purchase_index(rows: DataFrame, grain: str) -> DataFrame:
+    """The rows of one grain of :func:`publish_purchase_indexes`, in the layout of its serving table."""
+    return grain_projection(rows.where(F.col("grain") == grain), grain, "serving")
+
+
 def persist_label_index(spark: SparkSession, tables: str, dt: str = DEFAULT_BATCH_DATE) -> DataFrame:
     """User-grain warehouse rows, daily strategy (stored under the next day)."""
     return build_warehouse_index(spark, tables, PROFILE_TABLE, PROFILE_LABELS, dt, "user", "day")
@@ -200,6 +230,19 @@ def run_publish(
         rows.unpersist()
 
 
+def run_publish_purchase_indexes(
+    spark: SparkSession, source: str | None, dt: str, target: JdbcTarget, out_tables: Mapping[str, str],
+    parted: str | None = None, batch_size: int = 2000, writers: int = 20,
+) -> None:
+    """Appends the index of each purchase grain in ``out_tables`` to its table; all come from one computation."""
+    rows = publish_purchase_indexes(spark, source, dt, parted).persist()
+    try:
+        for grain, table in out_tables.items():
+            jdbc_append(purchase_index(rows, grain), target, table, batch_size=batch_size, writers=writers)
+    finally:
+        rows.unpersist()
+
+
 def run_persist(
     spark: SparkSession, source: str | None, table: str, labels: Sequence[str], dt: str, grain: str,
     strategy: str, warehouse_path: str,

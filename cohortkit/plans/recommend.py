@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.config import DEFAULT_BATCH_DATE
 from cohortkit.functions.columns import MEMBER_ID_OFFSET, digits, event_date
+from cohortkit.operators.joins import popular_keys, spread_join
 from cohortkit.operators.windows import rank_within
 from cohortkit.sources.sinks import partition_overwrite
 from cohortkit.sources.tables import read_table, shift_date
@@ -161,6 +162,9 @@ def behavior_item_sets(spark: SparkSession, tables: str, dt: str = DEFAULT_BATCH
 # --- preferences ------------------------------------------------------------------------
 
 
+PREFERENCE_KEY = ["dt", "set_kind", "set_key"]
+
+
 def preference_keys(prefs: DataFrame) -> DataFrame:
     """``(dt, id_code, pref_type, set_kind, set_key, score)``: the catalogue key each preference row points at."""
     key = F.when(F.col("pref_type") == "category", F.col("cate_name")).when(F.col("pref_type") == "brand", digits("brand_id"))
@@ -170,11 +174,14 @@ def preference_keys(prefs: DataFrame) -> DataFrame:
 
 
 def preference_scores(prefs: DataFrame, catalog: DataFrame) -> DataFrame:
-    """``(dt, id_code, spu_id, pref_type, score)``: preference scores spread to items and summed."""
+    """``(dt, id_code, spu_id, pref_type, score)``: preference scores spread to items and summed.
+
+    Members of a popular category or brand are dealt over several tasks.
+    """
     keyed = preference_keys(prefs).where(F.col("set_key").isNotNull())
     items = catalog.where(F.col("set_kind").isin("category", "brand"))
     return (
-        keyed.join(items, ["dt", "set_kind", "set_key"])
+        spread_join(keyed, items, PREFERENCE_KEY, "id_code", popular_keys(keyed, PREFERENCE_KEY))
         .groupBy("dt", "id_code", "spu_id", "pref_type")
         .agg(F.sum(F.coalesce(F.col("score"), F.lit(0).cast("long"))).cast("long").alias("score"))
     )
@@ -243,8 +250,10 @@ def tier_rows(prefs: DataFrame, offers: DataFrame, behavior: DataFrame, levels:
     window cluster on keys that start with those two, so the member-by-item
     rows the preferences fan out to are aggregated where they are produced.
     Where the offers are too many to broadcast, the preferences meet them by
-    category or brand, and their items go back to the members once.
+    category or brand, popular ones in several tasks, and their items go back
+    to the members once.
     """
+    popular = popular_keys(preference_keys(prefs).where(F.col("set_key").isNotNull()), PREFERENCE_KEY)
     # An explicit count keeps adaptive execution from folding the small
     # preference and behaviour rows into one task before they fan out.
     parts = int(prefs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -254,10 +263,9 @@ def tier_rows(prefs: DataFrame, offers: DataFrame, behavior: DataFrame, levels:
     item = ["dt", "id_code", "spu_id", "spu_name", "h", "n"]
     by_key = offers.select("dt", "level", "spu_id", "spu_name", "h", "n", F.explode("keys").alias("key")).select("*", "key.*").drop("key")
     no, none = F.lit(False), F.lit(0).cast("long")
+    keyed = preference_keys(prefs).where(F.col("set_key").isNotNull()).join(member_levels, ["dt", "id_code"])
     wanted = (
-        preference_keys(prefs).where(F.col("set_key").isNotNull())
-        .join(member_levels, ["dt", "id_code"])
-        .join(by_key, ["dt", "set_kind", "set_key", "level"])
+        spread_join(keyed, by_key, [*PREFERENCE_KEY, "level"], "id_code", popular)
         .select(
             *item, (F.col("pref_type") == "category").alias("c"), (F.col("pref_type") == "brand").alias("b"),
             no.alias("k"), no.alias("r"), no.alias("y"), F.coalesce(F.col("score"), none).alias("score"),

@@ -9,11 +9,10 @@ serving tables are keyed by ``parted``).
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -35,24 +34,29 @@ def jdbc_scan(spark: SparkSession, target: JdbcTarget, table: str, predicate: st
     return df.where(predicate) if predicate else df
 
 
-def key_bounds(df: DataFrame, key: str) -> DataFrame:
-    """One row: numeric minimum and maximum of ``key`` (which may be a string of digits)."""
-    k = F.col(key).cast("long")
-    return df.agg(F.min(k).alias("lower"), F.max(k).alias("upper"))
-
-
 RANGE_KEY = "range_key"
 
 
-def range_scan_queries(table: str, key: str) -> tuple[str, str]:
-    """SQL for the bounds query and for the keyed table of :func:`jdbc_range_scan`.
+def range_scan_queries(table: str, key: str, slices: int) -> tuple[str, str]:
+    """SQL for the borders query and for the keyed table of :func:`jdbc_range_scan`.
 
     The key is cast to BIGINT inside the database, so keys stored as digit
     strings split numerically rather than as text.
     """
-    bounds = f"(SELECT MIN(CAST({key} AS BIGINT)) AS lower, MAX(CAST({key} AS BIGINT)) AS upper FROM {table}) b"
+    keys = f"SELECT CAST({key} AS BIGINT) AS {RANGE_KEY} FROM {table}"
+    tiles = f"SELECT {RANGE_KEY}, NTILE({slices}) OVER (ORDER BY {RANGE_KEY}) AS slice FROM ({keys}) k WHERE {RANGE_KEY} IS NOT NULL"
+    borders = f"(SELECT MIN({RANGE_KEY}) AS border FROM ({tiles}) t GROUP BY slice) b"
     keyed = f"(SELECT *, CAST({key} AS BIGINT) AS {RANGE_KEY} FROM {table}) r"
-    return bounds, keyed
+    return borders, keyed
+
+
+def range_predicates(borders: Iterable[int]) -> list[str]:
+    """Conditions that together hold for every row once: the key lies between two neighbouring borders, or is NULL."""
+    inner = sorted(set(borders))[1:]
+    if not inner:
+        return ["1 = 1"]
+    between = [f"{RANGE_KEY} >= {a} AND {RANGE_KEY} < {b}" for a, b in zip(inner, inner[1:])]
+    return [f"{RANGE_KEY} < {inner[0]} OR {RANGE_KEY} IS NULL", *between, f"{RANGE_KEY} >= {inner[-1]}"]
 
 
 def jdbc_range_scan(
@@ -63,29 +67,18 @@ def jdbc_range_scan(
     slices: int = 40,
     predicate: str | None = None,
 ) -> DataFrame:
-    """Reads ``table`` over ``slices`` parallel connections split on the numeric value of ``key``.
-
-    The bounds come from a min/max query run inside the database (one row
-    returns). They only split the range: every row is read whatever its key,
-    and ``predicate`` filters separately. ``table`` may be a subquery in
-    parentheses with an alias, so engine-specific clauses reach the database.
+    """Reads ``table`` over up to ``slices`` parallel connections split on the numeric value of ``key``.
+
+    The database cuts its keys into slices of equal row counts and returns one
+    border for each, so gaps and crowded ranges don't make some connections read
+    more than others; only the rows of one repeated key stay together. Every row is
+    read whatever its key, and ``predicate`` filters separately. ``table`` may be
+    a subquery in parentheses with an alias, so engine-specific clauses reach the
+    database.
     """
-    bounds_sql, keyed_sql = range_scan_queries(table, key)
-    row = spark.read.format("jdbc").options(**target.options(dbtable=bounds_sql)).load().first()
-    if row is None or row["lower"] is None:
-        return jdbc_scan(spark, target, table, predicate)
-    lower, upper = int(row["lower"]), int(row["upper"])
-    df = (
-        spark.read.format("jdbc")
-        .options(
-            **target.options(
-                dbtable=keyed_sql, partitionColumn=RANGE_KEY, lowerBound=lower, upperBound=upper + 1,
-                numPartitions=max(1, min(slices, upper - lower + 1)),
-            )
-        )
-        .load()
-        .drop(RANGE_KEY)
-    )
+    borders_sql, keyed_sql = range_scan_queries(table, key, slices)
+    borders = [int(r.border) for r in jdbc_scan(spark, target, borders_sql).collect()]
+    df = spark.read.jdbc(target.url, keyed_sql, predicates=range_predicates(borders), properties=target.options()).drop(RANGE_KEY)
     return df.where(predicate) if predicate else df
 
 

@@ -100,11 +100,11 @@ def test_sampled_jaccard_on_large_sets(spark):
 
 
 def test_grouping_sets_index_matches_unpivot_on_profile(spark, sf001):
-    from cohortkit.operators.labels import label_index_by_dims, label_index_by_grouping_sets
+    from cohortkit.operators.labels import label_index_by_dims, label_index_by_grains
     from cohortkit.plans.label_index import PROFILE_LABELS
     from cohortkit.sources.tables import snapshot_scan
 
     profile = snapshot_scan(spark, sf001, "member_profile", D)
     a = label_index_by_dims(profile, "id_code", [], PROFILE_LABELS)
-    b = label_index_by_grouping_sets(profile, "id_code", [], PROFILE_LABELS)
+    b = label_index_by_grains(profile, "id_code", {"user": []}, PROFILE_LABELS)
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.select(*a.columns).collect()))

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from cohortkit.operators.labels import label_index_by_dims, label_index_by_grouping_sets
+from cohortkit.operators.labels import label_index_by_dims, label_index_by_grains
 from cohortkit.operators.sets import bitmap_explode
 from cohortkit.plans import label_index as L
 from helpers import duckdb_rows
@@ -69,9 +69,9 @@ def test_edge_rows(spark):
     sets = label_index_by_dims(df, "id_code", ["dim"], ["lab"])
     got = sorted((r.dim, r.label_value, r.id_code) for r in bitmap_explode(sets).collect())
     assert got == [("a", "", 2), ("a", "X,Y", 5), ("a", "x,y", 1)]
-    via_sets = sorted((r.dim, r.label_value, r.id_code) for r in bitmap_explode(
-        label_index_by_grouping_sets(df, "id_code", ["dim"], ["lab"])).collect())
-    assert via_sets == got
+    grains = bitmap_explode(label_index_by_grains(df, "id_code", {"by dim": ["dim"], "all": []}, ["lab"])).collect()
+    assert sorted((r.dims[0], r.label_value, r.id_code) for r in grains if r.grain == "by dim") == got
+    assert sorted((r.label_value, r.id_code) for r in grains if r.grain == "all") == [("", 2), ("X,Y", 5), ("x,y", 1), ("x,y", 3)]
 
 
 def test_many_labels_have_no_column_cap(spark):

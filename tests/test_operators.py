@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions import setcodec as C
 from cohortkit.functions.columns import account_id, lookback_filter, member_id, period_activity_filter
-from cohortkit.operators.joins import dimension_left_join
+from cohortkit.operators.joins import dimension_left_join, popular_keys, spread_join
 from cohortkit.operators.sets import bitmap_collect, bitmap_init
 from cohortkit.operators.windows import latest_per_key, ordered_preview
 from cohortkit.plans import audiences, label_index, recommend, tags
-from cohortkit.sources.jdbc import JdbcTarget, key_bounds
+from cohortkit.sources.jdbc import JdbcTarget
 from cohortkit.sources.sinks import read_partitioned
 from cohortkit.sources.tables import date_range_scan, partition_scan, snapshot_scan
 from plain_encoder import encoded
@@ -54,8 +54,6 @@ def test_scans_and_bounds(spark, sf001):
     assert date_range_scan(spark, sf001, "spu_snapshots", "2025-06-29", "2025-06-30").select("dt").distinct().count() == 2
     assert snapshot_scan(spark, sf001, "spu_snapshots", "2025-06-30", lag_days=1).select("dt").distinct().collect()[0].dt == "2025-06-29"
     assert partition_scan(snapshot_scan(spark, sf001, "spu_snapshots", "2025-06-30"), {}).count() > 0
-    b = key_bounds(spark.createDataFrame([("100002",), ("99",)], "group_id string"), "group_id").first()
-    assert (b.lower, b.upper) == (99, 100002)
 
 
 def test_score_map(spark, sf001):
@@ -81,3 +79,22 @@ def test_table_writing_jobs(spark, sf001, tmp_path, monkeypatch):
     label_index.run_exchange(stored_index, "user", {"update_strategy": "day"}, "20250701013000", target, "user_labels")
     assert calls == [("user_labels", 2_000_000, 40, stored_index.count())]
     assert os.path.isdir(members)
+
+
+def test_popular_keys_are_spread(spark):
+    # Two thirds of all rows share one key.
+    rows = spark.range(30_000).select("id", F.when(F.col("id") % 3 > 0, F.lit(0)).otherwise(F.col("id")).alias("k"), F.lit("d").alias("dt"))
+    lookup = spark.range(0, 30_000, 3).select(F.col("id").alias("k"), F.lit("d").alias("dt"), (F.col("id") % 2).alias("x"))
+    lookup = lookup.union(lookup.where("k = 0").withColumn("x", F.lit(7).cast("long")))
+    popular = popular_keys(rows, ["k"])
+    assert [tuple(r) for r in popular.collect()] == [(0, 43)]
+    for name, value in (("spark.sql.autoBroadcastJoinThreshold", "-1"), ("spark.sql.adaptive.coalescePartitions.enabled", "false")):
+        spark.conf.set(name, value)
+    try:
+        joined = spread_join(rows, lookup, ["dt", "k"], "id", popular)
+        tasks = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+        assert sorted(map(tuple, joined.select("id", "k", "x").collect())) == sorted(map(tuple, rows.join(lookup, ["dt", "k"]).select("id", "k", "x").collect()))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(tasks) == 8 and max(tasks) < 0.3 * sum(tasks)

@@ -6,7 +6,7 @@ import duckdb
 
 from cohortkit.plans import dictionary, label_index, tags
 from cohortkit.sources import jdbc
-from cohortkit.sources.jdbc import JdbcTarget, range_scan_queries
+from cohortkit.sources.jdbc import JdbcTarget, range_predicates, range_scan_queries
 
 # Made-up connection details for the test; nothing connects to them.
 TARGET = JdbcTarget("jdbc:example://serving/profile", {"user": "writer"})
@@ -26,18 +26,28 @@ def test_target_options_carry_batch_and_writers():
                     "numPartitions": "20", "isolationLevel": "NONE"}
 
 
-def test_range_scan_casts_digit_keys():
-    bounds, keyed = range_scan_queries("audience_store", "group_id")
-    assert "MIN(CAST(group_id AS BIGINT))" in bounds and "CAST(group_id AS BIGINT) AS range_key" in keyed
+def sliced_rows(con, table, key, slices):
+    """The rows that each connection of a range scan reads, by the generated SQL."""
+    borders, keyed = range_scan_queries(table, key, slices)
+    found = [r[0] for r in con.execute(f"SELECT border FROM {borders}").fetchall()]
+    return [con.execute(f"SELECT {key} FROM {keyed} WHERE {p}").fetchall() for p in range_predicates(found)]
 
 
-def test_range_queries_accept_a_subquery():
+def test_range_queries_accept_digit_keys_and_subqueries():
     con = duckdb.connect()
-    con.execute("CREATE TABLE store AS SELECT '7' AS group_id UNION ALL SELECT '12'")
+    con.execute("CREATE TABLE store AS SELECT '7' AS group_id UNION ALL SELECT '12' UNION ALL SELECT NULL")
     for table in ("store", "(SELECT * FROM store) s"):
-        bounds, keyed = range_scan_queries(table, "group_id")
-        assert con.execute(f"SELECT * FROM {bounds}").fetchall() == [(7, 12)]
-        assert sorted(con.execute(f"SELECT * FROM {keyed}").fetchall()) == [("12", 12), ("7", 7)]
+        assert [sorted(rows, key=str) for rows in sliced_rows(con, table, "group_id", 2)] == [[("7",), (None,)], [("12",)]]
+    assert len(sliced_rows(con, "(SELECT * FROM store WHERE group_id IS NULL) s", "group_id", 4)[0]) == 1
+
+
+def test_slices_of_a_skewed_key_are_alike():
+    con = duckdb.connect()
+    # Most keys crowd at the start; a few lie very far away, and one repeats.
+    con.execute("CREATE TABLE store AS SELECT range AS k FROM range(9000) UNION ALL SELECT range * 1000000007 FROM range(1000) UNION ALL SELECT 5000 FROM range(2000)")
+    parts = sliced_rows(con, "store", "k", 40)
+    assert sum(map(len, parts)) == 12000
+    assert sorted(map(len, parts))[-2] <= 2 * 12000 / 40 and len(parts) > 30
 
 
 def test_publish_appends_rows_and_reports_nulls(spark, sf001, monkeypatch):
@@ -52,6 +62,22 @@ def test_publish_appends_rows_and_reports_nulls(spark, sf001, monkeypatch):
     assert rec.calls[1][3] == rows
 
 
+def test_purchase_grains_from_one_scan(spark, sf001, monkeypatch):
+    rec = Recorder()
+    monkeypatch.setattr(label_index, "jdbc_append", rec)
+    single = {
+        "user&category": label_index.publish_label_index_category,
+        "user&brand": label_index.publish_label_index_brand,
+        "user&cycle": label_index.publish_label_index_cycle,
+        "user&brand&cycle": label_index.publish_label_index_brand_cycle,
+        "user&product": label_index.publish_label_index_product,
+    }
+    label_index.run_publish_purchase_indexes(spark, sf001, "2025-06-30", TARGET, {grain: f"{grain}_labels" for grain in single})
+    assert len(rec.calls) == len(single)
+    for (table, *_, rows), (grain, query) in zip(rec.calls, single.items()):
+        assert table == f"{grain}_labels" and rows == sorted(map(tuple, query(spark, sf001).collect()))
+
+
 def test_tag_and_product_publishing(spark, sf001, monkeypatch):
     rec = Recorder()
     monkeypatch.setattr(tags, "jdbc_append", rec)
