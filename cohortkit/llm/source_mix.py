@@ -2,40 +2,63 @@
 
 Documents are added up by the combination of sources that they belong to. A
 flow routes each combination's words to its sources' quotas; repeating a
-document costs more with every pass. Only these totals reach the driver; the
-documents that each combination contributes are then picked in a seeded order.
+document costs more with every pass. Combinations without a common source don't
+influence each other, so each connected group of them is routed on its own, in
+the tasks. The documents that each combination contributes are then picked in a
+seeded order.
 """
 
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import groupby
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortkit.llm.common import documents, saved
+from cohortkit.llm.common import documents, join_groups, saved
+from cohortkit.llm.components import components
 
-BUCKETS = 4096
 WEIGHTS = (5, 2, 1)
+FLOW = pa.schema([("sources", pa.list_(pa.string())), ("words", pa.int64()), ("copies", pa.int64()), ("flow", pa.int64())])
 
 
-def capped_shares(total: float, sizes: Sequence[float], weights: Sequence[float], limit: float) -> list[float]:
-    """``total`` shared by weight, no share above ``limit`` times its size; what is cut off is shared again."""
-    shares = [0.0] * len(sizes)
-    open_ = set(range(len(sizes)))
-    while open_:
-        left = total - sum(shares[i] for i in range(len(sizes)) if i not in open_)
-        weight = sum(weights[i] for i in open_)
-        for i in open_:
-            shares[i] = left * weights[i] / weight
-        over = {i for i in open_ if shares[i] > limit * sizes[i]}
-        if not over:
+def numbered(rows: DataFrame, *order) -> DataFrame:
+    """``rows`` with ``position``, from 0 in the given order; sorted in ranges, not in one task."""
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = rows.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    # The id holds the number of the range above bit 33 and the place within it below.
+    ranges = saved(ranges.withColumn("at", F.monotonically_increasing_id()), "ranges").withColumn("range", F.shiftright("at", 33))
+    ahead = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ranges.groupBy("range").agg(F.count(F.lit(1)).alias("held"))
+    starts = sizes.select("range", F.coalesce(F.sum("held").over(ahead), F.lit(0)).alias("first"))
+    within = F.col("at") - F.shiftleft("range", 33)
+    return ranges.join(F.broadcast(starts), "range").select(*rows.columns, (F.col("first") + within).alias("position"))
+
+
+def source_targets(sizes: DataFrame, share: float, limit: float, weights: Sequence[float] = WEIGHTS) -> DataFrame:
+    """``(source, source_size, target)``: ``share`` times all words, shared by the weights that sources get in the order of their names.
+
+    ``sizes`` has one row ``(source, source_size)`` for each source, however many
+    there are; a missing source comes last. No target exceeds ``limit`` times its
+    source's size; what is cut off is shared among the others by weight.
+    """
+    place = F.pmod("position", F.lit(len(weights))).cast("int")
+    weight = F.get(F.array(*map(F.lit, weights)), place).cast("double")
+    named = numbered(sizes, F.col("source").asc_nulls_last())
+    rows = saved(named.select("source", "source_size", weight.alias("weight"), (F.col("source_size") * limit).alias("most")), "sources")
+    total, unit = share * (rows.agg(F.sum("source_size")).first()[0] or 0), 0.0
+    while True:
+        # Every target is the smaller of its limit and weight times unit. Sources at their limit stay there as the unit grows.
+        full = F.col("most") <= F.col("weight") * unit
+        cut, open_ = rows.agg(F.sum(F.when(full, F.col("most"))), F.sum(F.when(~full, F.col("weight")))).first()
+        larger = (total - (cut or 0.0)) / open_ if open_ else unit
+        if larger <= unit * (1 + 1e-12):
             break
-        for i in over:
-            shares[i] = float(limit * sizes[i])
-        open_ -= over
-    return shares
+        unit = larger
+    return rows.select("source", "source_size", F.least("most", F.col("weight") * unit).alias("target"))
 
 
 def route(capacities: Mapping[tuple, int], quotas: Mapping[str | None, int], passes: int) -> dict[tuple, int]:
@@ -89,7 +112,8 @@ def sized_documents(docs: DataFrame, seed: int = 0, carried: Sequence[str] = ())
 
     The columns ``carried`` are kept beside them.
     """
-    sources = F.array_sort(F.array_distinct("sources")) if "sources" in docs.columns else F.array("source")
+    none = F.array().cast("array<string>")
+    sources = F.coalesce(F.array_sort(F.array_distinct("sources")), none) if "sources" in docs.columns else F.array("source")
     return docs.select(
         "doc_id",
         sources.alias("sources"),
@@ -99,36 +123,81 @@ def sized_documents(docs: DataFrame, seed: int = 0, carried: Sequence[str] = ())
     )
 
 
-def select_words(sized: DataFrame, quotas: Mapping[str | None, int], passes: int = 2, patterns: int = 100_000) -> DataFrame:
+def linked_patterns(totals: DataFrame) -> DataFrame:
+    """``totals`` with ``component``: the same for combinations of sources that are connected by common ones."""
+    key = F.xxhash64("sources")
+    shared = totals.where(F.size("sources") > 1).select(key.alias("a"), F.explode("sources").alias("source"))
+    if shared.isEmpty():
+        return totals.withColumn("component", key)
+    # A source stands for itself as a combination of one, so those that hold it meet there.
+    found = components(shared.select("a", F.xxhash64(F.array("source")).alias("b")))
+    rows = totals.withColumn("node", key).join(found, "node", "left")
+    return rows.withColumn("component", F.coalesce("component", "node")).drop("node")
+
+
+def routed(totals: DataFrame, quotas: DataFrame, passes: int, patterns: int) -> DataFrame:
+    """``totals`` with ``flow``, the words to take of each combination of sources."""
+    wanted = quotas.select(F.array("source").alias("sources"), "quota")
+    both = linked_patterns(
+        totals.join(wanted, "sources", "full").select("sources", "words", "documents", "quota")
+    ).repartition("component").sortWithinPartitions("component")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        out = []
+        for _, group in groupby(rows, lambda row: row["component"]):
+            capacities, copies, quota = {}, {}, {}
+            for row in group:
+                sources = tuple(row["sources"])
+                if row["quota"] is not None:
+                    quota[sources[0]] = row["quota"]
+                if row["words"] is not None:
+                    capacities[sources], copies[sources] = row["words"], row["documents"]
+                    if len(capacities) > patterns:
+                        raise ValueError(f"more than {patterns} connected combinations of sources")
+            flow = route(capacities, quota, passes)
+            out += [{"sources": list(k), "words": words, "copies": copies[k], "flow": flow[k]} for k, words in capacities.items()]
+            if len(out) >= 10_000:
+                yield from pa.Table.from_pylist(out, FLOW).to_batches()
+                out = []
+        yield from pa.Table.from_pylist(out, FLOW).to_batches()
+
+    return both.mapInArrow(run, "sources array<string>, words long, copies long, flow long")
+
+
+def select_words(
+    sized: DataFrame, quotas: DataFrame | Mapping[str | None, int], passes: int = 2, patterns: int = 100_000
+) -> DataFrame:
     """``sized`` rows with ``taken``: how many of their words the mix takes, repeats counted.
 
-    ``quotas`` gives the words wanted of each source. Whole documents are taken
-    in seeded order; the one at the edge of a quota gives only what is missing.
-    ``patterns`` bounds how many combinations of sources are handled; there are
-    as many as the sources form, however many documents there are.
+    ``quotas`` gives the words wanted of each source, as ``(source, quota)`` rows or
+    a mapping. Whole documents are taken in seeded order; the one at the edge of
+    a quota gives only what is missing. Any number of sources can be mixed.
+    ``patterns`` bounds how many combinations of sources may be connected by
+    common ones, as their flow is found in one task.
 
     A missing source is a source of its own. Empty documents give no words.
     """
-    spark = sized.sparkSession
-    totals = sized.groupBy("sources").agg(F.sum("size").alias("words")).limit(patterns + 1).collect()
-    if len(totals) > patterns:
-        raise ValueError(f"more than {patterns} combinations of sources")
-    capacities = {tuple(r.sources): r.words for r in totals}
-    flow = route(capacities, quotas, passes)
-    plan = [(list(k), flow[k] // max(words, 1), flow[k] % max(words, 1)) for k, words in capacities.items()]
-    plan = F.broadcast(spark.createDataFrame(plan, "sources array<string>, whole long, part long"))
-    rows = sized.withColumn("bucket", F.pmod("order", F.lit(BUCKETS)))
+    if isinstance(quotas, Mapping):
+        quotas = sized.sparkSession.createDataFrame(list(quotas.items()), "source string, quota long")
+    totals = sized.groupBy("sources").agg(F.sum("size").alias("words"), F.count(F.lit(1)).alias("documents"))
+    words = F.greatest("words", F.lit(1))
+    plan = saved(routed(totals, quotas, passes, patterns), "flow").select(
+        "sources", "copies", F.expr("flow div greatest(words, 1)").alias("whole"), F.pmod("flow", words).alias("part"),
+        F.ceil(F.sqrt("copies")).alias("buckets"),
+    )
     # The last pass ends inside one bucket of the seeded order; only its rows need to be lined up.
+    # There are as many buckets as rows in each, so neither line grows with more than the root of a source's documents.
+    rows = join_groups(sized, plan, "sources").withColumn("bucket", F.pmod("order", "buckets"))
     ahead = Window.partitionBy("sources").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     edges = (
         rows.groupBy("sources", "bucket")
-        .agg(F.sum("size").alias("words"))
+        .agg(F.sum("size").alias("words"), F.first("part").alias("part"), F.first("copies").alias("copies"))
         .withColumn("before", F.coalesce(F.sum("words").over(ahead), F.lit(0)))
-        .join(plan, "sources")
         .where("before <= part and part < before + words")
-        .select("sources", F.col("bucket").alias("edge"), (F.col("part") - F.col("before")).alias("missing"))
+        .select("sources", "copies", F.col("bucket").alias("edge"), (F.col("part") - F.col("before")).alias("missing"))
     )
-    rows = rows.join(plan, "sources").join(F.broadcast(edges), "sources", "left")
+    rows = join_groups(rows.drop("copies"), edges, "sources")
     full = rows.where("edge is null or bucket <> edge").withColumn(
         "extra", F.when(F.col("bucket") < F.col("edge"), F.col("size")).otherwise(0)
     )
@@ -151,18 +220,11 @@ def weighted_mix(
     document, repeated ones too. The columns ``carried`` of each row are kept.
     """
     sized = saved(sized_documents(docs.select("doc_id", "text", "source", *carried), seed, carried), "sized")
-    totals = sized.groupBy(F.col("sources")[0].alias("source")).agg(F.sum("size").alias("words")).collect()
-    totals.sort(key=lambda r: (r.source is None, r.source or ""))
-    sizes = [r.words for r in totals]
-    weights = [WEIGHTS[i % len(WEIGHTS)] for i in range(len(totals))]
-    targets = capped_shares(share * sum(sizes), sizes, weights, limit)
-    quotas = {r.source: round(t) for r, t in zip(totals, targets)}
-    about = docs.sparkSession.createDataFrame(
-        [([r.source], r.words, t) for r, t in zip(totals, targets)],
-        "sources array<string>, source_size long, target double",
-    )
-    picked = select_words(sized, quotas, passes=int(limit))
-    return picked.join(F.broadcast(about), "sources").select("doc_id", "size", "source_size", "target", "taken", *carried)
+    totals = sized.groupBy("sources").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("copies"))
+    targets = saved(source_targets(totals.select(F.col("sources")[0].alias("source"), "source_size"), share, limit), "targets")
+    picked = select_words(sized, targets.select("source", F.round("target").cast("long").alias("quota")), passes=int(limit))
+    about = targets.select(F.array("source").alias("sources"), "source_size", "target").join(totals.select("sources", "copies"), "sources")
+    return join_groups(picked, about, "sources").select("doc_id", "size", "source_size", "target", "taken", *carried)
 
 
 def mixed_documents(spark: SparkSession, source: str | None) -> DataFrame:

@@ -6,8 +6,10 @@ import hashlib
 import random
 import re
 from collections import defaultdict
+from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohortkit.llm import exact_copies, repeated_passages, source_mix, url_rules
 
@@ -135,6 +137,45 @@ def test_overlapping_sources(spark):
     assert sum(repeated.values()) == 270 and all(repeated[i] == 0 for i in range(10, 15)) and max(repeated.values()) == 20
 
 
+def plain_targets(sizes, share=Fraction(3, 2), limit=2):
+    """Targets by repeated sharing in exact fractions; sources by name, the missing one last."""
+    names = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weight = {s: (5, 2, 1)[i % 3] for i, s in enumerate(names)}
+    target, free = {}, set(names)
+    while free:
+        left = share * sum(sizes.values()) - sum(target[s] for s in names if s not in free)
+        target |= {s: left * weight[s] / sum(weight[o] for o in free) for s in free}
+        over = {s for s in free if target[s] > limit * sizes[s]}
+        target |= {s: Fraction(limit * sizes[s]) for s in over}
+        if not over:
+            break
+        free -= over
+    return target
+
+
+def test_targets_against_plain_sharing(spark):
+    rng = random.Random(8)
+    sizes = {f"{rng.choice('aé𝄞Z')}{i}": int(rng.paretovariate(0.7) * 10) for i in range(500)} | {None: 40, "": 0, "hot": 90_000}
+    rows = source_mix.source_targets(spark.createDataFrame(list(sizes.items()), "source string, source_size long"), 1.5, 2.0).collect()
+    want = plain_targets(sizes)
+    assert len(rows) == len(want)
+    assert all(r.target == pytest.approx(float(want[r.source]), rel=1e-9) for r in rows)
+
+
+def test_mix_of_very_many_sources(spark):
+    # Half of all documents share a source, each of the others has its own.
+    docs = spark.range(400_000).select(
+        F.col("id").alias("doc_id"), F.repeat(F.lit("w "), (F.col("id") % 5).cast("int")).alias("text"),
+        F.when(F.col("id") % 2 == 0, "hot").otherwise(F.concat(F.lit("s"), "id")).alias("source"),
+    )
+    rows = source_mix.weighted_mix(docs)
+    by_source = rows.groupBy("source_size", "target", F.when(F.col("doc_id") % 2 == 0, -1).otherwise(F.col("doc_id")).alias("s")).agg(
+        F.sum("taken").alias("taken"), F.count(F.lit(1)).alias("n"), F.max(F.col("taken") - 2 * F.col("size")).alias("over")
+    )
+    got = by_source.agg(F.count(F.lit(1)), F.sum("n"), F.max(F.abs(F.col("taken") - F.col("target"))), F.max("over"), F.sum("target")).first()
+    assert got[:2] == (200_001, 400_000) and got[2] <= 1 and got[3] <= 0 and got[4] == pytest.approx(1.5 * 800_000)
+
+
 def test_mix_of_odd_rows(odd_docs, no_docs):
     assert source_mix.weighted_mix(odd_docs).count() == odd_docs.count()
     assert source_mix.weighted_mix(no_docs).count() == 0
