@@ -166,7 +166,8 @@ def routed(totals: DataFrame, quotas: DataFrame, passes: int, patterns: int) ->
 
 
 def select_words(
-    sized: DataFrame, quotas: DataFrame | Mapping[str | None, int], passes: int = 2, patterns: int = 100_000
+    sized: DataFrame, quotas: DataFrame | Mapping[str | None, int], passes: int = 2, patterns: int = 100_000,
+    about: DataFrame | None = None,
 ) -> DataFrame:
     """``sized`` rows with ``taken``: how many of their words the mix takes, repeats counted.
 
@@ -174,7 +175,8 @@ def select_words(
     a mapping. Whole documents are taken in seeded order; the one at the edge of
     a quota gives only what is missing. Any number of sources can be mixed.
     ``patterns`` bounds how many combinations of sources may be connected by
-    common ones, as their flow is found in one task.
+    common ones, as their flow is found in one task. ``about`` may add columns for
+    each combination of sources (``sources``).
 
     A missing source is a source of its own. Empty documents give no words.
     """
@@ -186,18 +188,24 @@ def select_words(
         "sources", "copies", F.expr("flow div greatest(words, 1)").alias("whole"), F.pmod("flow", words).alias("part"),
         F.ceil(F.sqrt("copies")).alias("buckets"),
     )
+    added = [] if about is None else [c for c in about.columns if c != "sources"]
+    if about is not None:
+        plan = plan.join(about, "sources", "left")
     # The last pass ends inside one bucket of the seeded order; only its rows need to be lined up.
     # There are as many buckets as rows in each, so neither line grows with more than the root of a source's documents.
-    rows = join_groups(sized, plan, "sources").withColumn("bucket", F.pmod("order", "buckets"))
+    bucket = F.pmod("order", "buckets").alias("bucket")
+    held = join_groups(sized.select("sources", "order", "size"), plan.select("sources", "copies", "buckets"), "sources")
     ahead = Window.partitionBy("sources").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     edges = (
-        rows.groupBy("sources", "bucket")
-        .agg(F.sum("size").alias("words"), F.first("part").alias("part"), F.first("copies").alias("copies"))
+        held.groupBy("sources", bucket)
+        .agg(F.sum("size").alias("words"))
         .withColumn("before", F.coalesce(F.sum("words").over(ahead), F.lit(0)))
+        .join(plan.select("sources", "part"), "sources")
         .where("before <= part and part < before + words")
-        .select("sources", "copies", F.col("bucket").alias("edge"), (F.col("part") - F.col("before")).alias("missing"))
+        .select("sources", F.col("bucket").alias("edge"), (F.col("part") - F.col("before")).alias("missing"))
     )
-    rows = join_groups(rows.drop("copies"), edges, "sources")
+    plan = saved(plan.join(edges, "sources", "left"), "plan")
+    rows = join_groups(sized, plan, "sources").withColumn("bucket", bucket)
     full = rows.where("edge is null or bucket <> edge").withColumn(
         "extra", F.when(F.col("bucket") < F.col("edge"), F.col("size")).otherwise(0)
     )
@@ -207,7 +215,7 @@ def select_words(
         F.greatest(F.lit(0), F.least("size", F.col("missing") - F.coalesce(F.sum("size").over(line), F.lit(0)))),
     )
     taken = (F.col("whole") * F.col("size") + F.col("extra")).alias("taken")
-    return full.select(*sized.columns, taken).union(edge.select(*sized.columns, taken))
+    return full.select(*sized.columns, *added, taken).union(edge.select(*sized.columns, *added, taken))
 
 
 def weighted_mix(
@@ -220,11 +228,12 @@ def weighted_mix(
     document, repeated ones too. The columns ``carried`` of each row are kept.
     """
     sized = saved(sized_documents(docs.select("doc_id", "text", "source", *carried), seed, carried), "sized")
-    totals = sized.groupBy("sources").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("copies"))
-    targets = saved(source_targets(totals.select(F.col("sources")[0].alias("source"), "source_size"), share, limit), "targets")
-    picked = select_words(sized, targets.select("source", F.round("target").cast("long").alias("quota")), passes=int(limit))
-    about = targets.select(F.array("source").alias("sources"), "source_size", "target").join(totals.select("sources", "copies"), "sources")
-    return join_groups(picked, about, "sources").select("doc_id", "size", "source_size", "target", "taken", *carried)
+    totals = sized.groupBy(F.col("sources")[0].alias("source")).agg(F.sum("size").alias("source_size"))
+    targets = saved(source_targets(totals, share, limit), "targets")
+    quotas = targets.select("source", F.round("target").cast("long").alias("quota"))
+    about = targets.select(F.array("source").alias("sources"), "source_size", "target")
+    picked = select_words(sized, quotas, passes=int(limit), about=about)
+    return picked.select("doc_id", "size", "source_size", "target", "taken", *carried)
 
 
 def mixed_documents(spark: SparkSession, source: str | None) -> DataFrame:
