@@ -71,10 +71,16 @@ def label_index_by_grains(df: DataFrame, id_col: str, grains: Mapping[str, Seque
     ``grains`` names the input dimensions of each grain; the array ``dims`` holds
     their values in that order. There is one grouping set for each grain. A row
     without a value for some dimension still counts for the grains that don't use it.
+
+    Every row becomes one for each label and grain, and the first aggregation keeps
+    its groups in memory. So the rows are dealt over all shuffle partitions before,
+    members of one word together, instead of following the size of the files.
     """
     used = list(dict.fromkeys(d for dims in grains.values() for d in dims))
-    narrow = label_projection(df, id_col, used, labels).unpivot([id_col, *used], list(labels), LABEL_NAME, LABEL_VALUE)
-    rows = narrow.where(F.col(LABEL_VALUE).isNotNull() & F.col(id_col).isNotNull()).select(
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wide = label_projection(df, id_col, used, labels).where(F.col(id_col).isNotNull()).repartition(parts, word_of(id_col))
+    narrow = wide.unpivot([id_col, *used], list(labels), LABEL_NAME, LABEL_VALUE)
+    rows = narrow.where(F.col(LABEL_VALUE).isNotNull()).select(
         *used, LABEL_NAME, LABEL_VALUE, word_of(id_col).alias(WORD), bit_of(id_col).alias(BITS)
     )
     tail = [LABEL_NAME, LABEL_VALUE, WORD]

@@ -113,3 +113,13 @@ def test_dimension_grains_decode_to_duckdb_members(spark, odd, query):
     rows = getattr(L, query)(spark, odd).collect()
     got = {tuple(r[c] for c in names) + (r.label_name, r.label_value): members_b64(r.id_codes) for r in rows}
     assert got == want
+
+
+def test_rows_are_dealt_before_they_multiply(spark):
+    """Input in a single file still spreads over all tasks before each row becomes one per label and grain."""
+    df = spark.createDataFrame([(i, "d", "v") for i in range(6400)], "id_code long, dim string, lab string").coalesce(1)
+    sets = label_index_by_grains(df, "id_code", {"by dim": ["dim"], "all": []}, ["lab"])
+    plan = sets._jdf.queryExecution().executedPlan().toString()
+    first = plan.rsplit("Expand", 1)[1]
+    assert "Exchange hashpartitioning" in first and "REPARTITION_BY_NUM" in first
+    assert bitmap_explode(sets).count() == 2 * 6400
