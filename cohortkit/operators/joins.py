@@ -25,15 +25,19 @@ def popular_keys(rows: DataFrame, on: Sequence[str], shares: int = 64) -> DataFr
     return counts.where(F.col("held") * shares > total).select(*on, F.ceil(F.col("held") * shares / total).cast("int").alias("parts"))
 
 
-def spread_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], by: str, popular: DataFrame) -> DataFrame:
+def spread_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], by: str, popular: DataFrame, tasks: int | None = None) -> DataFrame:
     """``rows`` joined with ``lookup`` on ``on``, the rows of ``popular`` keys dealt to several tasks by ``by``.
 
     ``popular`` comes from :func:`popular_keys`, for ``on`` or some of its
     columns. The lookup rows of a popular key are repeated once for each part.
+    ``tasks`` sets the number of tasks where few rows on both sides give many
+    joined ones, which adaptive execution would fold into one task.
     """
     keys = [c for c in popular.columns if c != "parts"]
     popular = F.broadcast(popular)
     dealt = rows.join(popular, keys, "left").withColumn("part", F.coalesce(F.pmod(F.xxhash64(by), "parts"), F.lit(0).cast("long")))
+    if tasks:
+        dealt = dealt.repartition(tasks, *on, "part")
     last = F.coalesce(F.col("parts"), F.lit(1)).cast("long") - 1
     repeated = lookup.join(popular, keys, "left").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), last)))
     return dealt.drop("parts").join(repeated.drop("parts"), [*on, "part"]).drop("part")

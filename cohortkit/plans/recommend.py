@@ -36,6 +36,10 @@ def _range(spark: SparkSession, tables: str | None, name: str, start: str, end:
     return read_table(spark, tables, name).where(F.col("dt").between(F.lit(start), F.lit(end)))
 
 
+def _width(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _batch_date() -> Column:
     return F.to_date(F.col("dt"))
 
@@ -173,20 +177,45 @@ def preference_keys(prefs: DataFrame) -> DataFrame:
     )
 
 
-def preference_scores(prefs: DataFrame, catalog: DataFrame) -> DataFrame:
-    """``(dt, id_code, spu_id, pref_type, score)``: preference scores spread to items and summed.
+LISTED = ["dt", "set_kind", "keys"]
+
+
+def key_lists(catalog: DataFrame) -> DataFrame:
+    """``(dt, set_kind, spu_id, keys)``: each item's categories and its brand as sorted lists.
+
+    Items with equal lists get equal scores from every member.
+    """
+    kept = catalog.where(F.col("set_kind").isin("category", "brand"))
+    return kept.groupBy("dt", "set_kind", "spu_id").agg(F.sort_array(F.collect_set("set_key")).alias("keys"))
+
+
+def list_scores(prefs: DataFrame, lists: DataFrame) -> DataFrame:
+    """``(dt, id_code, set_kind, keys, score)``: each member's summed score for every list of keys that it prefers a key of.
 
     Members of a popular category or brand are dealt over several tasks.
     """
     keyed = preference_keys(prefs).where(F.col("set_key").isNotNull())
-    items = catalog.where(F.col("set_kind").isin("category", "brand"))
+    by_key = lists.select(*LISTED).distinct().withColumn("set_key", F.explode("keys"))
     return (
-        spread_join(keyed, items, PREFERENCE_KEY, "id_code", popular_keys(keyed, PREFERENCE_KEY))
-        .groupBy("dt", "id_code", "spu_id", "pref_type")
+        spread_join(keyed, by_key, PREFERENCE_KEY, "id_code", popular_keys(keyed, PREFERENCE_KEY))
+        .groupBy("dt", "id_code", "set_kind", "keys")
         .agg(F.sum(F.coalesce(F.col("score"), F.lit(0).cast("long"))).cast("long").alias("score"))
     )
 
 
+def preference_scores(prefs: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``(dt, id_code, spu_id, pref_type, score)``: preference scores spread to items and summed.
+
+    Scores are summed for each list of keys before they meet the items, so the
+    rows of members by items are only written, never shuffled or aggregated.
+    """
+    lists = key_lists(catalog)
+    scores = list_scores(prefs, lists)
+    return spread_join(scores, lists, LISTED, "id_code", popular_keys(scores, LISTED), tasks=_width(prefs)).select(
+        "dt", "id_code", "spu_id", F.col("set_kind").alias("pref_type"), "score"
+    )
+
+
 def preference_item_scores(spark: SparkSession, tables: str, dt: str = DEFAULT_BATCH_DATE) -> DataFrame:
     """Category and brand preference scores spread to their items, per member, item and type."""
     current, previous = _snapshots(spark, tables, dt, dt)

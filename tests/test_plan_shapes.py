@@ -39,3 +39,17 @@ def test_ranked_recommendations_stay_with_their_members(spark, sf001):
     between = evidence.split("Union")[0]
     assert "Join" not in between
     assert len(re.findall(r"Relation \[.*trade_kind", tables)) == 1
+
+
+@pytest.mark.parametrize("query", [recommend.preference_item_scores], ids=["by type"])
+def test_scored_items_are_neither_shuffled_nor_aggregated(spark, sf001, query):
+    """Members by items are by far the most rows: nothing but a filter and a projection follows the join that makes them."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        plan = query(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(setting, before)
+    after = re.split("SortMergeJoin|ShuffledHashJoin", plan, maxsplit=1)[0]
+    assert "Exchange" not in after and "Aggregate" not in after
