@@ -216,6 +216,34 @@ def preference_scores(prefs: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def combined_scores(prefs: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``(dt, id_code, spu_id, score)``: category score plus brand score of every item that either reaches.
+
+    As in :func:`preference_scores`, nothing follows the join with the items.
+    Each row carries the member's scores of the other kind. An item that both
+    kinds reach comes from its category.
+    """
+    lists = key_lists(catalog)
+    scores = list_scores(prefs, lists)
+
+    def of_kind(kind: str) -> Column:
+        return F.map_from_entries(F.collect_list(F.when(F.col("set_kind") == kind, F.struct("keys", "score"))))
+
+    members = scores.groupBy("dt", "id_code").agg(of_kind("category").alias("by_category"), of_kind("brand").alias("by_brand"))
+    rows = scores.join(members, ["dt", "id_code"]).select(
+        "dt", "id_code", "set_kind", "keys", "score", F.when(F.col("set_kind") == "category", F.col("by_brand")).otherwise(F.col("by_category")).alias("others")
+    )
+    both = lists.groupBy("dt", "spu_id").agg(F.collect_list(F.struct("set_kind", "keys")).alias("kinds"))
+    items = both.select("dt", "spu_id", F.explode("kinds").alias("own"), "kinds").select(
+        "dt", "spu_id", "own.set_kind", "own.keys", F.get(F.filter("kinds", lambda k: k.set_kind != F.col("own.set_kind")), F.lit(0)).keys.alias("other_keys")
+    )
+    other = F.try_element_at("others", "other_keys")
+    joined = spread_join(rows, items, LISTED, "id_code", popular_keys(scores, LISTED), tasks=_width(prefs))
+    return joined.where((F.col("set_kind") == "category") | other.isNull()).select(
+        "dt", "id_code", "spu_id", (F.col("score") + F.coalesce(other, F.lit(0).cast("long"))).alias("score")
+    )
+
+
 def preference_item_scores(spark: SparkSession, tables: str, dt: str = DEFAULT_BATCH_DATE) -> DataFrame:
     """Category and brand preference scores spread to their items, per member, item and type."""
     current, previous = _snapshots(spark, tables, dt, dt)
@@ -225,8 +253,9 @@ def preference_item_scores(spark: SparkSession, tables: str, dt: str = DEFAULT_B
 
 def combined_item_scores(spark: SparkSession, tables: str, dt: str = DEFAULT_BATCH_DATE) -> DataFrame:
     """Per member and item: category score plus brand score."""
-    scores = preference_item_scores(spark, tables, dt)
-    return scores.groupBy("id_code", "spu_id").agg(F.sum("score").cast("long").alias("score"))
+    current, previous = _snapshots(spark, tables, dt, dt)
+    prefs = _range(spark, tables, "member_preferences", dt, dt)
+    return combined_scores(prefs, catalog_sets(current, previous)).select("id_code", "spu_id", "score")
 
 
 def score_map(scores: DataFrame) -> DataFrame:

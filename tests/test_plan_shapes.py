@@ -41,7 +41,7 @@ def test_ranked_recommendations_stay_with_their_members(spark, sf001):
     assert len(re.findall(r"Relation \[.*trade_kind", tables)) == 1
 
 
-@pytest.mark.parametrize("query", [recommend.preference_item_scores], ids=["by type"])
+@pytest.mark.parametrize("query", [recommend.preference_item_scores, recommend.combined_item_scores], ids=["by type", "combined"])
 def test_scored_items_are_neither_shuffled_nor_aggregated(spark, sf001, query):
     """Members by items are by far the most rows: nothing but a filter and a projection follows the join that makes them."""
     setting = "spark.sql.autoBroadcastJoinThreshold"
