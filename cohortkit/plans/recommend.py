@@ -16,7 +16,9 @@ materialised and nothing is collected to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortkit.config import DEFAULT_BATCH_DATE
@@ -299,6 +301,24 @@ def level_offers(snapshots: DataFrame, previous: DataFrame) -> DataFrame:
     return offers.join(flags, ["dt", "spu_id"], "left").fillna(False, ["h", "n"])
 
 
+def _present(*tiers: Column) -> Column:
+    return F.filter(F.array(*tiers), lambda t: t.isNotNull())
+
+
+def candidate_tiers() -> Column:
+    """The tiers of a member's item by its flags: category ``c``, brand ``b``, cart ``k``, hot ``h``, normal ``n``, older purchase ``y``."""
+    c, b, k, h, n, y = (F.col(x) for x in ("c", "b", "k", "h", "n", "y"))
+    return _present(
+        F.when(b & c & k, F.lit("P0")),
+        F.when(b & c & ~k, F.lit("P1")),
+        F.when(c & h & ~b, F.lit("P2")),
+        F.when(b & h & ~c, F.lit("P3")),
+        F.when(c & n & ~b, F.lit("P4")),
+        F.when(b & n & ~c, F.lit("P5")),
+        F.when(y & ~b & ~c, F.lit("P6")),
+    )
+
+
 def tier_rows(prefs: DataFrame, offers: DataFrame, behavior: DataFrame, levels: DataFrame) -> DataFrame:
     """``(dt, id_code, spu_id, spu_name, priority, score, is_hot)`` for every candidate of tiers P0-P6.
 
@@ -341,18 +361,8 @@ def tier_rows(prefs: DataFrame, offers: DataFrame, behavior: DataFrame, levels:
     flags = wanted.unionByName(seen).groupBy(*item).agg(
         *[F.bool_or(x).alias(x) for x in ("c", "b", "k", "r", "y")], F.sum("score").cast("long").alias("score")
     )
-    c, b, k, h, n, y = (F.col(x) for x in ("c", "b", "k", "h", "n", "y"))
-    tiers = F.array(
-        F.when(b & c & k, F.lit("P0")),
-        F.when(b & c & ~k, F.lit("P1")),
-        F.when(c & h & ~b, F.lit("P2")),
-        F.when(b & h & ~c, F.lit("P3")),
-        F.when(c & n & ~b, F.lit("P4")),
-        F.when(b & n & ~c, F.lit("P5")),
-        F.when(y & ~b & ~c, F.lit("P6")),
-    )
     return flags.where(~F.col("r")).select(
-        "dt", "id_code", "spu_id", "spu_name", F.explode(F.filter(tiers, lambda t: t.isNotNull())).alias("priority"),
+        "dt", "id_code", "spu_id", "spu_name", F.explode(candidate_tiers()).alias("priority"),
         "score", F.col("h").alias("is_hot"),
     )
 
@@ -402,6 +412,117 @@ def recommend_backfill(spark: SparkSession, tables: str, start: str = "2025-06-2
     return ranked_recommendations(spark, tables, start, end)
 
 
+# --- summaries ---------------------------------------------------------------------------
+
+# Most recommendations follow from a category alone: every hot or normal item of the category that the member's level may
+# buy. The summaries count those by shelf and member, and list single items only where a brand, the cart or a purchase
+# changes something. Their rows grow with the preferences and trades, not with members times items.
+
+SHELF = ["dt", "level", "keys", "h", "n"]
+ORDER = ["score", "h", "spu_id"]
+
+
+class Candidates(NamedTuple):
+    """Recommendations in short form.
+
+    ``items`` holds ``(dt, level, keys, h, n, spu_id, place)``: the hot and normal
+    items of each shelf, that is of one level and one list of categories,
+    numbered by item. No category has a comma, so ``keys`` joins them with commas. ``shelves`` holds ``(dt, id_code, level, keys, score)``: the
+    lists of categories that a member prefers. ``changes`` holds ``(dt, id_code,
+    level, keys, h, n, spu_id, place, later, priority, score, weight)``: 1 for an item
+    in a tier besides those that its category gives, -1 for one that is not in the
+    tier that its category gives, 0 for one that is, though a brand, the cart
+    or a purchase concerns it.
+    """
+
+    items: DataFrame
+    shelves: DataFrame
+    changes: DataFrame
+
+
+def category_tiers() -> Column:
+    """The tiers that an item has if only its category is preferred."""
+    return _present(F.when(F.col("h"), F.lit("P2")), F.when(F.col("n"), F.lit("P4")))
+
+
+def candidates(
+    spark: SparkSession, tables: str | None, start: str, end: str, as_of: Column | None = None, later: DataFrame | None = None
+) -> Candidates:
+    """The recommendations of :func:`recommendation_frame` in short form.
+
+    ``later`` is ``(dt, id_code, spu_id)``: items to mark among the changes, which then list them all.
+    """
+    prefs = _range(spark, tables, "member_preferences", start, end)
+    levels = member_levels(_range(spark, tables, "member_profile", start, end))
+    levels = levels.join(prefs.select("dt", "id_code").distinct(), ["dt", "id_code"])
+
+    def of_kind(kind: str) -> Column:
+        return F.sort_array(F.transform(F.filter("keys", lambda k: k.set_kind == kind), lambda k: k.set_key))
+
+    offers = level_offers(*_snapshots(spark, tables, start, end)).select(
+        "dt", "level", "spu_id", "h", "n", of_kind("category").alias("categories"), of_kind("brand").alias("brands")
+    ).distinct().withColumn("keys", F.when(F.size("categories") > 0, F.array_join("categories", ",")))
+    place = F.row_number().over(Window.partitionBy(*SHELF).orderBy("spu_id"))
+    items = offers.where((F.col("h") | F.col("n")) & F.col("keys").isNotNull()).select(*SHELF, "spu_id", place.alias("place"))
+
+    category = prefs.where(F.col("pref_type") == "category")
+    lists = offers.select("dt", F.lit("category").alias("set_kind"), F.col("categories").alias("keys")).distinct()
+    shelves = list_scores(category, lists).join(levels, ["dt", "id_code"]).select(
+        "dt", "id_code", "level", F.array_join("keys", ",").alias("keys"), "score"
+    )
+
+    no, none = F.lit(False), F.lit(0).cast("long")
+    brand = preference_keys(prefs.where(F.col("pref_type") == "brand")).where(F.col("set_key").isNotNull())
+    by_brand = offers.drop("categories").select("*", F.lit("brand").alias("set_kind"), F.explode("brands").alias("set_key"))
+    item = ["dt", "id_code", "level", "keys", "h", "n", "spu_id"]
+    liked = spread_join(
+        brand.join(levels, ["dt", "id_code"]), by_brand, [*PREFERENCE_KEY, "level"], "id_code", popular_keys(brand, PREFERENCE_KEY)
+    ).select(*item, F.lit(True).alias("b"), *(no.alias(x) for x in ("k", "r", "y", "later")), F.coalesce("score", none).alias("brand_score"))
+    behavior = behavior_flags(_range(spark, tables, "spu_trades", start, end), as_of=as_of).select(
+        "dt", "id_code", "spu_id", F.col("cart").alias("k"), F.col("recent").alias("r"), F.col("older").alias("y"), no.alias("later")
+    )
+    if later is not None:
+        behavior = behavior.union(later.select("dt", "id_code", "spu_id", no, no, no, F.lit(True)))
+    seen = behavior.join(levels, ["dt", "id_code"]).join(offers, ["dt", "level", "spu_id"]).select(
+        *item, no.alias("b"), "k", "r", "y", "later", none.alias("brand_score")
+    )
+    pairs = liked.unionByName(seen).groupBy(*item).agg(
+        *(F.bool_or(x).alias(x) for x in ("b", "k", "r", "y", "later")), F.sum("brand_score").alias("brand_score")
+    )
+    flagged = pairs.join(shelves.withColumnRenamed("score", "category_score"), ["dt", "id_code", "level", "keys"], "left").withColumn(
+        "c", F.col("category_score").isNotNull()
+    )
+    nothing = F.array().cast("array<string>")
+    tiers = F.when(F.col("r"), nothing).otherwise(candidate_tiers())
+    given = F.when(F.col("c"), category_tiers()).otherwise(nothing)
+    both = F.coalesce("category_score", none) + F.col("brand_score")
+
+    def weighed(names: Column, weight: int, score: Column) -> Column:
+        return F.transform(names, lambda t: F.struct(t.alias("priority"), score.alias("score"), F.lit(weight).alias("weight")))
+
+    changes = flagged.withColumns({"tiers": tiers, "given": given}).select(*item, "later", F.inline(F.concat(
+        weighed(F.array_except("tiers", "given"), 1, both),
+        weighed(F.array_except("given", "tiers"), -1, F.col("category_score")),
+        weighed(F.array_intersect("tiers", "given"), 0, both),
+    )))
+    return Candidates(items, shelves, changes)
+
+
+def shelf_sizes(found: Candidates) -> DataFrame:
+    """``(dt, id_code, level, keys, h, n, score, priority, size, first)``: what each preferred shelf gives a member, without the changes."""
+    sizes = found.items.groupBy(*SHELF).agg(F.count(F.lit(1)).alias("size"), F.min("spu_id").alias("first"))
+    return found.shelves.join(sizes, ["dt", "level", "keys"]).withColumn("priority", F.explode(category_tiers()))
+
+
+def member_totals(found: Candidates) -> DataFrame:
+    """``(dt, id_code, priority, recommendations)``: how many items each member is recommended in each tier."""
+    rows = ["dt", "id_code", "priority"]
+    changed = found.changes.where("weight <> 0").select(*rows, F.col("weight").cast("long").alias("size"))
+    return shelf_sizes(found).select(*rows, "size").union(changed).groupBy(*rows).agg(
+        F.sum("size").alias("recommendations")
+    ).where("recommendations > 0")
+
+
 def recommendation_tier_counts(spark: SparkSession, tables: str, dt: str = DEFAULT_BATCH_DATE) -> DataFrame:
     """Rows, members and items per tier: the run summary of a recommendation batch."""
     return recommend_items(spark, tables, dt).groupBy("priority").agg(
@@ -429,6 +550,32 @@ def item_recommendation_reach(spark: SparkSession, tables: str, dt: str = DEFAUL
     )
 
 
+def later_ranks(found: Candidates) -> DataFrame:
+    """``(dt, id_code, priority, spu_id, rank_no)``: the ranks of the marked items that are recommended.
+
+    A rank counts the changes before the item and, on each preferred shelf, the items before it.
+    """
+    tier = ["dt", "id_code", "priority"]
+    before = Window.partitionBy(*tier).orderBy(F.desc("score"), F.desc("h"), "spu_id").rowsBetween(Window.unboundedPreceding, -1)
+    hits = found.changes.withColumn("changed", F.coalesce(F.sum("weight").over(before), F.lit(0))).where("later and weight >= 0")
+    shelves = shelf_sizes(found).select(*tier, *SHELF[1:], F.col("score").alias("shelf_score"), "size")
+    own = hits.select(*tier, "spu_id", "score", F.col("h").alias("hot"))
+    ahead = F.struct(F.col("shelf_score"), F.col("h")) > F.struct(F.col("score"), F.col("hot"))
+    level = (F.col("shelf_score") == F.col("score")) & (F.col("h") == F.col("hot"))
+    met = own.join(shelves, tier).where(ahead | level).withColumn("ahead", ahead)
+    tied = met.where(~F.col("ahead"))
+    # Items and the places asked for are sorted together; an item counts for the places after it.
+    asked = tied.select(*SHELF, "spu_id", F.lit(0).alias("item")).distinct().union(found.items.select(*SHELF, "spu_id", F.lit(1)))
+    order = Window.partitionBy(*SHELF).orderBy("spu_id", "item").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    places = asked.withColumn("size", F.sum("item").over(order)).where("item = 0").drop("item")
+    found_before = met.where("ahead").select(*tier, "spu_id", "size").union(
+        tied.drop("size").join(places, [*SHELF, "spu_id"]).select(*tier, "spu_id", "size")
+    ).groupBy(*tier, "spu_id").agg(F.sum("size").alias("given"))
+    return hits.join(found_before, [*tier, "spu_id"], "left").select(
+        *tier, "spu_id", (F.coalesce("given", F.lit(0)) + F.col("changed") + 1).alias("rank_no")
+    )
+
+
 def recommend_backtest(
     spark: SparkSession, tables: str | None, dt: str = DEFAULT_BATCH_DATE, cutoff: str = "2025-05-31"
 ) -> DataFrame:
@@ -438,17 +585,17 @@ def recommend_backtest(
     trades after the cut-off play no part in the recommendations.
     """
     as_of = F.lit(cutoff).cast("date")
-    recommended = ranked_recommendations(spark, tables, dt, dt, as_of)
     bought = order_items(_range(spark, tables, "spu_trades", dt, dt)).where(F.col("paid_date") > as_of)
-    bought = bought.select("id_code", "spu_id").distinct().withColumn("hit", F.lit(True))
-    hit = F.col("hit").isNotNull()
-    return recommended.join(bought, ["id_code", "spu_id"], "left").groupBy("priority").agg(
-        F.count(F.lit(1)).alias("recommendations"),
-        F.count("hit").alias("hits"),
-        F.countDistinct("id_code").alias("members"),
-        F.countDistinct(F.when(hit, F.col("id_code"))).alias("members_hit"),
-        (F.count("hit") / F.count(F.lit(1))).alias("hit_rate"),
-        F.avg(F.when(hit, F.col("rank_no"))).alias("mean_hit_rank"),
+    found = candidates(spark, tables, dt, dt, as_of, later=bought)
+    totals = member_totals(found).groupBy("priority").agg(
+        F.sum("recommendations").alias("recommendations"), F.count(F.lit(1)).alias("members")
+    )
+    hits = later_ranks(found).groupBy("priority").agg(
+        F.count(F.lit(1)).alias("hits"), F.countDistinct("id_code").alias("members_hit"), F.avg("rank_no").alias("mean_hit_rank")
+    )
+    return totals.join(hits, "priority", "left").fillna(0, ["hits", "members_hit"]).select(
+        "priority", "recommendations", "hits", "members", "members_hit",
+        (F.col("hits") / F.col("recommendations")).alias("hit_rate"), "mean_hit_rank",
     )
 
 

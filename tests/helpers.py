@@ -47,3 +47,20 @@ def assert_same_rows(spark_df, tables_dir: str, sql: str) -> int:
     for a, b in zip(got, want):
         assert a == b, f"{a} != {b}"
     return len(got)
+
+
+def most_rows(df) -> int:
+    """The rows that the largest step of a collected query put out."""
+    steps, most = [df._jdf.queryExecution().executedPlan()], 0
+    while steps:
+        step = steps.pop()
+        kind = step.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            steps.append(step.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            steps.append(step.plan())
+        else:
+            rows = step.metrics().get("numOutputRows")
+            most = max(most, rows.get().value() if rows.isDefined() else 0)
+            steps += [step.children().apply(i) for i in range(step.children().size())]
+    return most
