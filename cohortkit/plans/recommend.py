@@ -523,6 +523,26 @@ def member_totals(found: Candidates) -> DataFrame:
     ).where("recommendations > 0")
 
 
+def item_totals(found: Candidates) -> DataFrame:
+    """``(dt, spu_id, priority, members, total_score)``: how many members each item is recommended to in each tier."""
+    rows = ["dt", "spu_id", "priority"]
+    reached = found.shelves.groupBy("dt", "level", "keys").agg(F.count(F.lit(1)).alias("members"), F.sum("score").alias("total_score"))
+    given = found.items.join(reached, ["dt", "level", "keys"]).withColumn("priority", F.explode(category_tiers()))
+    changed = found.changes.where("weight <> 0").select(*rows, F.col("weight").cast("long"), F.col("weight") * F.col("score"))
+    return given.select(*rows, "members", "total_score").union(changed).groupBy(*rows).agg(
+        F.sum("members").alias("members"), F.sum("total_score").alias("total_score")
+    ).where("members > 0")
+
+
+def tier_totals(found: Candidates) -> DataFrame:
+    """``(dt, priority, recommendations, members, items)``."""
+    tier = ["dt", "priority"]
+    members = member_totals(found).groupBy(*tier).agg(
+        F.sum("recommendations").alias("recommendations"), F.count(F.lit(1)).alias("members")
+    )
+    return members.join(item_totals(found).groupBy(*tier).agg(F.count(F.lit(1)).alias("items")), tier)
+
+
 def recommendation_tier_counts(spark: SparkSession, tables: str, dt: str = DEFAULT_BATCH_DATE) -> DataFrame:
     """Rows, members and items per tier: the run summary of a recommendation batch."""
     return recommend_items(spark, tables, dt).groupBy("priority").agg(
@@ -534,11 +554,7 @@ def recommendation_tier_counts(spark: SparkSession, tables: str, dt: str = DEFAU
 
 def recommendation_backfill_counts(spark: SparkSession, tables: str, start: str = "2025-06-29", end: str = DEFAULT_BATCH_DATE) -> DataFrame:
     """Rows, members and items per batch date and tier over a backfill range: the run summary of a backfill."""
-    return ranked_recommendations(spark, tables, start, end).groupBy("dt", "priority").agg(
-        F.count(F.lit(1)).cast("long").alias("recommendations"),
-        F.countDistinct("id_code").alias("members"),
-        F.countDistinct("spu_id").alias("items"),
-    )
+    return tier_totals(candidates(spark, tables, start, end))
 
 
 def item_recommendation_reach(spark: SparkSession, tables: str, dt: str = DEFAULT_BATCH_DATE) -> DataFrame:

@@ -45,6 +45,10 @@ def tea_shop(spark, tmp_path_factory):
     return folder
 
 
+def _tiers(rows, *by):
+    return rows.groupBy(*by).agg(F.count(F.lit(1)), F.countDistinct("id_code"), F.countDistinct("spu_id"))
+
+
 def _backtest(spark, folder):
     as_of = F.lit("2025-05-31").cast("date")
     rows = recommend.ranked_recommendations(spark, folder, D, D, as_of)
@@ -58,6 +62,7 @@ def _backtest(spark, folder):
 
 SUMMARIES = [
     (recommend.recommend_backtest, _backtest),
+    (recommend.recommendation_backfill_counts, lambda spark, folder: _tiers(recommend.recommend_backfill(spark, folder), "dt", "priority")),
 ]
 
 
