@@ -557,12 +557,33 @@ def recommendation_backfill_counts(spark: SparkSession, tables: str, start: str
     return tier_totals(candidates(spark, tables, start, end))
 
 
+def first_ranked(found: Candidates) -> DataFrame:
+    """``(dt, id_code, priority, spu_id)``: the item that leads each tier of each member.
+
+    On a shelf that is the first item without a change, found by its place:
+    as long as the changed items of a member have the places 1, 2, 3 and so on, the next is free.
+    """
+    shelf = ["dt", "id_code", "level", "keys", "h", "n"]
+    given = found.changes.where("weight <= 0").select(*shelf, "spu_id").distinct().join(found.items, [*SHELF, "spu_id"])
+    nth = F.row_number().over(Window.partitionBy(*shelf).orderBy("place"))
+    free = given.withColumn("nth", nth).groupBy(*shelf).agg((F.count_if(F.col("place") == F.col("nth")) + 1).cast("int").alias("place"))
+    free = free.join(found.items, [*SHELF, "place"], "left").select(*shelf, F.lit(True).alias("changed"), F.col("spu_id").alias("free"))
+    untouched = shelf_sizes(found).join(free, shelf, "left").withColumn(
+        "spu_id", F.when(F.col("changed"), F.col("free")).otherwise(F.col("first"))
+    )
+    row = ["dt", "id_code", "priority", *ORDER]
+    leading = untouched.where("spu_id is not null").select(*row).union(found.changes.where("weight >= 0").select(*row))
+    return leading.groupBy("dt", "id_code", "priority").agg(
+        F.min(F.struct(-F.col("score"), ~F.col("h"), F.col("spu_id"))).alias("best")
+    ).select("dt", "id_code", "priority", "best.spu_id")
+
+
 def item_recommendation_reach(spark: SparkSession, tables: str, dt: str = DEFAULT_BATCH_DATE) -> DataFrame:
     """Per item and tier: members reached, first-rank count and total score."""
-    return recommend_items(spark, tables, dt).groupBy("spu_id", "priority").agg(
-        F.countDistinct("id_code").alias("members"),
-        F.count(F.when(F.col("rank_no") == 1, F.lit(1))).cast("long").alias("top_ranked"),
-        F.sum("score").cast("long").alias("total_score"),
+    found = candidates(spark, tables, dt, dt)
+    top = first_ranked(found).groupBy("dt", "spu_id", "priority").agg(F.count(F.lit(1)).alias("top_ranked"))
+    return item_totals(found).join(top, ["dt", "spu_id", "priority"], "left").select(
+        "spu_id", "priority", "members", F.coalesce("top_ranked", F.lit(0).cast("long")).alias("top_ranked"), "total_score"
     )
 
 

@@ -60,9 +60,16 @@ def _backtest(spark, folder):
     )
 
 
+def _reach(spark, folder):
+    return recommend.recommend_items(spark, folder).groupBy("spu_id", "priority").agg(
+        F.countDistinct("id_code"), F.count_if(F.col("rank_no") == 1), F.sum("score")
+    )
+
+
 SUMMARIES = [
     (recommend.recommend_backtest, _backtest),
     (recommend.recommendation_backfill_counts, lambda spark, folder: _tiers(recommend.recommend_backfill(spark, folder), "dt", "priority")),
+    (recommend.item_recommendation_reach, _reach),
 ]
 
 
