@@ -545,11 +545,7 @@ def tier_totals(found: Candidates) -> DataFrame:
 
 def recommendation_tier_counts(spark: SparkSession, tables: str, dt: str = DEFAULT_BATCH_DATE) -> DataFrame:
     """Rows, members and items per tier: the run summary of a recommendation batch."""
-    return recommend_items(spark, tables, dt).groupBy("priority").agg(
-        F.count(F.lit(1)).cast("long").alias("recommendations"),
-        F.countDistinct("id_code").alias("members"),
-        F.countDistinct("spu_id").alias("items"),
-    )
+    return tier_totals(candidates(spark, tables, dt, dt)).drop("dt")
 
 
 def recommendation_backfill_counts(spark: SparkSession, tables: str, start: str = "2025-06-29", end: str = DEFAULT_BATCH_DATE) -> DataFrame:

@@ -70,6 +70,7 @@ SUMMARIES = [
     (recommend.recommend_backtest, _backtest),
     (recommend.recommendation_backfill_counts, lambda spark, folder: _tiers(recommend.recommend_backfill(spark, folder), "dt", "priority")),
     (recommend.item_recommendation_reach, _reach),
+    (recommend.recommendation_tier_counts, lambda spark, folder: _tiers(recommend.recommend_items(spark, folder), "priority")),
 ]
 
 
