@@ -5,13 +5,11 @@ one batch date or a whole backfill range: inputs are read for the range,
 ages are measured from each row's own ``dt``, and the previous-day catalogue
 snapshot is re-keyed to the day after it was taken.
 
-Per (batch date, member, item) the evidence rows (category and brand
-preference matches, recent and older purchases, cart additions) are unioned
-and aggregated once into flags and a score, one ``CASE``-style filter picks the
-tiers P0-P6, and ``row_number`` ranks each (member, tier). Names and the hot and
-normal flags come with the catalogue rows that the evidence meets anyway, so
-member-by-item rows are never joined by item again. No per-member sets are
-materialised and nothing is collected to the driver.
+Per batch date and member the evidence (category and brand preferences, recent
+and older purchases, cart additions) is gathered into one row. These rows meet
+the items of the member's buying level in tasks that put out each member's
+tiers P0-P6 ranked. Members by items are by far the most rows, so no shuffle
+or sort follows the step that makes them, and nothing is collected to the driver.
 """
 
 from __future__ import annotations
@@ -23,6 +21,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.config import DEFAULT_BATCH_DATE
 from cohortkit.functions.columns import MEMBER_ID_OFFSET, digits, event_date
+from cohortkit.functions.member_ranks import RANKED, TIERS, rank_members, tier_rules
 from cohortkit.operators.joins import popular_keys, spread_join
 from cohortkit.operators.windows import rank_within
 from cohortkit.sources.sinks import partition_overwrite
@@ -31,7 +30,6 @@ from cohortkit.sources.tables import read_table, shift_date
 RECENT_DAYS = 30
 YEAR_DAYS = 365
 CART_DAYS = 10
-TIERS = ["P0", "P1", "P2", "P3", "P4", "P5", "P6"]
 
 
 def _range(spark: SparkSession, tables: str | None, name: str, start: str, end: str) -> DataFrame:
@@ -306,64 +304,44 @@ def _present(*tiers: Column) -> Column:
 
 
 def candidate_tiers() -> Column:
-    """The tiers of a member's item by its flags: category ``c``, brand ``b``, cart ``k``, hot ``h``, normal ``n``, older purchase ``y``."""
-    c, b, k, h, n, y = (F.col(x) for x in ("c", "b", "k", "h", "n", "y"))
-    return _present(
-        F.when(b & c & k, F.lit("P0")),
-        F.when(b & c & ~k, F.lit("P1")),
-        F.when(c & h & ~b, F.lit("P2")),
-        F.when(b & h & ~c, F.lit("P3")),
-        F.when(c & n & ~b, F.lit("P4")),
-        F.when(b & n & ~c, F.lit("P5")),
-        F.when(y & ~b & ~c, F.lit("P6")),
-    )
+    """The tiers of a member's item by its flags, see :func:`tier_rules`."""
+    rules = tier_rules(*(F.col(x) for x in ("c", "b", "k", "h", "n", "y")))
+    return _present(*(F.when(rule, F.lit(tier)) for tier, rule in zip(TIERS, rules)))
 
 
-def tier_rows(prefs: DataFrame, offers: DataFrame, behavior: DataFrame, levels: DataFrame) -> DataFrame:
-    """``(dt, id_code, spu_id, spu_name, priority, score, is_hot)`` for every candidate of tiers P0-P6.
+def ranked_rows(prefs: DataFrame, offers: DataFrame, behavior: DataFrame, levels: DataFrame) -> DataFrame:
+    """``(dt, id_code, spu_id, spu_name, priority, score, is_hot, rank_no)`` for every candidate of tiers P0-P6.
 
     ``offers`` comes from :func:`level_offers`; ``levels`` is ``(dt, id_code,
-    level)`` with one level per member. The small preference rows are
-    hash-partitioned by ``(dt, id_code)`` once; the aggregation and the rank
-    window cluster on keys that start with those two, so the member-by-item
-    rows the preferences fan out to are aggregated where they are produced.
-    Where the offers are too many to broadcast, the preferences meet them by
-    category or brand, popular ones in several tasks, and their items go back
-    to the members once.
+    level)`` with one level per member. Members are dealt over the tasks with
+    the offers of their level, which are repeated for each share of its members.
+    The rows of members by items are the last thing made: nothing shuffles or
+    sorts them afterwards.
     """
-    popular = popular_keys(preference_keys(prefs).where(F.col("set_key").isNotNull()), PREFERENCE_KEY)
-    # An explicit count keeps adaptive execution from folding the small
-    # preference and behaviour rows into one task before they fan out.
-    parts = int(prefs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    prefs = prefs.repartition(parts, "dt", "id_code")
-    members = prefs.select("dt", "id_code").distinct()
-    member_levels = members.join(levels, ["dt", "id_code"])
-    item = ["dt", "id_code", "spu_id", "spu_name", "h", "n"]
-    by_key = offers.select("dt", "level", "spu_id", "spu_name", "h", "n", F.explode("keys").alias("key")).select("*", "key.*").drop("key")
-    no, none = F.lit(False), F.lit(0).cast("long")
-    keyed = preference_keys(prefs).where(F.col("set_key").isNotNull()).join(member_levels, ["dt", "id_code"])
-    wanted = (
-        spread_join(keyed, by_key, [*PREFERENCE_KEY, "level"], "id_code", popular)
-        .select(
-            *item, (F.col("pref_type") == "category").alias("c"), (F.col("pref_type") == "brand").alias("b"),
-            no.alias("k"), no.alias("r"), no.alias("y"), F.coalesce(F.col("score"), none).alias("score"),
-        )
-    )
-    seen = (
-        behavior.repartition(parts, "dt", "id_code")
-        .join(member_levels, ["dt", "id_code"])
-        .join(offers.drop("keys"), ["dt", "level", "spu_id"])
-        .select(
-            *item, no.alias("c"), no.alias("b"), F.col("cart").alias("k"), F.col("recent").alias("r"), F.col("older").alias("y"),
-            none.alias("score"),
-        )
-    )
-    flags = wanted.unionByName(seen).groupBy(*item).agg(
-        *[F.bool_or(x).alias(x) for x in ("c", "b", "k", "r", "y")], F.sum("score").cast("long").alias("score")
-    )
-    return flags.where(~F.col("r")).select(
-        "dt", "id_code", "spu_id", "spu_name", F.explode(candidate_tiers()).alias("priority"),
-        "score", F.col("h").alias("is_hot"),
+    width = _width(prefs)
+    key = F.concat_ws(":", "set_kind", "set_key")
+    like = F.struct(key.alias("key"), F.coalesce("score", F.lit(0).cast("long")).alias("score"))
+    likes = preference_keys(prefs).groupBy("dt", "id_code").agg(F.collect_list(F.when(F.col("set_key").isNotNull(), like)).alias("likes"))
+    seen = behavior.groupBy("dt", "id_code").agg(F.collect_list(F.struct("spu_id", "cart", "recent", "older")).alias("seen"))
+    members = likes.join(levels, ["dt", "id_code"]).join(seen, ["dt", "id_code"], "left")
+    shares = F.broadcast(popular_keys(levels, ["dt", "level"], 2 * width))
+    parts = F.coalesce(F.col("parts"), F.lit(1)).cast("long")
+    shelf = offers.join(shares, ["dt", "level"], "left").select(
+        "dt", "level", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"), "spu_id", "spu_name", "h", "n",
+        F.transform("keys", lambda k: F.concat_ws(":", k.set_kind, k.set_key)).alias("keys"),
+    )
+    dealt = members.join(shares, ["dt", "level"], "left").select(
+        "dt", "level", F.pmod(F.xxhash64("id_code"), parts).alias("part"), "id_code", "likes", "seen"
+    )
+    group = ["dt", "level", "part"]
+    # An explicit count keeps adaptive execution from folding the small rows into one task before they multiply.
+    together = shelf.unionByName(dealt, allowMissingColumns=True).repartition(width, *group)
+    placed = rank_within(together, group, [F.col("id_code").asc_nulls_first(), F.col("spu_id").asc()], "place")
+    tier = F.element_at(F.array(*(F.lit(t) for t in TIERS)), F.col("tier") + 1)
+    listed = placed.drop("level", "part").mapInArrow(rank_members, RANKED).withColumn("priority", tier)
+    return listed.select("*", F.posexplode("spu_ids").alias("at", "spu_id")).select(
+        "dt", "id_code", "spu_id", F.get("spu_names", "at").alias("spu_name"), "priority", F.get("scores", "at").alias("score"),
+        F.get("hot", "at").alias("is_hot"), (F.col("at") + 1).alias("rank_no"),
     )
 
 
@@ -377,23 +355,19 @@ def member_levels(profile: DataFrame) -> DataFrame:
 
 
 def recommendation_frame(spark: SparkSession, tables: str | None, start: str, end: str, as_of: Column | None = None) -> DataFrame:
-    """Tier rows of every batch date in ``[start, end]``; ages count back from ``as_of``, by default the batch date."""
+    """Ranked tier rows of every batch date in ``[start, end]``; ages count back from ``as_of``, by default the batch date."""
     offers = level_offers(*_snapshots(spark, tables, start, end))
     prefs = _range(spark, tables, "member_preferences", start, end).select("dt", "id_code", "pref_type", "cate_name", "brand_id", "score")
     behavior = behavior_flags(_range(spark, tables, "spu_trades", start, end), as_of=as_of)
     levels = member_levels(_range(spark, tables, "member_profile", start, end).select("dt", "id_code", "brand_provider_level"))
-    return tier_rows(prefs, offers, behavior, levels)
+    return ranked_rows(prefs, offers, behavior, levels)
 
 
 def ranked_recommendations(spark: SparkSession, tables: str | None, start: str, end: str, as_of: Column | None = None) -> DataFrame:
     """Named, ranked recommendations of every batch date in ``[start, end]``."""
-    ranked = rank_within(
-        recommendation_frame(spark, tables, start, end, as_of), ["dt", "id_code", "priority"],
-        [F.col("score").desc(), F.col("is_hot").desc(), F.col("spu_id").asc()],
-    )
-    return ranked.select(
+    return recommendation_frame(spark, tables, start, end, as_of).select(
         "id_code", (F.col("id_code") - F.lit(MEMBER_ID_OFFSET)).cast("long").alias("user_id"), "spu_id", "spu_name",
-        F.col("rank_no").cast("int").alias("rank_no"), "score", "dt", "priority",
+        "rank_no", "score", "dt", "priority",
     )
 
 
@@ -637,10 +611,9 @@ def run_recommendations(spark: SparkSession, tables: str | None, start: str, end
 
     A tier a rerun no longer produces disappears with the rest of its date.
     """
-    rows = ranked_recommendations(spark, tables, start, end)
     d = start
     while d <= end:
-        partition_overwrite(rows.where(F.col("dt") == d), out_path, ["dt", "priority"], replace_whole={"dt": d})
+        partition_overwrite(ranked_recommendations(spark, tables, d, d), out_path, ["dt", "priority"], replace_whole={"dt": d})
         d = shift_date(d, 1)
 
 

@@ -53,3 +53,11 @@ def test_scored_items_are_neither_shuffled_nor_aggregated(spark, sf001, query):
         spark.conf.set(setting, before)
     after = re.split("SortMergeJoin|ShuffledHashJoin", plan, maxsplit=1)[0]
     assert "Exchange" not in after and "Aggregate" not in after
+
+
+@pytest.mark.parametrize("query", [recommend.recommend_items])
+def test_recommended_items_are_neither_shuffled_nor_sorted(spark, sf001, query):
+    """Members by items are by far the most rows: the step that makes them comes last."""
+    plan = query(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    after = plan.split("MapInArrow")[0]
+    assert not re.search("Exchange|Sort|Aggregate|Window|Join", after)
