@@ -61,3 +61,16 @@ def test_recommended_items_are_neither_shuffled_nor_sorted(spark, sf001, query):
     plan = query(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     after = plan.split("MapInArrow")[0]
     assert not re.search("Exchange|Sort|Aggregate|Window|Join", after)
+
+
+def test_complements_are_not_shuffled(spark, sf001):
+    """Products times members are by far the most bytes: the step that encodes them comes last."""
+    plan = tags.product_purchase_tag(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    steps = [(len(m[1]), m[2]) for m in re.finditer(r"^([ :+-]*)([A-Z]\w+)", plan, re.M)]
+    depth, above = next((depth, steps[:i]) for i, (depth, name) in enumerate(steps) if name == "MapInArrow")
+    after = set()
+    for outer, name in reversed(above):
+        if outer < depth:
+            depth = outer
+            after.add(name)
+    assert after <= {"AdaptiveSparkPlan", "Union", "Project"}
