@@ -55,7 +55,7 @@ def test_scored_items_are_neither_shuffled_nor_aggregated(spark, sf001, query):
     assert "Exchange" not in after and "Aggregate" not in after
 
 
-@pytest.mark.parametrize("query", [recommend.recommend_items, recommend.recommendation_tiers])
+@pytest.mark.parametrize("query", [recommend.recommend_items, recommend.recommendation_tiers, recommend.recommend_backfill])
 def test_recommended_items_are_neither_shuffled_nor_sorted(spark, sf001, query):
     """Members by items are by far the most rows: the step that makes them comes last."""
     plan = query(spark, sf001)._jdf.queryExecution().executedPlan().toString()
