@@ -3,8 +3,11 @@
 A member's recommendations are a large part of the catalogue, so all members'
 together are far more rows than any input has. Each task therefore gets the
 items of one buying level followed by some members of that level, and puts out
-one member after the other, already in order: these rows are never shuffled,
-sorted or kept.
+members already in order: these rows are never shuffled, sorted or kept.
+
+Members of like taste get much the same items. They are put out together, a
+short run of ranks of each in turn, so that the runs repeat each other and
+columnar files of the result stay small.
 """
 
 from __future__ import annotations
@@ -23,8 +26,9 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TIERS = ["P0", "P1", "P2", "P3", "P4", "P5", "P6"]
-ROWS_AT_ONCE = 1 << 16
-RANKED = "dt string, id_code long, tier int, spu_ids array<long>, spu_names array<string>, scores array<long>, hot array<boolean>"
+ROWS_AT_ONCE = 1 << 20
+RUN = 64
+RANKED = "dt string, id_code long, tier int, ahead int, spu_ids array<long>, spu_names array<string>, scores array<long>, hot array<boolean>"
 
 
 def tier_rules(c, b, k, h, n, y) -> list:
@@ -83,19 +87,36 @@ def ranked_items(shop: Shop, likes: list[dict], seen: list[dict]) -> tuple[np.nd
     return at, scores[at], np.bincount(tiers, minlength=len(TIERS))
 
 
+def runs(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Cuts lists of ``sizes``, ``len(TIERS)`` for each member, into runs of up to ``RUN`` ranks, ordered by tier, rank and member.
+
+    Gives each run's list, the ranks ahead of it, its length, and where its rows stand in the lists laid end to end.
+    """
+    cuts = -(-sizes // RUN)
+    held = np.repeat(np.arange(len(sizes)), cuts)
+    ahead = (np.arange(len(held)) - np.repeat(np.cumsum(cuts) - cuts, cuts)) * RUN
+    order = np.lexsort((held, ahead, held % len(TIERS)))
+    held, ahead = held[order], ahead[order]
+    lengths = np.minimum(sizes[held] - ahead, RUN)
+    starts = (np.cumsum(sizes) - sizes)[held] + ahead
+    rows = np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
+    return held, ahead, lengths, rows
+
+
 def _batch(shop: Shop, members: list[int], found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     at, scores, sizes = (np.concatenate(x) for x in zip(*found))
-    held = np.flatnonzero(sizes)
-    ends = pa.array(np.concatenate([[0], np.cumsum(sizes[held])]).astype(np.int32))
+    held, ahead, lengths, rows = runs(sizes)
+    at, scores = at[rows], scores[rows]
+    ends = pa.array(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32))
     lists = (pa.array(shop.ids[at]), shop.names.take(pa.array(at)), pa.array(scores), pa.array(shop.flags[at] & H > 0))
     return pa.RecordBatch.from_arrays([
         pa.repeat(pa.scalar(shop.dt), len(held)), pa.array(np.array(members)[held // len(TIERS)]), pa.array((held % len(TIERS)).astype(np.int32)),
-        *(pa.ListArray.from_arrays(ends, x) for x in lists),
-    ], ["dt", "id_code", "tier", "spu_ids", "spu_names", "scores", "hot"])
+        pa.array(ahead.astype(np.int32)), *(pa.ListArray.from_arrays(ends, x) for x in lists),
+    ], ["dt", "id_code", "tier", "ahead", "spu_ids", "spu_names", "scores", "hot"])
 
 
 def rank_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of ``RANKED``, one for each tier of a member with its items by rank.
+    """Rows of ``RANKED``, each a run of items by rank in one tier of a member, ``ahead`` of which are the tier's better ones.
 
     The input has groups of items, by id, each followed by its members; ``place`` counts the rows of a group from 1.
     """

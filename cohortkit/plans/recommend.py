@@ -309,6 +309,12 @@ def candidate_tiers() -> Column:
     return _present(*(F.when(rule, F.lit(tier)) for tier, rule in zip(TIERS, rules)))
 
 
+def _taste(likes: Column) -> Column:
+    """The categories among ``likes`` by descending score, as text."""
+    liked = F.transform(F.filter(likes, lambda x: x.key.startswith("category")), lambda x: F.struct(x.score.alias("score"), x.key.alias("key")))
+    return F.array_join(F.transform(F.sort_array(liked, asc=False), lambda x: x["key"]), ",")
+
+
 def ranked_rows(prefs: DataFrame, offers: DataFrame, behavior: DataFrame, levels: DataFrame) -> DataFrame:
     """``(dt, id_code, spu_id, spu_name, priority, score, is_hot, rank_no)`` for every candidate of tiers P0-P6.
 
@@ -316,7 +322,8 @@ def ranked_rows(prefs: DataFrame, offers: DataFrame, behavior: DataFrame, levels
     level)`` with one level per member. Members are dealt over the tasks with
     the offers of their level, which are repeated for each share of its members.
     The rows of members by items are the last thing made: nothing shuffles or
-    sorts them afterwards.
+    sorts them afterwards. Members of like taste follow each other, which keeps
+    files of the result small.
     """
     width = _width(prefs)
     key = F.concat_ws(":", "set_kind", "set_key")
@@ -331,17 +338,18 @@ def ranked_rows(prefs: DataFrame, offers: DataFrame, behavior: DataFrame, levels
         F.transform("keys", lambda k: F.concat_ws(":", k.set_kind, k.set_key)).alias("keys"),
     )
     dealt = members.join(shares, ["dt", "level"], "left").select(
-        "dt", "level", F.pmod(F.xxhash64("id_code"), parts).alias("part"), "id_code", "likes", "seen"
+        "dt", "level", F.pmod(F.xxhash64("id_code"), parts).alias("part"), "id_code", "likes", "seen", _taste(F.col("likes")).alias("taste")
     )
     group = ["dt", "level", "part"]
     # An explicit count keeps adaptive execution from folding the small rows into one task before they multiply.
     together = shelf.unionByName(dealt, allowMissingColumns=True).repartition(width, *group)
-    placed = rank_within(together, group, [F.col("id_code").asc_nulls_first(), F.col("spu_id").asc()], "place")
+    order = [F.col("taste").asc_nulls_first(), F.col("id_code").asc_nulls_first(), F.col("spu_id").asc()]
+    placed = rank_within(together, group, order, "place")
     tier = F.element_at(F.array(*(F.lit(t) for t in TIERS)), F.col("tier") + 1)
-    listed = placed.drop("level", "part").mapInArrow(rank_members, RANKED).withColumn("priority", tier)
+    listed = placed.drop("level", "part", "taste").mapInArrow(rank_members, RANKED).withColumn("priority", tier)
     return listed.select("*", F.posexplode("spu_ids").alias("at", "spu_id")).select(
         "dt", "id_code", "spu_id", F.get("spu_names", "at").alias("spu_name"), "priority", F.get("scores", "at").alias("score"),
-        F.get("hot", "at").alias("is_hot"), (F.col("at") + 1).alias("rank_no"),
+        F.get("hot", "at").alias("is_hot"), (F.col("ahead") + F.col("at") + 1).alias("rank_no"),
     )
 
 
