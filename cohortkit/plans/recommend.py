@@ -345,8 +345,10 @@ def ranked_rows(prefs: DataFrame, offers: DataFrame, behavior: DataFrame, levels
     together = shelf.unionByName(dealt, allowMissingColumns=True).repartition(width, *group)
     order = [F.col("taste").asc_nulls_first(), F.col("id_code").asc_nulls_first(), F.col("spu_id").asc()]
     placed = rank_within(together, group, order, "place")
+    # Null lists are scanned again for every row that goes to Python, empty ones are not.
+    filled = {x: F.coalesce(x, F.array().cast(placed.schema[x].dataType)) for x in ("keys", "likes", "seen")}
     tier = F.element_at(F.array(*(F.lit(t) for t in TIERS)), F.col("tier") + 1)
-    listed = placed.drop("level", "part", "taste").mapInArrow(rank_members, RANKED).withColumn("priority", tier)
+    listed = placed.drop("level", "part", "taste").withColumns(filled).mapInArrow(rank_members, RANKED).withColumn("priority", tier)
     return listed.select("*", F.posexplode("spu_ids").alias("at", "spu_id")).select(
         "dt", "id_code", "spu_id", F.get("spu_names", "at").alias("spu_name"), "priority", F.get("scores", "at").alias("score"),
         F.get("hot", "at").alias("is_hot"), (F.col("ahead") + F.col("at") + 1).alias("rank_no"),

@@ -40,7 +40,7 @@ def department_store(spark, tmp_path_factory):
     return folder
 
 
-@pytest.mark.parametrize("query", [recommend.recommend_backfill])
+@pytest.mark.parametrize("query", [recommend.recommend_backfill, recommend.recommendation_tiers])
 def test_files_stay_small(spark, department_store, tmp_path, query):
     """Members who like the same are stored next to each other, so that their items compress."""
     out = tmp_path / "out"
@@ -48,3 +48,19 @@ def test_files_stay_small(spark, department_store, tmp_path, query):
     rows = spark.read.parquet(str(out)).count()
     assert rows > MEMBERS * ITEMS / CATEGORIES * 0.9
     assert sum(f.stat().st_size for f in out.glob("*.parquet")) < rows * 2.7
+
+
+def test_no_null_lists_go_to_python(spark, department_store, monkeypatch):
+    """Spark scans null lists again for each row that it sends, which took half of the time."""
+    ranked = recommend.rank_members
+
+    def checked(batches):
+        def filled():
+            for batch in batches:
+                assert not any(batch[x].null_count for x in ("keys", "likes", "seen"))
+                yield batch
+
+        yield from ranked(filled())
+
+    monkeypatch.setattr(recommend, "rank_members", checked)
+    assert recommend.recommendation_tiers(spark, department_store).count() > 0
