@@ -11,7 +11,8 @@ slice.
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.errors import PySparkException
@@ -20,6 +21,26 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# A task that meets more partitions than this sorts the rest of its rows.
+OPEN_FILES = 16
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Sets ``settings`` for the moment and puts back what was there."""
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        yield
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
 def is_table(target: str) -> bool:
     """Whether ``target`` names a catalog table rather than a folder."""
     return "/" not in target
@@ -63,16 +84,13 @@ def write_table(
     spark = df.sparkSession
     seen = Observation()
     df = df.observe(seen, F.collect_set(F.struct(*(F.col(c).cast("string") for c in by))).alias("partitions"))
-    if not make_table(df, table, by):
-        columns = spark.table(table).columns
-        # Inserting into a table ignores the writer's own option, so the session's is set for the moment.
-        mode = "spark.sql.sources.partitionOverwriteMode"
-        before = spark.conf.get(mode)
-        spark.conf.set(mode, "dynamic")
-        try:
-            df.select(columns).write.insertInto(table, overwrite=True)
-        finally:
-            spark.conf.set(mode, before)
+    # With a file open for each partition, rows are written as they come: they needn't be sorted by partition, on disk if there are many.
+    with session_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": OPEN_FILES}):
+        if not make_table(df, table, by):
+            columns = spark.table(table).columns
+            # Inserting into a table ignores the writer's own option, so the session's is set for the moment.
+            with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+                df.select(columns).write.insertInto(table, overwrite=True)
     written = [dict(zip(by, row)) for row in seen.get["partitions"]]
     if replace_whole:
         spec = ", ".join(f"{k} = '{v}'" for k, v in replace_whole.items())

@@ -46,6 +46,18 @@ def test_load_and_rerun(spark, sf0001, database):
     assert spark.table(f"{database}.seller_net_sales").where("hour = 5").count() == 1
 
 
+def test_partitions_are_written_without_a_sort(spark, database):
+    """Neither the first load of a table nor a later one sorts its rows, which may be far more than fit into memory."""
+    rows = spark.range(100).select("id", F.lit("d").alias("dt"), (F.col("id") % 7).cast("string").alias("p"))
+    for _ in range(2):
+        write_table(rows, f"{database}.t", ["dt", "p"], {"dt": "d"})
+        runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+        plans = [runs.apply(i).physicalPlanDescription() for i in range(runs.size())]
+        written = [plan for plan in plans if "InsertIntoHadoopFsRelationCommand" in plan and f"{database}.db/t" in plan]
+        assert written and not any("Sort" in plan for plan in written)
+    assert spark.table(f"{database}.t").count() == 100
+
+
 def test_failed_write_keeps_the_date(spark, database):
     table = f"{database}.t"
     write_table(spark.createDataFrame([(1, "d", "a"), (2, "d", "b")], "x int, dt string, p string"), table, ["dt", "p"], {"dt": "d"})
